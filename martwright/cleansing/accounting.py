@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.cleansing.steps import is_incomplete, set_types, unfit_reasons
-from martwright.functions.logic import first_label
+from martwright.cleansing.steps import is_incomplete, screen, set_types, unfit_reasons
+from martwright.functions.logic import any_of, first_label
 from martwright.layout import SOURCE_ORDER
 from martwright.operators.duplicates import keep_first, trace_copies
 from martwright.operators.joins import lookup
+from martwright.sources.folder import Delivery
 from martwright.storage.scratch import pin
 
 KEPT = "kept"
@@ -27,7 +28,7 @@ def rejected_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFr
 
 
 def reconcile(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Rows, sales and profit per ``order_month`` and ``outcome``, with the share of the month's rows.
+    """Rows, sales and profit per ``order_month`` and ``outcome``, with its share of the month.
 
     Each set of duplicates is booked twice: its first line under that line's outcome, and all the
     others at once under ``duplicate``.
@@ -65,6 +66,27 @@ def trace_duplicate_files(lines: DataFrame) -> DataFrame:
     return lookup(pairs, files, ["file_name"])
 
 
+def compare_readings(quoted: Delivery, raw: Delivery) -> DataFrame:
+    """The files whose status, rows, or rows fit for the marts depend on which reader reads them.
+
+    The reports are made from the quoted reading and the marts from the raw one, so for these files
+    the reports don't describe what the marts were built from.
+    """
+
+    def outcomes(delivery: Delivery, reader: str) -> DataFrame:
+        fit = screen(delivery.lines).groupBy("file_name").count()
+        return delivery.manifest.join(fit, "file_name", "left").select(
+            "file_name",
+            F.col("status").alias(f"{reader}_status"),
+            F.zeroifnull("row_count").alias(f"{reader}_rows"),
+            F.zeroifnull("count").alias(f"{reader}_fit_rows"),
+        )
+
+    both = outcomes(quoted, "quoted").join(outcomes(raw, "raw"), "file_name")
+    compared = ("status", "rows", "fit_rows")
+    return both.where(any_of(F.col(f"quoted_{c}") != F.col(f"raw_{c}") for c in compared))
+
+
 def _with_outcome(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """The lines typed, with the ``outcome`` that each has unless it is a duplicate."""
     typed = set_types(lines.withColumn("incomplete", is_incomplete()), date_formats)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.cleansing import accounting, repairs, steps
+from martwright.concurrency import for_each
 from martwright.layout import DATE_COLUMNS, MEASURE_COLUMNS, SOURCE_ORDER
 from martwright.operators.duplicates import keep_first, latest_versions
+from martwright.sources.archive import restore_inbox
+from martwright.sources.dialects import QUOTED, RAW
+from martwright.sources.folder import read_folder
 from martwright.sources.tables import order_lines
 from martwright.storage.datasets import write_dataset, write_datasets
 from martwright.storage.scratch import fresh_folder
@@ -50,6 +56,12 @@ def duplicate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.trace_duplicate_files(order_lines(spark, data_dir))
 
 
+def reader_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that the quality job's reader and the mart job's read differently."""
+    read = partial(read_folder, spark, restore_inbox(spark, data_dir))
+    return accounting.compare_readings(*for_each(spark, (QUOTED, RAW), read).values())
+
+
 def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the repaired lines and the log of changed values, and return the log."""
     lines = order_lines(spark, data_dir)

@@ -33,8 +33,8 @@ ESSENTIAL_COLUMNS = ("order_id", "product_id", "customer_id", "order_date", "sal
 def clean_basic(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Drop duplicates and incomplete lines, fill missing names and set types.
 
-    Measures are compared as numbers, so ``1.0`` repeats ``1.00``. Since a missing amount then equals
-    an unreadable one, completeness is judged on the text of the copy that came first.
+    Measures are compared as numbers, so ``1.0`` repeats ``1.00``. Since a missing amount then
+    equals an unreadable one, completeness is judged on the text of the copy that came first.
     """
     require_columns(lines, LINE_COLUMNS)
     numeric = parse_measures(lines.withColumn("_incomplete", is_incomplete()))
@@ -122,7 +122,7 @@ def unfit_reasons() -> dict[str, Column]:
 
 
 def drop_unfit(typed: DataFrame, reasons: Sequence[str] | None = None) -> DataFrame:
-    """Drop the typed lines to which one of the named :func:`unfit_reasons` applies; by default any."""
+    """Drop the typed lines that have one of the named :func:`unfit_reasons`; by default any."""
     conditions = unfit_reasons()
     chosen = conditions if reasons is None else reasons
     return typed.where(~holds(any_of(conditions[reason] for reason in chosen)))

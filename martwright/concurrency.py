@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -20,10 +21,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     """Run the actions concurrently and return their results in order.
 
     Small tables then use the cores that a large one leaves idle. Each action inherits the caller's
-    job group and tags. A failure is raised once all actions have ended.
+    job group, tags and context variables. A failure is raised once all actions have ended.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -14,7 +14,7 @@ from martwright.storage.scratch import pin
 
 
 def with_canonical_ids(lines: DataFrame) -> DataFrame:
-    """All lines with one id per real name, the one it has most often; ``old_id`` keeps the old one."""
+    """All lines with each real name's most frequent id; ``old_id`` keeps the delivered one."""
     uses = lines.where(has_real_name()).groupBy("customer_name", "customer_id").count()
     # A name with a single id needs no change, which keeps the table to be joined small.
     canonical = F.when(F.count("*") > 1, most_frequent("customer_id", "count"))
@@ -31,7 +31,7 @@ def changed_ids(rewritten: DataFrame) -> DataFrame:
 
 
 def borrowed_names(lines: DataFrame) -> DataFrame:
-    """A name for each line without one: that of the same id's nearest earlier line with a real name.
+    """A name for each line without one, from its id's nearest earlier line with a real name.
 
     ``donor_file`` and ``donor_pos`` locate that line. Without one, the name is ``Unknown``.
     """

@@ -87,7 +87,7 @@ def similar_names(lines: DataFrame) -> DataFrame:
 
 
 def _pairs_sharing_an_id(pairs: DataFrame, uses: DataFrame) -> DataFrame:
-    """Try the ids of the name that has fewer, so a catch-all name's ids aren't copied per partner."""
+    """Try the ids of the name with fewer, so a catch-all name's ids aren't copied per partner."""
     a_has_fewer = F.col("ids_a") <= F.col("ids_b")
     probes = pairs.select(
         "name_a",

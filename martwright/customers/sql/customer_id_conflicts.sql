@@ -1,5 +1,7 @@
 WITH lines AS (
-    SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY customer_name, file_name) AS ids_in_file
+    SELECT
+        *,
+        count(DISTINCT customer_id) OVER (PARTITION BY customer_name, file_name) AS ids_in_file
     FROM order_lines
     WHERE customer_name IS NOT NULL AND customer_id IS NOT NULL
 )

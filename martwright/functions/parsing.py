@@ -38,7 +38,7 @@ def parse_month(column: str) -> Column:
 
 
 def parse_number(column: str) -> Column:
-    """The finite double written in plain or exponent notation, ignoring spaces and tabs around it."""
+    """The finite double in plain or exponent notation, ignoring spaces and tabs around it."""
     text = F.col(column)
     number = text.try_cast("double")
     # Adding zero turns -0.0 into 0.0.

@@ -32,8 +32,3 @@ def fingerprint(columns: Sequence[str]) -> Column:
     characters from sliding between neighbouring columns.
     """
     return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
-
-
-def text_array(values: Sequence[str | None]) -> Column:
-    """A constant array of strings, which may be empty."""
-    return F.lit(list(values)).cast("array<string>")

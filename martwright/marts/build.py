@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from martwright.concurrency import for_each
 from martwright.layout import SOURCE_ORDER
 from martwright.marts.model import (
     DATE_KEY,
@@ -16,8 +17,8 @@ from martwright.marts.model import (
     TIME,
     Mart,
 )
-from martwright.operators.joins import lookup
-from martwright.operators.keys import Key, attach_key, lowest_keys
+from martwright.operators.joins import Lookup, lookup_all
+from martwright.operators.keys import Key, attach_keys, issue_keys, key_lookup, lowest_keys
 from martwright.operators.star import build_dimensions
 
 Marts = Mapping[Mart, DataFrame]
@@ -50,16 +51,24 @@ def postal_code_fact(clean: DataFrame, marts: Marts) -> DataFrame:
 
     A code that spans two cities therefore doubles its lines. To sum, use :func:`full_key_fact`.
     """
-    places = marts[GEOGRAPHY].select("postal_code", GEOGRAPHY_KEY.name)
-    dated = attach_key(clean, DATE_KEY, marts[TIME])
-    return lookup(dated, places, ["postal_code"]).select(*SALES.columns)
+    places = Lookup(marts[GEOGRAPHY].select("postal_code", GEOGRAPHY_KEY.name), ["postal_code"])
+    return lookup_all(clean, [key_lookup(DATE_KEY, marts[TIME]), places]).select(*SALES.columns)
 
 
 def full_key_fact(clean: DataFrame, marts: Marts) -> DataFrame:
     """Exactly one row per line, with its file and position, keyed by country, state and code."""
-    dated = attach_key(clean, DATE_KEY, marts[TIME])
-    placed = attach_key(dated, GEOGRAPHY_KEY, lowest_keys(marts[GEOGRAPHY], GEOGRAPHY_KEY))
-    return placed.select(*SOURCE_ORDER, *SALES.columns)
+    keys = {DATE_KEY: marts[TIME], GEOGRAPHY_KEY: lowest_keys(marts[GEOGRAPHY], GEOGRAPHY_KEY)}
+    return attach_keys(clean, keys).select(*SOURCE_ORDER, *SALES.columns)
+
+
+def keyed_fact(clean: DataFrame) -> DataFrame:
+    """The full-key fact on its own. Only its two keys are issued, and no dimension is built."""
+    keys = for_each(
+        clean.sparkSession,
+        (DATE_KEY, GEOGRAPHY_KEY),
+        lambda key: issue_keys(clean, key, SOURCE_ORDER),
+    )
+    return attach_keys(clean, keys).select(*SOURCE_ORDER, *SALES.columns)
 
 
 def _issued_keys(stored: Marts) -> dict[Key, DataFrame]:

@@ -11,6 +11,7 @@ from martwright.marts.model import GEOGRAPHY, GEOGRAPHY_KEY
 from martwright.operators.joins import union_all
 from martwright.operators.keys import Key, issue_keys
 from martwright.operators.ordering import last_rows
+from martwright.storage.scratch import materialize
 
 ENTITIES = ("order", "customer", "product")
 
@@ -49,9 +50,10 @@ def orders(fact: DataFrame) -> DataFrame:
 
 def natural_id_map(clean: DataFrame) -> DataFrame:
     """A dense ``surrogate_key`` for every text id of each ``entity``, by first appearance."""
+    stored = materialize(clean.select(*SOURCE_ORDER, *(f"{entity}_id" for entity in ENTITIES)))
 
     def keys_of(entity: str) -> DataFrame:
-        ids = clean.withColumnRenamed(f"{entity}_id", "natural_id")
+        ids = stored.withColumnRenamed(f"{entity}_id", "natural_id")
         keys = issue_keys(ids, Key("surrogate_key", ("natural_id",)), SOURCE_ORDER)
         return keys.select(F.lit(entity).alias("entity"), "*")
 

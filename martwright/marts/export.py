@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
+from martwright.functions.constants import labels
 from martwright.marts.build import Marts
 from martwright.marts.model import SALES, Mart
 from martwright.operators.joins import union_all
@@ -31,19 +32,27 @@ STATISTICS = CsvExport(
 
 
 def statistics(marts: Marts) -> DataFrame:
-    """Per mart: its rows and distinct keys, null being one, and for the fact its distinct dates."""
-
-    def describe(mart: Mart, rows: DataFrame) -> DataFrame:
-        date_ids = F.count_distinct("date_id") if mart == SALES else F.lit(None).cast("bigint")
-        has_null_key = F.count_if(F.col(mart.primary_key).isNull()) > 0
-        return rows.agg(
-            F.lit(mart.name).alias("mart"),
-            F.count("*").alias("row_count"),
-            (F.count_distinct(mart.primary_key) + has_null_key.cast("int")).alias("distinct_keys"),
-            date_ids.alias("distinct_date_ids"),
-        )
-
-    return union_all(describe(mart, rows) for mart, rows in marts.items())
+    """Per mart: its rows and distinct keys, null being one, and for the fact its distinct dates.
+
+    The keys of all marts are counted in one aggregation, and so in one shuffle.
+    """
+
+    def keys_of(mart: Mart, rows: DataFrame) -> DataFrame:
+        counted = {"key": mart.primary_key} | ({"date": "date_id"} if mart == SALES else {})
+        values = [F.col(column).cast("string").alias(role) for role, column in counted.items()]
+        named = rows.select(F.lit(mart.name).alias("mart"), *values)
+        return named.unpivot("mart", list(counted), "role", "value")
+
+    spark = next(iter(marts.values())).sparkSession
+    keys = union_all(keys_of(mart, rows) for mart, rows in marts.items())
+    counts = keys.groupBy("mart", "role", "value").count()
+    is_key, is_date = F.col("role") == "key", F.col("role") == "date"
+    per_mart = union_all([counts, labels(spark, "mart", (m.name for m in marts))]).groupBy("mart")
+    return per_mart.agg(
+        F.sum(F.when(is_key, F.col("count")).otherwise(0)).alias("row_count"),
+        F.count_if(is_key).alias("distinct_keys"),
+        F.when(F.col("mart") == SALES.name, F.count_if(is_date)).alias("distinct_date_ids"),
+    )
 
 
 def write_bundle(marts: Marts, folder: str) -> str:

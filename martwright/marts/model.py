@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from martwright.layout import DATE_COLUMNS, HEADER_OF, MEASURE_COLUMNS, PARSED_TYPES
@@ -98,5 +99,10 @@ SALES = Mart(
 DIMENSIONS = (CUSTOMERS, PRODUCTS, GEOGRAPHY, TIME, SEGMENTS, CATEGORIES, REGIONS)
 MARTS = (*DIMENSIONS, SALES)
 
-# The order-line columns that some mart shows.
-NEEDED_COLUMNS = tuple(c for c in HEADER_OF if any(c in mart.source_columns for mart in MARTS))
+
+def line_columns(marts: Sequence[Mart]) -> tuple[str, ...]:
+    """The order-line columns that some of the marts show."""
+    return tuple(c for c in HEADER_OF if any(c in mart.source_columns for mart in marts))
+
+
+NEEDED_COLUMNS = line_columns(MARTS)

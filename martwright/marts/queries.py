@@ -1,14 +1,17 @@
 """Mart queries on the tables of a data folder.
 
-Dimensions and keys are built from screened lines, where duplicates make no difference. Only the
+A dimension on its own is built from screened lines, where duplicates make no difference. Only the
 facts pay for the wide shuffle that removes them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.cleansing.steps import clean_basic, clean_strict, screen
+from martwright.layout import SOURCE_ORDER
 from martwright.marts import build, derived, export, model
 from martwright.operators.keys import Key
 from martwright.operators.star import Dimension, build_star
@@ -62,22 +65,20 @@ def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard fact, which attaches geography by postal code alone and so repeats some lines."""
-    lines = order_lines(spark, data_dir)
-    dimensions = build.dimensions(screen(lines), build.FACT_DIMENSIONS)
-    return build.postal_code_fact(clean_strict(lines), dimensions)
+    """The standard fact, which attaches geography by postal code alone and so repeats lines."""
+    clean = _stored_clean_lines(spark, data_dir, (model.SALES, *build.FACT_DIMENSIONS))
+    return build.postal_code_fact(clean, build.dimensions(clean, build.FACT_DIMENSIONS))
 
 
 def sales_fact_full_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that is safe to sum, with exactly one row per cleansed line."""
-    lines = order_lines(spark, data_dir)
-    dimensions = build.dimensions(screen(lines), build.FACT_DIMENSIONS)
-    return build.full_key_fact(clean_strict(lines), dimensions)
+    clean = _stored_clean_lines(spark, data_dir, (model.SALES, *build.FACT_DIMENSIONS))
+    return build.keyed_fact(clean)
 
 
 def staged_marts(spark: SparkSession, data_dir: str, full_key: bool = False) -> build.Marts:
     """All eight marts of the staged lines, which are cleansed once for all of them."""
-    return build.build_marts(materialize(clean_strict(order_lines(spark, data_dir))), full_key)
+    return build.build_marts(_stored_clean_lines(spark, data_dir, model.MARTS), full_key)
 
 
 def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all marts as a compressed bundle, and return the products as a recipient reads them."""
+    """Export all marts as a compressed bundle, and return the products as read back from it."""
     bundle = export.write_bundle(staged_marts(spark, data_dir), fresh_folder(spark, "marts"))
     return model.PRODUCTS.export.read(spark, bundle)
 
@@ -121,3 +122,10 @@ def custom_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, data_dir: str, mart: model.Mart) -> DataFrame:
     return build.dimensions(screen(order_lines(spark, data_dir)), [mart])[mart]
+
+
+def _stored_clean_lines(
+    spark: SparkSession, data_dir: str, marts: Sequence[model.Mart]
+) -> DataFrame:
+    clean = clean_strict(order_lines(spark, data_dir))
+    return materialize(clean.select(*SOURCE_ORDER, *model.line_columns(marts)))

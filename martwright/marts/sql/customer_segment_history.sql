@@ -6,7 +6,8 @@ WITH days AS (
 ), changes AS (
     SELECT *
     FROM days
-    QUALIFY segment IS DISTINCT FROM lag(segment) OVER (PARTITION BY customer_id ORDER BY order_date)
+    QUALIFY segment
+        IS DISTINCT FROM lag(segment) OVER (PARTITION BY customer_id ORDER BY order_date)
 )
 SELECT
     customer_id,

@@ -5,7 +5,8 @@ WITH numbered AS (
     SELECT
         *,
         min(seq) FILTER (segment IS NOT NULL) OVER (PARTITION BY segment) AS first_segment,
-        min(seq) FILTER (sub_category IS NOT NULL) OVER (PARTITION BY sub_category) AS first_sub_category,
+        min(seq) FILTER (sub_category IS NOT NULL) OVER (PARTITION BY sub_category)
+            AS first_sub_category,
         min(seq) FILTER (category IS NOT NULL) OVER (PARTITION BY category) AS first_category,
         min(seq) FILTER (region IS NOT NULL) OVER (PARTITION BY region) AS first_region,
         min(seq) OVER (PARTITION BY country, state, postal_code) AS first_place,

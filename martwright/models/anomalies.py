@@ -14,7 +14,7 @@ from martwright.cleansing.steps import set_types
 from martwright.concurrency import for_each
 from martwright.layout import SOURCE_ORDER
 from martwright.models.features import clamp, discount_band, magnitude_band
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup, lookup, lookup_all
 from martwright.storage.scratch import materialize, pin
 
 
@@ -32,9 +32,7 @@ def anomaly_scores(lines: DataFrame) -> DataFrame:
         )
     )
     rarities = for_each(lines.sparkSession, signals, lambda name: _rare_values(observed, name))
-    scored = observed
-    for name, rare in rarities.items():
-        scored = lookup(scored, rare, [f"{name}_context", f"{name}_value"])
+    scored = lookup_all(observed, rarities.values())
 
     total = sum(map(F.col, signals))
     ranked = (F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in signals)
@@ -64,11 +62,12 @@ def _signals() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def _rare_values(observed: DataFrame, signal: str) -> DataFrame:
+def _rare_values(observed: DataFrame, signal: str) -> Lookup:
     """The score of each value that isn't the commonest of its context; the rest need no row."""
     context, value = f"{signal}_context", f"{signal}_value"
     counts = observed.select(context, value).dropna().groupBy(context, value).count()
     mixed = counts.groupBy(context).agg(F.when(F.count("*") > 1, F.max("count")).alias("top"))
     compared = lookup(counts, pin(mixed.dropna()), [context], "inner")
     rare = compared.where(F.col("count") < F.col("top"))
-    return pin(rare.select(context, value, F.log2(F.col("top") / F.col("count")).alias(signal)))
+    scores = rare.select(context, value, F.log2(F.col("top") / F.col("count")).alias(signal))
+    return Lookup(pin(scores), [context, value])

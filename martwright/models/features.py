@@ -53,7 +53,7 @@ def discount_band() -> Column:
 
 
 def magnitude_band(amount: Column, base: float) -> Column:
-    """How many times an amount, plus one, has grown by a factor of ``base``; null if it is negative."""
+    """How often an amount, plus one, has grown by a factor of ``base``; null if it is negative."""
     return F.floor(F.log(float(base), F.when(amount >= 0, amount + 1)))
 
 

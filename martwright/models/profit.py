@@ -41,7 +41,7 @@ _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol"
 
 @dataclass(frozen=True)
 class LossRisk:
-    """A logistic regression for whether a line's profit is negative, with its training ``cells``."""
+    """A logistic regression for whether a line loses money, with its training ``cells``."""
 
     model: LogisticRegressionModel
     cells: DataFrame
@@ -65,7 +65,7 @@ class LossRisk:
         )
 
     def importances(self) -> DataFrame:
-        """Per ``input``: the standard deviation, over training lines, of what it adds to the log-odds."""
+        """Per ``input``: the standard deviation of what it adds to training lines' log-odds."""
         levels = self.cells.unpivot("weight", list(LOSS_INPUTS), "input", "level")
         levels = levels.groupBy("input", "level").agg(F.sum("weight").alias("weight"))
         alone = {name: F.when(F.col("input") == name, F.col("level")) for name in LOSS_INPUTS}

@@ -17,7 +17,7 @@ from martwright.storage.scratch import fresh_folder, materialize
 
 
 def loss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which lines lose money, write how much each input matters, and score the later lines."""
+    """Learn which lines lose money, write how much each input matters, and score later lines."""
     lines = _dated_lines(spark, data_dir).dropna(subset="profit")
     is_earlier = F.col("order_date") < TRAINING_CUTOFF
     risk = LossRisk.fit(lines.where(is_earlier))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from martwright.errors import InputError
 from martwright.functions.logic import all_of, holds
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup, lookup_all, union_all
+from martwright.operators.ordering import group_by_hash
 from martwright.storage.scratch import pin
 
 
@@ -93,20 +94,20 @@ class NotBefore:
 
 @dataclass(frozen=True)
 class SingleValued:
-    """Rows that agree in non-null ``keys`` must not have several values; if so, all of them fail."""
+    """Rows that agree in non-null ``keys`` must not have several values, or all of them fail."""
 
     keys: Sequence[str]
     column: str
 
-    def conflicts(self, rows: DataFrame) -> DataFrame:
-        """The keys with several values. Comparing the extremes needs no set of values per key."""
-        return (
-            rows.dropna(subset=[*self.keys, self.column])
-            .groupBy(*self.keys)
-            .agg((F.min(self.column) != F.max(self.column)).alias("_several"))
-            .where("_several")
-            .select(*self.keys)
-        )
+    def conflicts(self, rows: DataFrame, size: str | None = None) -> DataFrame:
+        """The keys with several values, and their number of rows if ``size`` names a column.
+
+        Comparing the lowest value with the highest needs no set of values per key.
+        """
+        sizes = {size: F.count("*").alias(size)} if size else {}
+        several = (F.min(self.column) != F.max(self.column)).alias("_several")
+        groups = group_by_hash(rows.dropna(subset=list(self.keys)), self.keys)
+        return groups.agg(several, *sizes.values()).where("_several").select(*self.keys, *sizes)
 
 
 Check = RowCheck | SingleValued
@@ -123,7 +124,9 @@ CHECK_KINDS = {
 
 
 def checks_from_config(config: Mapping[str, Mapping[str, Any]]) -> dict[str, Check]:
-    """Checks from plain data such as ``{"cheap": {"kind": "in_range", "column": "a", "high": 9}}``."""
+    """Checks from data such as ``{"cheap": {"kind": "in_range", "column": "a", "high": 9}}``."""
+    if not config:
+        raise InputError("There are no rules to check")
     checks = {}
     for name, entry in config.items():
         arguments = dict(entry)
@@ -146,22 +149,35 @@ def flag_rows(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     flagged = rows.withColumns(
         {name: holds(check.fails()) for name, check in checks.items() if name not in across_rows}
     )
-    for name, check in across_rows.items():
-        conflicts = pin(check.conflicts(rows)).withColumn(name, F.lit(True))
-        flagged = lookup(flagged, conflicts, check.keys).withColumn(name, holds(F.col(name)))
-    return flagged
+    conflicts = [
+        Lookup(pin(check.conflicts(rows)).withColumn(name, F.lit(True)), check.keys)
+        for name, check in across_rows.items()
+    ]
+    return lookup_all(flagged, conflicts).fillna(False, list(across_rows))
 
 
-def count_failures(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
-    """One row per check, also if no row fails it: ``rule``, ``checked_rows``, ``failing_rows``."""
-    flags = {name: f"_fails_{number}" for number, name in enumerate(checks)}
-    flagged = flag_rows(rows, {flags[name]: check for name, check in checks.items()})
+def count_failures(
+    rows: DataFrame, checks: Mapping[str, Check], lookups: Sequence[Lookup] = ()
+) -> DataFrame:
+    """One row per check, also if no row fails it: ``rule``, ``checked_rows``, ``failing_rows``.
+
+    Row checks may also read the columns that ``lookups`` add. As only counts are wanted, a check
+    across rows sums the sizes of its failing groups, and nothing is joined back to the rows.
+    """
+    columns = {name: f"failing_{number}" for number, name in enumerate(checks)}
+    row_counts, group_counts = [F.count("*").alias("checked")], []
+    for name, check in checks.items():
+        if isinstance(check, SingleValued):
+            group_counts.append(check.conflicts(rows, size=columns[name]).select(columns[name]))
+        else:
+            row_counts.append(F.count_if(check.fails()).alias(columns[name]))
+    counts = union_all([lookup_all(rows, lookups).agg(*row_counts), *group_counts])
     results = [
         F.struct(
             F.lit(name).alias("rule"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(flag).alias("failing_rows"),
+            F.sum("checked").alias("checked_rows"),
+            F.zeroifnull(F.sum(column)).alias("failing_rows"),
         )
-        for name, flag in flags.items()
+        for name, column in columns.items()
     ]
-    return flagged.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.text import fingerprint
 from martwright.operators.joins import lookup
+from martwright.operators.ordering import KEY_HASH, group_by_hash
 from martwright.storage.scratch import pin
 
 
@@ -22,20 +24,23 @@ def keep_first(rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ())
     """
     own = [*order, *carry]
     compared = [column for column in rows.columns if column not in own]
-    # The aggregation sorts by its keys; a leading hash settles nearly all comparisons at once.
     return (
-        rows.groupBy(F.xxhash64(*compared), *compared)
+        group_by_hash(rows, compared)
         .agg(F.min(F.struct(*own)).alias("_first"), F.count("*").alias("copies"))
         .select(*(f"_first.{c}" if c in own else c for c in rows.columns), "copies")
     )
 
 
 def trace_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``original``: the ``order`` values of the earlier row that a row repeats, else null."""
-    compared = [column for column in rows.columns if column not in order]
-    repeated = keep_first(rows, order).where(F.col("copies") > 1)
-    originals = pin(repeated.select(*compared, F.struct(*order).alias("original")))
-    traced = lookup(rows, originals, compared, null_safe=True)
+    """Add ``original``: the ``order`` values of the earlier row that a row repeats, else null.
+
+    The other columns must be text. They are compared by fingerprint, so finding the originals
+    shuffles 32 bytes in place of each row's content.
+    """
+    rows = rows.withColumn("_content", fingerprint([c for c in rows.columns if c not in order]))
+    repeated = keep_first(rows.select("_content", *order), order).where(F.col("copies") > 1)
+    originals = pin(repeated.select("_content", F.struct(*order).alias("original")))
+    traced = lookup(rows, originals, ["_content"]).drop("_content")
     is_copy = F.col("original") != F.struct(*order)
     return traced.withColumn("original", F.when(is_copy, F.col("original")))
 
@@ -43,19 +48,20 @@ def trace_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The last row of each ``key``, with its number of ``deliveries`` and distinct ``versions``.
 
-    A row without a key is a version of nothing else and is returned on its own.
+    A row without a key is a version of nothing else and is returned on its own. The content must
+    be text. It is shuffled once; versions are counted on the side, by fingerprint.
     """
     content = [column for column in rows.columns if column not in (key, *order)]
-    versions = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key, *content)
-        .agg(F.max(F.struct(*order)).alias("_last"), F.count("*").alias("deliveries"))
+    keyed = rows.where(F.col(key).isNotNull())
+    latest = group_by_hash(keyed, [key]).agg(
+        F.max(F.struct(*order, *content)).alias("_row"), F.count("*").alias("deliveries")
     )
-    latest = versions.groupBy(key).agg(
-        F.max(F.struct("_last.*", *content)).alias("_row"),
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("versions"),
+    versions = group_by_hash(keyed, [key]).agg(
+        F.count_distinct(fingerprint(content)).alias("versions")
     )
+    # Both results are partitioned by these two columns already, so the join moves nothing.
+    latest = latest.join(versions, [KEY_HASH, key]).select(key, "_row.*", "deliveries", "versions")
+
     once = F.lit(1).cast("bigint")
     keyless = rows.where(F.col(key).isNull()).withColumns({"deliveries": once, "versions": once})
-    return keyless.unionByName(latest.select(key, "_row.*", "deliveries", "versions"))
+    return keyless.unionByName(latest)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from martwright.concurrency import for_each
+from martwright.functions.constants import constant
 from martwright.functions.logic import all_of
 
 # A key on more than this share of the rows is spread over all tasks.
@@ -20,6 +23,20 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
 
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """A join to ``table`` on equally named columns. If ``null_safe``, null matches null."""
+
+    table: DataFrame
+    on: Sequence[str]
+    how: str = "left"
+    null_safe: bool = False
+
+    def __post_init__(self) -> None:
+        if self.how not in ("left", "inner", "left_semi", "left_anti"):
+            raise ValueError(f"A lookup cannot be a {self.how} join")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -27,19 +44,27 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` without sending all rows of a hot key to one task.
+    """Join ``rows`` to one table as :func:`lookup_all` does."""
+    return lookup_all(rows, [Lookup(table, on, how, null_safe)])
+
+
+def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Join ``rows`` to several tables without sending all rows of a hot key to one task.
 
-    The table is measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
-    and ``rows`` is not shuffled at all; beyond it both sides are shuffled with the hot keys salted.
-    Since the table is read twice, pin it if it is costly to compute.
+    Each table is measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
+    and ``rows`` is not shuffled for it. Beyond that, both sides are shuffled with the hot keys
+    salted; one extra pass over ``rows`` finds the hot keys for all such tables. They are joined
+    first, so that no broadcast column travels through a shuffle.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Since both sides may be read twice, store whatever is costly to compute.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), on, how, null_safe)
-    return _salted_join(rows, table, on, how, null_safe)
+    is_small = for_each(rows.sparkSession, lookups, lambda each: fits_broadcast(each.table))
+    large = [each for each in is_small if not is_small[each]]
+    for each, hot_keys in zip(large, _hot_keys(rows, large)):
+        rows = _salted_join(rows, each, hot_keys)
+    for each in filter(is_small.get, is_small):
+        rows = join_on(rows, F.broadcast(each.table), each.on, each.how, each.null_safe)
+    return rows
 
 
 def join_on(
@@ -74,36 +99,44 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    return (table.agg(F.sum(_row_bytes(table.schema))).collect()[0][0] or 0) <= limit
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
+def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]:
+    """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes, among which are all the hot ones."""
+    if not lookups:
+        return []
+    keys = rows.select(*(_key_hash(rows, each).alias(f"key{n}") for n, each in enumerate(lookups)))
+    return keys.freqItems(keys.columns, HOT_KEY_SHARE).collect()[0]
+
+
+def _salted_join(rows: DataFrame, join: Lookup, hot_keys: list[int]) -> DataFrame:
     """Shuffle join in which a hot key's rows are dealt out over all tasks.
 
-    One pass in bounded memory yields at most ``1 / HOT_KEY_SHARE`` keys, the hot ones among them.
-    Only their table rows are copied to every task. A row's salt is the number of the partition it
-    comes from, which separates even identical rows and is the same when a task is retried.
+    Only the table rows of hot keys are copied to every task. A row's salt is the number of the
+    partition it comes from, which separates even identical rows and is the same in a retried task.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).collect()[0][0]
-    is_hot = key.isin(hot_keys)
+    is_hot = F.array_contains(constant(hot_keys, "array<bigint>"), _key_hash(rows, join))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(salted, copied.hint("merge"), [*on, _SALT], how, null_safe).drop(_SALT)
+    copied = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
+    return join_on(salted, copied, [*join.on, _SALT], join.how, join.null_safe).drop(_SALT)
+
+
+def _key_hash(rows: DataFrame, join: Lookup) -> Column:
+    """A hash of the join key that is the same on both sides, even if their types differ."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in join.on))
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+def _row_bytes(schema: StructType) -> Column:
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, without
+from martwright.operators.joins import Lookup, lookup_all, without
 from martwright.operators.ordering import first_rows, number_rows
 
 MISSING_KEY = 0
@@ -51,6 +51,11 @@ def lowest_keys(table: DataFrame, key: Key) -> DataFrame:
     return table.groupBy(*key.columns).agg(F.min(key.name).alias(key.name))
 
 
-def attach_key(rows: DataFrame, key: Key, key_table: DataFrame) -> DataFrame:
-    """Add the key of each row's values, from a table with one row per value."""
-    return lookup(rows, key_table.select(*key.columns, key.name), key.columns, null_safe=True)
+def key_lookup(key: Key, key_table: DataFrame) -> Lookup:
+    """The join that adds the key of each row's values, from a table with one row per value."""
+    return Lookup(key_table.select(*key.columns, key.name), key.columns, null_safe=True)
+
+
+def attach_keys(rows: DataFrame, key_tables: Mapping[Key, DataFrame]) -> DataFrame:
+    """Add several keys, each from its own table."""
+    return lookup_all(rows, [key_lookup(key, table) for key, table in key_tables.items()])

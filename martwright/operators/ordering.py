@@ -9,20 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martwright.storage.scratch import pin
 
+KEY_HASH = "_key_hash"
+
 _SLICE = "_slice"
 
 
+def group_by_hash(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group by ``by``, for aggregates of text or structs.
+
+    Spark computes those by sorting on the keys. A hash put before the keys leaves the groups as
+    they are and settles nearly every comparison at once.
+    """
+    return rows.groupBy(F.xxhash64(*by).alias(KEY_HASH), *by)
+
+
 def first_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per distinct ``by``, with the ``order`` and ``carry`` values of its first row."""
     first = F.min(F.struct(*order, *carry))
-    return rows.groupBy(*by).agg(first.alias("_row")).select(*by, "_row.*")
+    return group_by_hash(rows, by).agg(first.alias("_row")).select(*by, "_row.*")
 
 
 def last_rows(
@@ -30,7 +41,7 @@ def last_rows(
 ) -> DataFrame:
     """One row per distinct ``by``, with the ``order`` and ``carry`` values of its last row."""
     last = F.max(F.struct(*order, *carry))
-    return rows.groupBy(*by).agg(last.alias("_row")).select(*by, "_row.*")
+    return group_by_hash(rows, by).agg(last.alias("_row")).select(*by, "_row.*")
 
 
 def first_n_per_group(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import for_each
-from martwright.operators.keys import Key, attach_key, issue_keys
+from martwright.operators.keys import Key, attach_keys, issue_keys, lowest_keys
 from martwright.operators.ordering import first_rows
 from martwright.storage.scratch import pin
 
@@ -67,9 +67,7 @@ def build_dimensions(
         source = widest(dimension.attributes)
         members = sources[source].select(*dimension.attributes)
         members = members if source == dimension else members.distinct()
-        for key in dimension.keys:
-            members = attach_key(members, key, key_tables[key])
-        return members
+        return attach_keys(members, {key: key_tables[key] for key in dimension.keys})
 
     return {d.name: table for d, table in for_each(spark, dimensions, assemble).items()}
 
@@ -86,8 +84,9 @@ def build_star(
     The fact has one row per input row: ``order``, the first key of each dimension and ``measures``.
     """
     tables = build_dimensions(rows, dimensions, order)
-    keys = {dimension.keys[0]: dimension for dimension in dimensions}
-    for key, dimension in keys.items():
-        key_table = tables[dimension.name].select(*key.columns, key.name)
-        rows = attach_key(rows, key, key_table if dimension.is_key_table else key_table.distinct())
-    return {**tables, fact_name: rows.select(*order, *(key.name for key in keys), *measures)}
+    key_tables = {}
+    for dimension in dimensions:
+        key, table = dimension.keys[0], tables[dimension.name]
+        key_tables[key] = table if dimension.is_key_table else lowest_keys(table, key)
+    fact = attach_keys(rows, key_tables).select(*order, *(k.name for k in key_tables), *measures)
+    return {**tables, fact_name: fact}

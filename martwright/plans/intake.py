@@ -5,10 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from martwright.sources.dialects import Dialect
-from martwright.sources.folder import MANIFEST, Delivery, read_folder
+from martwright.sources.folder import MANIFEST, Delivery
 from martwright.storage.datasets import write_dataset
 
 # The subfolder of an output folder in which a job keeps what its later steps build on.
@@ -17,15 +14,8 @@ WORK_FOLDER = "work"
 log = logging.getLogger(__name__)
 
 
-def take_delivery(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    dialect: Dialect,
-    needed_headers: Sequence[str] = (),
-) -> Delivery:
-    """Read the folder, write each file's status, and stop if there is nothing to work on."""
-    delivery = read_folder(spark, input_dir, dialect)
+def accept(delivery: Delivery, output_dir: str, needed_headers: Sequence[str] = ()) -> Delivery:
+    """Write each delivered file's status, and stop if there is nothing to work on."""
     write_dataset(delivery.manifest, output_dir, MANIFEST)
     log.info("Each file's status, and why any was skipped, is in %s/%s", output_dir, MANIFEST)
     return delivery.require_input(needed_headers)

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.cleansing.steps import clean_strict
-from martwright.concurrency import for_each, run_together
+from martwright.concurrency import for_each
 from martwright.layout import HEADER_OF, SOURCE_ORDER
 from martwright.marts import build
 from martwright.marts.export import BUNDLE, STATISTICS, statistics, write_bundle
 from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES, Mart
-from martwright.plans.intake import WORK_FOLDER, take_delivery
+from martwright.plans.intake import WORK_FOLDER, accept
 from martwright.sources.dialects import RAW, Dialect
+from martwright.sources.folder import read_folder
 from martwright.storage.datasets import read_dataset, write_dataset, write_datasets
 from martwright.storage.progress import Progress
+from martwright.storage.scratch import scratch_scope
 
 NEEDED_HEADERS = tuple(HEADER_OF[column] for column in NEEDED_COLUMNS)
 
 _CLEAN_LINES = "clean_lines"
 
 
+@scratch_scope()
 def run_mart_job(
     spark: SparkSession,
     input_dir: str,
@@ -43,19 +46,18 @@ def run_mart_job(
     )
     steps = MartSteps(spark, output_dir, progress, full_key)
     steps.prepare(
-        lambda: take_delivery(spark, input_dir, output_dir, dialect, NEEDED_HEADERS).rows,
+        lambda: accept(read_folder(spark, input_dir, dialect), output_dir, NEEDED_HEADERS).rows,
         date_formats,
     )
     steps.export(DIMENSIONS)
     if dimensions_only:
         return
     steps.export([SALES])
-    counts = statistics(steps.marts)
-    run_together(
-        spark,
-        lambda: progress.step(BUNDLE, lambda: write_bundle(steps.marts, output_dir)),
-        lambda: progress.step(STATISTICS.name, lambda: STATISTICS.write(counts, output_dir)),
-    )
+    deliverables = {
+        BUNDLE: lambda: write_bundle(steps.marts, output_dir),
+        STATISTICS.name: lambda: STATISTICS.write(statistics(steps.marts), output_dir),
+    }
+    for_each(spark, deliverables, lambda name: progress.step(name, deliverables[name]))
     progress.complete()
 
 
@@ -94,7 +96,8 @@ class MartSteps:
         tables = self.marts
 
         def export_one(mart: Mart) -> None:
-            self._progress.step(mart.name, lambda: mart.export.write(tables[mart], self._output_dir))
+            write = partial(mart.export.write, tables[mart], self._output_dir)
+            self._progress.step(mart.name, write)
 
         for_each(self._spark, marts, export_one)
 

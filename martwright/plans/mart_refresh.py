@@ -13,13 +13,14 @@ from martwright.layout import SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
 from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES
 from martwright.operators.joins import lookup, without
-from martwright.storage.scratch import materialize, pin
+from martwright.storage.scratch import materialize, pin, scratch_scope
 from martwright.storage.store import TableStore
 
 PROCESSED_FILES = "processed_files"
 LOADED_LINES = "loaded_lines"
 
 
+@scratch_scope()
 def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[str] = ()) -> None:
     """Load the lines of the files that no earlier run has processed.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.cleansing.steps import FINGERPRINT, clean_increment
+from martwright.functions.constants import text_array
 from martwright.functions.parsing import parse_month
-from martwright.functions.text import text_array
 from martwright.layout import TYPED_LINE_SCHEMA
 from martwright.operators.joins import join_on
 from martwright.storage.files import Folder
@@ -47,7 +47,7 @@ def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each month's totals after a run, its rows before, and whether the run has ``rewritten`` it."""
+    """Each month's totals after a run, its rows before, and whether it was ``rewritten``."""
     before = before.select(MONTH, F.col("rows").alias("rows_before"))
     months = join_on(after, before, [MONTH], "left", null_safe=True).fillna({"rows_before": 0})
     return months.select(

@@ -57,7 +57,7 @@ def mart_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folder_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on the deliveries, with a stop after the marts, and count each output's rows."""
+    """Run all stages on the deliveries, stopping once after the marts; count each output's rows."""
     inbox, output_dir = restore_inbox(spark, data_dir), fresh_folder(spark, "warehouse")
     job = WarehouseJob(spark, inbox, output_dir, unused_prefix())
     job.run(until="mart")
@@ -66,14 +66,14 @@ def folder_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into a copy of the staging tables, and say what happened to each file."""
+    """Merge the deliveries into a copy of the staging tables, and say what became of each file."""
     store = TableStore(spark, fresh_folder(spark, "staging"))
     store.publish({LINES: order_lines(spark, data_dir), REGISTER: staged_files(spark, data_dir)})
     return merge_into_staging(store, restore_inbox(spark, data_dir))
 
 
 def incremental_quality_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged files' findings, refresh them from the deliveries, and compare the counts."""
+    """Store the staged files' findings, refresh them from the deliveries, and compare counts."""
     output_dir = fresh_folder(spark, "quality")
     store = TableStore(spark, f"{output_dir}/findings")
     with store.transaction() as changes:
@@ -104,5 +104,6 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _two_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines, file = order_lines(spark, data_dir), ["file_name"]
-    early = staged_files(spark, data_dir).where(F.col("arrived_at") < FIRST_LOAD_CUTOFF).select(file)
+    is_early = F.col("arrived_at") < FIRST_LOAD_CUTOFF
+    early = staged_files(spark, data_dir).where(is_early).select(file)
     return lookup(lines, early, file, "left_semi"), lookup(lines, early, file, "left_anti")

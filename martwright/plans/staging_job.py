@@ -11,9 +11,11 @@ from martwright.operators.joins import union_all
 from martwright.sources.dialects import QUOTED, Dialect
 from martwright.sources.folder import MANIFEST, read_new_files
 from martwright.sources.tables import LINES, REGISTER
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.store import TableStore
 
 
+@scratch_scope()
 def merge_into_staging(store: TableStore, input_dir: str, dialect: Dialect = QUOTED) -> DataFrame:
     """Add each readable file to the store, in place of any earlier file of its name.
 
@@ -44,7 +46,9 @@ def _describe_merge(lines: DataFrame, **mentions: DataFrame | None) -> DataFrame
         F.count("*").alias("rows_after"), F.count_distinct("order_id").alias("order_count")
     )
     counts = [
-        (lines.limit(0) if rows is None else rows).groupBy("file_name").agg(F.count("*").alias(name))
+        (lines.limit(0) if rows is None else rows)
+        .groupBy("file_name")
+        .agg(F.count("*").alias(name))
         for name, rows in mentions.items()
     ]
     actions = {

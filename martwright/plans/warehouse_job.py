@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import InputError
+from martwright.layout import LINE_COLUMNS
 from martwright.marts.model import MARTS
 from martwright.operators.joins import union_all
-from martwright.plans.intake import WORK_FOLDER, take_delivery
+from martwright.plans.intake import WORK_FOLDER, accept
 from martwright.plans.mart_job import MartSteps
 from martwright.quality.inspection import Inspection
 from martwright.quality.reports import REPORTS, FileFindings, write_reports
 from martwright.quality.rules import RETAIL_RULES, RuleBook
 from martwright.sources.dialects import QUOTED, Dialect
-from martwright.storage.datasets import read_dataset, write_datasets
+from martwright.sources.folder import data_rows, read_folder
+from martwright.storage.datasets import read_dataset, write_dataset, write_datasets
 from martwright.storage.progress import Progress
+from martwright.storage.scratch import scratch_scope
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.conform import candidates
 from martwright.warehouse.integrity import foreign_key_violations, primary_key_violations
 
 STAGES = ("read", "report", "mart", "warehouse", "audit")
 
+_RECORDS = "records"
+_REGISTER = "register"
+
 
 @dataclass(frozen=True)
 class WarehouseJob:
@@ -43,6 +50,7 @@ class WarehouseJob:
         location = f"{self.output_dir}/warehouse"
         return Warehouse(self.spark, self.prefix, location, self.text_ids).create()
 
+    @scratch_scope()
     def run(self, until: str = STAGES[-1]) -> None:
         """Do the stages up to ``until``. After a stop, only those that aren't finished are done."""
         if until not in STAGES:
@@ -78,15 +86,17 @@ class WarehouseJob:
         )
 
     def _read(self) -> None:
-        delivery = take_delivery(self.spark, self.input_dir, self.output_dir, self.dialect)
-        write_datasets({"lines": delivery.lines, "register": delivery.register}, self._work_dir)
+        keep = partial(write_dataset, folder=self._work_dir, name=_RECORDS)
+        delivery = read_folder(self.spark, self.input_dir, self.dialect, keep=keep)
+        write_dataset(accept(delivery, self.output_dir).register, self._work_dir, _REGISTER)
 
     def _report(self) -> None:
-        inspection = Inspection(self._stored("lines"), self._stored("register"), self.book)
+        register = read_dataset(self.spark, self._work_dir, _REGISTER)
+        inspection = Inspection(self._lines(), register, self.book)
         write_reports(FileFindings.of(inspection), self.output_dir, self.book)
 
     def _build_marts(self, steps: MartSteps) -> None:
-        steps.prepare(lambda: self._stored("lines"), self.book.date_formats)
+        steps.prepare(self._lines, self.book.date_formats)
         steps.export(MARTS)
 
     def _audit(self) -> None:
@@ -101,5 +111,5 @@ class WarehouseJob:
     def _work_dir(self) -> str:
         return f"{self.output_dir}/{WORK_FOLDER}"
 
-    def _stored(self, name: str) -> DataFrame:
-        return read_dataset(self.spark, self._work_dir, name)
+    def _lines(self) -> DataFrame:
+        return data_rows(read_dataset(self.spark, self._work_dir, _RECORDS)).select(*LINE_COLUMNS)

@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.constants import labels
 from martwright.functions.logic import any_of, most_frequent
-from martwright.functions.text import text_array, value_pattern
+from martwright.functions.text import value_pattern
 from martwright.operators.joins import union_all
 
 Parser = Callable[[str], Column]
@@ -23,10 +24,7 @@ def profile_columns(
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
     counted = _long_form(rows, columns).groupBy("column_name", "value").count()
-    # One weightless row per column keeps it in the profile of an empty table.
-    placeholders = rows.sparkSession.range(1).select(
-        F.explode(text_array(columns)).alias("column_name"), F.lit(0).alias("count")
-    )
+    placeholders = labels(rows.sparkSession, "column_name", columns).withColumn("count", F.lit(0))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))

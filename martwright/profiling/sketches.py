@@ -23,7 +23,7 @@ PERCENTILE_ACCURACY = 2000
 
 
 def sketch_periods(lines: DataFrame) -> DataFrame:
-    """Per order month, or ``undated``: the exact ``row_count`` and a HyperLogLog sketch of each id."""
+    """Per order month, or ``undated``: the ``row_count`` and a HyperLogLog sketch of each id."""
 
     def sketch(column: str) -> Column:
         # The sketch would skip empty text, so it is given a hash of the text.

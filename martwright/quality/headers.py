@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.constants import text_array
 from martwright.functions.logic import holds
-from martwright.functions.text import text_array
 from martwright.layout import HEADERS
 from martwright.quality.rules import REQUIRED_HEADERS
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from martwright.quality.rules import (
     RuleBook,
 )
 from martwright.storage.datasets import write_datasets
+from martwright.storage.scratch import materialize
 
 
 class Inspection:
@@ -39,6 +41,17 @@ class Inspection:
         self.book = book
         self.flagged = self._flag_lines()
 
+    def of_offenders(self) -> Inspection:
+        """A copy whose ``flagged`` is a stored table of only the lines that break some rule.
+
+        It has the same findings and tallies, and can give them again without applying the rules.
+        """
+        codes = [rule.code for rule in self.book.rules]
+        offenders = self.flagged.where(any_of(map(F.col, codes)))
+        stored = copy.copy(self)
+        stored.flagged = materialize(offenders.select(*self.lines.columns, *codes))
+        return stored
+
     def findings(self, *columns: str, rules: Sequence[Rule] | None = None) -> DataFrame:
         """One row per line and broken ``rule``, with ``columns``. By default, of the row rules."""
         labels = _broken_labels(self.book.row_rules if rules is None else rules)
@@ -68,17 +81,17 @@ class Inspection:
     def tallies(self) -> DataFrame:
         """One row per file, with or without rows.
 
-        Columns are ``row_count``, ``flagged_rows``, ``missing_names`` and, under each checked rule's
-        code, the rows that fail it. That count is null where the header rules the check out.
+        Columns are ``row_count``, ``flagged_rows``, ``missing_names`` and, under each checked
+        rule's code, the rows that fail it. That count is null where the header rules the check out.
         """
         checked = self.book.checked
+        sizes = self.lines.groupBy("file_name").agg(F.count("*").alias("row_count"))
         counts = self.flagged.groupBy("file_name").agg(
-            F.count("*").alias("row_count"),
             F.count_if(self._breaks_row_rule()).alias("flagged_rows"),
             *(F.count_if(rule.code).alias(rule.code) for rule in checked),
         )
-        files = counts.join(self.register, "file_name", "full").fillna(0)
-        return files.select(
+        files = sizes.join(counts, "file_name", "left").join(self.register, "file_name", "full")
+        return files.fillna(0).select(
             "file_name",
             "row_count",
             "flagged_rows",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.cleansing.repairs import repair_lines
+from martwright.customers.corrections import with_canonical_ids
 from martwright.layout import SOURCE_ORDER
 from martwright.operators.checks import checks_from_config, count_failures
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup
 from martwright.quality import headers, monitoring, reports
 from martwright.quality.inspection import Inspection
 from martwright.quality.rules import RETAIL_RULES, RuleBook, retail_rules
@@ -97,12 +99,21 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.sample_findings(_inspect(spark, data_dir))
 
 
+def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's findings before and after the mechanical repairs of values and customer ids."""
+    lines, register = order_lines(spark, data_dir), staged_files(spark, data_dir)
+    repaired = with_canonical_ids(repair_lines(lines)).select(*lines.columns)
+    return reports.compare_tallies(
+        Inspection(lines, register).tallies(), Inspection(repaired, register).tallies()
+    )
+
+
 def custom_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the ``lineitem`` table fail each of the ``LINE_ITEM_RULES``."""
     orders = read_table(spark, data_dir, "orders")
     order_dates = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate")
-    items = lookup(read_table(spark, data_dir, "lineitem"), order_dates, ["l_orderkey"])
-    return count_failures(items, checks_from_config(LINE_ITEM_RULES))
+    items, checks = read_table(spark, data_dir, "lineitem"), checks_from_config(LINE_ITEM_RULES)
+    return count_failures(items, checks, [Lookup(order_dates, ["l_orderkey"])])
 
 
 def _inspect(spark: SparkSession, data_dir: str, book: RuleBook = RETAIL_RULES) -> Inspection:

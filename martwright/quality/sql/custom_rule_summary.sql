@@ -18,5 +18,6 @@ WITH items AS (
 SELECT rule, checked_rows, failing_rows
 FROM counts
 UNPIVOT (failing_rows FOR rule IN (
-    zero_amounts, negative_amount, discount_range, allowed_values, ship_before_order, conflicting_ids
+    zero_amounts, negative_amount, discount_range, allowed_values, ship_before_order,
+    conflicting_ids
 ))

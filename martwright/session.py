@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams keep their state for good, so it has to live outside the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -23,7 +28,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or join the running one.
 
-    The library gives the same results in any session; these settings only make it run faster.
+    The library gives the same results in any session; these settings serve speed and scale.
     Leave ``master`` unset under ``spark-submit``.
     """
     builder = SparkSession.builder.appName("martwright")

@@ -36,6 +36,6 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that stop the raw reader, and return where they are and what is wrong."""
+    """Quarantine the lines that stop the raw reader; return where they are and what is wrong."""
     lines = malformed_lines(spark, restore_inbox(spark, data_dir))
     return write_dataset(lines, fresh_folder(spark, "sources"), "malformed_lines").drop("line")

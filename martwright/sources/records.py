@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Callable
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +32,14 @@ UNDECODABLE = "undecodable"
 EMPTY = "empty"
 MALFORMED = "malformed"
 
-_VISIBLE_PREFIX = "copy-"
+_COPY_PREFIX = "copy-"
 _LISTING_SCHEMA = pa.schema(
     {"file_name": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")}
 )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, empty and hidden ones too: ``file_name``, ``size``, ``modified_at``."""
+    """``file_name``, ``size`` and ``modified_at`` of every file under a folder, hidden or not."""
     inbox = Folder(spark, folder)
     if not inbox.exists():
         raise InputError(f"The input folder {folder} does not exist")
@@ -121,38 +122,53 @@ def _with_status(files: DataFrame) -> DataFrame:
 
 
 class _FileScan:
-    """Scans of the listed order files. Conditions on file metadata skip the others unopened."""
+    """Scans of the listed order files. Conditions on file metadata skip the others unopened.
+
+    Spark doesn't see hidden files and cannot open those with a colon in their name. These few are
+    read from copies under other names.
+    """
 
     def __init__(self, folder: str, listing: DataFrame, whole_folder: bool) -> None:
         self._spark = listing.sparkSession
         wanted = listing.where(is_order_file())
         landed = F.unix_millis("modified_at")
-        summary = wanted.agg(F.max("size"), F.min(landed), F.max(landed), F.bool_or(is_hidden()))
-        largest, earliest, latest, any_hidden = summary.collect()[0]
+        needs_copy = is_hidden() | F.col("file_name").contains(":")
+        summary = wanted.agg(F.max("size"), F.min(landed), F.max(landed), F.bool_or(needs_copy))
+        largest, earliest, latest, any_copies = summary.collect()[0]
         self.largest: int = largest or 0
         self._names = None if whole_folder else wanted.select("file_name")
 
+        # Metadata holds names as URI parts, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         inbox = Folder(self._spark, folder)
         in_period = F.unix_millis("_metadata.file_modification_time").between(earliest, latest)
-        self._places = [(inbox, "", in_period & ~is_hidden())]
-        if any_hidden:
-            copies = copy_files(wanted.where(is_hidden()), inbox, _VISIBLE_PREFIX)
-            self._places.append((copies, _VISIBLE_PREFIX, F.lit(True)))
+        self._places = [(inbox, name, in_period & ~needs_copy)]
+        if any_copies:
+            copies = copy_files(wanted.where(needs_copy), inbox, _copy_name(F.col("file_name")))
+            self._places.append((copies, _original_name(name), F.lit(True)))
 
     def scan(
         self, source: str, condition: Column, *columns: str | Column, **options: str
     ) -> DataFrame:
-        """``file_name`` and ``columns`` of the files that meet ``condition``, from a file source."""
-        # Metadata holds names as URI parts, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        """``file_name`` and a file source's ``columns``, for the files that meet ``condition``."""
         depth = F.regexp_count("_metadata.file_path", F.lit("/"))
         scanned = union_all(
             self._spark.read.load(place.path, source, recursiveFileLookup=True, **options)
-            .withColumn("file_name", F.substr(name, F.lit(len(prefix) + 1)))
+            .withColumn("file_name", name)
             .where((depth == place.path.count("/") + 1) & is_order_file() & selected & condition)
             .select("file_name", *columns)
-            for place, prefix, selected in self._places
+            for place, name, selected in self._places
         )
         if self._names is None:
             return scanned
         return lookup(scanned, self._names, ["file_name"], "left_semi")
+
+
+def _copy_name(name: Column) -> Column:
+    for character in "%+:":
+        name = F.replace(name, F.lit(character), F.lit(quote(character)))
+    return F.concat(F.lit(_COPY_PREFIX), name)
+
+
+def _original_name(copy_name: Column) -> Column:
+    return F.url_decode(F.substr(copy_name, F.lit(len(_COPY_PREFIX) + 1)))

@@ -1,4 +1,4 @@
-"""Stored tables. A data folder holds each table as ``NAME.parquet``, a file or a folder of parts."""
+"""Stored tables. A data folder holds each as ``NAME.parquet``, a file or a folder of parts."""
 
 from __future__ import annotations
 

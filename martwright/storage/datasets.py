@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
 
@@ -54,7 +53,7 @@ class CsvExport:
 
     def write(self, rows: DataFrame, folder: str, compression: str = "none") -> None:
         """Write the export into ``folder``, keeping the order of ``rows``."""
-        titled = rows.select(*(F.col(column).alias(self.headers[column]) for column in self.types))
+        titled = rows.select(*self.types).toDF(*(self.headers[column] for column in self.types))
         writer = titled.write.options(**_CSV_OPTIONS, emptyValue="", compression=compression)
         writer.mode("overwrite").csv(_dataset_path(folder, self.name))
 

@@ -12,7 +12,8 @@ class Folder:
     """A folder reached through Hadoop's file system API, and so with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         location = self._hadoop.Path(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString().rstrip("/")
@@ -30,16 +31,21 @@ class Folder:
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._entry(""), self._hadoop.GlobFilter(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(self._of_each(entries, "getPath", "getName"))
 
     def walk(self, prefix: str = "") -> Iterator[tuple[str, int, int]]:
-        """Every file at any depth: its relative path, its size and its time in epoch milliseconds."""
-        for entry in self._fs.listStatus(self._entry(prefix)):
-            name = prefix + entry.getPath().getName()
-            if entry.isDirectory():
-                yield from self.walk(f"{name}/")
+        """Every file at any depth: its relative path, size, and time in epoch milliseconds."""
+        entries = self._fs.listStatus(self._entry(prefix))
+        for name, is_folder, size, time in zip(
+            self._of_each(entries, "getPath", "getName"),
+            self._of_each(entries, "isDirectory"),
+            self._of_each(entries, "getLen"),
+            self._of_each(entries, "getModificationTime"),
+        ):
+            if is_folder == "true":
+                yield from self.walk(f"{prefix}{name}/")
             else:
-                yield name, entry.getLen(), entry.getModificationTime()
+                yield prefix + name, int(size), int(time)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -72,12 +78,33 @@ class Folder:
         if not self._fs.rename(self._entry(name), target):
             raise OSError(f"Could not move {self.path_of(name)} to {destination}")
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when this application ends, and return its path."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return self.path_of(name)
-
     def _entry(self, name: str):
         return self._hadoop.Path(self.path_of(name))
+
+    def _of_each(self, entries, *getters: str) -> list[str]:
+        """One property of all entries of a listing, as text.
+
+        It is gathered inside the JVM and fetched in one piece, because a call per entry would take
+        minutes in a folder of a million files. No name can hold the slash that separates values.
+        """
+        collections = self._jvm.org.apache.commons.collections4
+        values = collections.IteratorUtils.getIterator(entries)
+        for getter in getters:
+            call = collections.TransformerUtils.invokerTransformer(getter)
+            values = collections.IteratorUtils.transformedIterator(values, call)
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(values, "/")
+        return joined.split("/") if joined else []
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder of ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._entry(""))
+
+    def remove(self) -> None:
+        """Remove the subfolder that this object made."""
+        self._fs.delete(self._entry(""), True)
+        self._fs.cancelDeleteOnExit(self._entry(""))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.storage.files import Folder
+from martwright.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
@@ -31,6 +36,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in the shared one, kept until the :func:`scratch_scope` or application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders that a block or decorated function made, once it has ended.
+
+    Without this, a stream that runs for months would keep the intermediate results of every batch.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint. Suits results that are read whole."""
     shared_folder(rows.sparkSession)
@@ -43,6 +67,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The result belongs to ``spark`` if that is given, else to the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).create_temporary("intermediate")
+    path = temporary_folder(spark, "intermediate").path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

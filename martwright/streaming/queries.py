@@ -1,4 +1,4 @@
-"""The streaming jobs replayed over the tables of a data folder, with a stop and a restart midway."""
+"""The streaming jobs replayed over the tables of a data folder, with a restart midway."""
 
 from __future__ import annotations
 
@@ -60,7 +60,9 @@ def stream_corrected_daily_sales(spark: SparkSession, data_dir: str) -> DataFram
     return _replayed(spark, data_dir, sales.start_daily_sales).read(sales.DAILY_SALES)
 
 
-def _replayed(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> TableStore:
+def _replayed(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]
+) -> TableStore:
     folder = fresh_folder(spark, "stream")
     replay_lines(order_lines(spark, data_dir), partial(start, folder=folder))
     return TableStore(spark, folder)

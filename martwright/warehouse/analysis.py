@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup, lookup_all
 from martwright.operators.ordering import first_n_per_group
 from martwright.storage.scratch import pin
 from martwright.warehouse.integrity import one_row_per_key
@@ -97,14 +97,13 @@ def _follow_keys(rows: DataFrame, table: Table, tables: Tables, wanted: Sequence
     def wanted_from(parent: Table) -> list[str]:
         return [column for column in wanted if column in _reachable_columns(parent)]
 
-    def arm(parent: Table) -> DataFrame:
+    def arm(parent: Table) -> Lookup:
+        key = parent.primary_key
         joined = _follow_keys(one_row_per_key(tables[parent], parent), parent, tables, wanted)
-        return pin(joined.select(parent.primary_key, *wanted_from(parent)))
+        return Lookup(pin(joined.select(key, *wanted_from(parent))), [key])
 
     arms = for_each(rows.sparkSession, filter(wanted_from, table.parents), arm)
-    for parent, described in arms.items():
-        rows = lookup(rows, described, [parent.primary_key])
-    return rows
+    return lookup_all(rows, arms.values())
 
 
 def _reachable_columns(table: Table) -> set[str]:

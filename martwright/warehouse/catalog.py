@@ -59,7 +59,7 @@ class Warehouse:
         return self
 
     def load(self, offered: Tables) -> Warehouse:
-        """Replace the content of the given tables by the rows that fit, and set the others aside."""
+        """Replace the given tables' content by the rows that fit, and set the others aside."""
 
         def fill(table: Table) -> None:
             rows = fitting_rows(offered[table], self._declared[table])
@@ -101,7 +101,7 @@ class Warehouse:
         return both.groupBy("table_name").agg(*(F.sum(count).alias(count) for count in counts))
 
     def describe(self) -> DataFrame:
-        """One row per column as the catalog holds it: type, keys, and the non-null values stored."""
+        """One row per column as the catalog holds it: type, keys, and non-null values stored."""
         return union_all(for_each(self.spark, TABLES, self._describe).values())
 
     def _describe(self, table: Table) -> DataFrame:

@@ -14,6 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.warehouse import schema
 from martwright.warehouse.schema import Table, Tables
 
+_MISFITS_TYPE = "array<struct<column_name:string,reason:string>>"
 _MISFIT_REASONS = {
     "bigint": "not_integer",
     "int": "not_integer",
@@ -25,15 +26,15 @@ _MISFIT_REASONS = {
 
 def candidates(marts: Marts) -> Tables:
     """The rows that the marts offer each warehouse table, still in the marts' types."""
-    names = marts[model.PRODUCTS].select("sub_category_id", "sub_category").distinct()
-    sub_categories = lookup(marts[model.CATEGORIES], names, ["sub_category_id"])
+    name = F.col("sub_category").alias("sub_category_name")
+    names = marts[model.PRODUCTS].select("sub_category_id", name).distinct()
     dimensions = {
         schema.SEGMENTS: marts[model.SEGMENTS],
         schema.REGIONS: marts[model.REGIONS],
         schema.CATEGORIES: marts[model.CATEGORIES],
         schema.DATES: marts[model.TIME],
         schema.CUSTOMERS: marts[model.CUSTOMERS],
-        schema.SUB_CATEGORIES: sub_categories.withColumnRenamed("sub_category", "sub_category_name"),
+        schema.SUB_CATEGORIES: lookup(marts[model.CATEGORIES], names, ["sub_category_id"]),
         schema.GEOGRAPHIES: marts[model.GEOGRAPHY],
         schema.PRODUCTS: marts[model.PRODUCTS],
     }
@@ -42,13 +43,13 @@ def candidates(marts: Marts) -> Tables:
 
 
 def fitting_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose every value fits, converted. Amounts go to two decimals, half away from zero."""
+    """The rows whose values all fit, converted. Amounts go to two decimals, half away from zero."""
     fitting = rows.where(~any_of(_misfits(rows, table).values()))
-    return fitting.select(*(_converted(rows, table, c).alias(c) for c in table.columns))
+    return fitting.withColumns(_conversions(rows, table)).select(*table.columns)
 
 
 def rejected_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The other rows: ``table_name``, ``key_text``, the whole ``row`` as JSON, and its ``misfits``."""
+    """The other rows: ``table_name``, ``key_text``, the whole ``row`` as JSON and ``misfits``."""
     misfits = _misfits(rows, table)
 
     def explained(column: str) -> Column:
@@ -60,7 +61,7 @@ def rejected_rows(rows: DataFrame, table: Table) -> DataFrame:
         F.lit(table.name).alias("table_name"),
         F.col(table.primary_key).cast("string").alias("key_text"),
         F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row"),
-        F.array_compact(reasons).alias("misfits"),
+        F.array_compact(reasons.cast(_MISFITS_TYPE)).alias("misfits"),
     )
 
 
@@ -76,7 +77,13 @@ def length_limit(table: Table, column: str) -> int:
 
 
 def _misfits(rows: DataFrame, table: Table) -> dict[str, Column]:
-    return {c: F.col(c).isNotNull() & _converted(rows, table, c).isNull() for c in table.columns}
+    return {c: F.col(c).isNotNull() & new.isNull() for c, new in _conversions(rows, table).items()}
+
+
+def _conversions(rows: DataFrame, table: Table) -> dict[str, Column]:
+    """The converted value of each column that doesn't have its declared type yet."""
+    types = dict(rows.dtypes)
+    return {c: _converted(rows, table, c) for c in table.columns if types[c] != table.columns[c]}
 
 
 def _converted(rows: DataFrame, table: Table, column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Primary and foreign keys: finding the rows that break them, and publishing the rows that don't."""
+"""Primary and foreign keys: finding the rows that break them, and publishing the others."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
 from martwright.functions.logic import any_of, first_label
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import Lookup, lookup_all, union_all
 from martwright.storage.scratch import materialize, pin
 from martwright.storage.store import TableStore
 from martwright.warehouse.schema import SALES, TABLES, Table, Tables
@@ -121,19 +121,21 @@ def count_outcomes(store: TableStore) -> DataFrame:
 def _judge(rows: DataFrame, table: Table, judged: Tables) -> DataFrame:
     """The table's rows, stored, each with its ``outcome``."""
     if table == SALES:
+        firsts = []
         rows = rows.withColumn("is_first", F.lit(True))
     else:
-        # A row id tells equal rows apart, and is a join key that cannot be hot.
+        # A row id tells equal rows apart.
         rows = pin(rows.withColumn("row_id", F.monotonically_increasing_id()))
-        firsts = one_row_per_key(rows, table).select("row_id", F.lit(True).alias("is_first"))
-        rows = rows.join(firsts, "row_id", "left")
+        first_ids = one_row_per_key(rows, table).select("row_id", F.lit(True).alias("is_first"))
+        firsts = [Lookup(pin(first_ids), ["row_id"])]
 
-    dangling = []
+    parents, dangling = [], []
     for parent in table.parents:
         key, found = parent.primary_key, f"in_{parent.name}"
         parent_keys = _accepted(judged[parent]).select(key, F.lit(True).alias(found))
-        rows = lookup(rows, parent_keys, [key])
+        parents.append(Lookup(parent_keys, [key]))
         dangling.append(F.col(key).isNotNull() & F.col(found).isNull())
+    rows = lookup_all(rows, firsts + parents)
 
     outcomes = {
         NULL_KEY: F.col(table.primary_key).isNull(),

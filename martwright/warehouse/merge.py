@@ -10,28 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
-from martwright.functions.logic import first_label, holds
+from martwright.functions.logic import holds
 from martwright.functions.parsing import parse_integer_id
 from martwright.layout import SOURCE_ORDER
 from martwright.marts.model import DATE_KEY, GEOGRAPHY_KEY
 from martwright.operators.joins import join_on, lookup, union_all
-from martwright.operators.keys import MISSING_KEY, Key, attach_key, issue_keys, lowest_keys
+from martwright.operators.keys import MISSING_KEY, Key, attach_keys, issue_keys, lowest_keys
 from martwright.operators.ordering import last_rows
 from martwright.storage.scratch import materialize, pin
 from martwright.storage.store import TableStore, Transaction
 from martwright.warehouse.conform import fitting_rows, length_limit
-from martwright.warehouse.integrity import one_row_per_key
-from martwright.warehouse.schema import (
-    CUSTOMERS,
-    DATES,
-    GEOGRAPHIES,
-    PRODUCTS,
-    SALES,
-    SEGMENTS,
-    SUB_CATEGORIES,
-    Table,
-    Tables,
-)
+from martwright.warehouse.schema import CUSTOMERS, DATES, GEOGRAPHIES, SALES, SEGMENTS, Table
 
 INSERTED = "inserted"
 REPLACED = "replaced"
@@ -77,12 +66,12 @@ def merge_sales(store: TableStore, clean: DataFrame) -> DataFrame:
             lambda: _extend(changes, DATES, DATE_KEY, lines),
             lambda: _extend(changes, GEOGRAPHIES, GEOGRAPHY_KEY, lines),
         )
-        keyed = attach_key(attach_key(lines, DATE_KEY, dates), GEOGRAPHY_KEY, places)
+        keyed = attach_keys(lines, {DATE_KEY: dates, GEOGRAPHY_KEY: places})
         return _replace_by_key(changes, SALES, fitting_rows(keyed, SALES))
 
 
 def merge_geographies(store: TableStore, clean: DataFrame) -> DataFrame:
-    """Give the new locations keys, and return every location's key, ``is_new`` and ``line_count``."""
+    """Give new locations keys, and return each location's key, ``is_new`` and ``line_count``."""
     columns = GEOGRAPHY_KEY.columns
     places = clean.groupBy(*columns).agg(
         F.min(F.struct(*SOURCE_ORDER)).alias("first"), F.count("*").alias("line_count")
@@ -99,37 +88,6 @@ def merge_geographies(store: TableStore, clean: DataFrame) -> DataFrame:
     )
 
 
-def product_changes(tables: Tables, clean: DataFrame) -> DataFrame:
-    """What loading the lines would add, rename or move among the products, and what they don't show."""
-    lines = clean.withColumn("product_id", parse_integer_id("product_id")).dropna(subset="product_id")
-    new = last_rows(lines, ["product_id"], SOURCE_ORDER, ["product_name", "sub_category"]).select(
-        "product_id",
-        F.col("product_name").alias("new_name"),
-        F.col("sub_category").alias("new_sub_category"),
-        F.lit(True).alias("staged"),
-    )
-    groups = one_row_per_key(tables[SUB_CATEGORIES], SUB_CATEGORIES)
-    old = lookup(one_row_per_key(tables[PRODUCTS], PRODUCTS), groups, ["sub_category_id"]).select(
-        "product_id",
-        F.col("product_name").alias("old_name"),
-        F.col("sub_category_name").alias("old_sub_category"),
-        F.lit(True).alias("stored"),
-    )
-    renamed = ~F.equal_null("old_name", "new_name")
-    moved = ~F.equal_null("old_sub_category", "new_sub_category")
-    changes = {
-        "added": F.isnull("stored"),
-        "not_seen": F.isnull("staged"),
-        "renamed_and_moved": renamed & moved,
-        "renamed": renamed,
-        "moved": moved,
-    }
-    compared = old.join(new, "product_id", "full").withColumn("change", first_label(changes))
-    return compared.dropna(subset="change").select(
-        "product_id", "change", "old_name", "new_name", "old_sub_category", "new_sub_category"
-    )
-
-
 def _extend(changes: Transaction, table: Table, key: Key, lines: DataFrame) -> DataFrame:
     """Add a row for each new value of a key to its table, and return the keys of all values.
 
@@ -142,7 +100,7 @@ def _extend(changes: Transaction, table: Table, key: Key, lines: DataFrame) -> D
 
 
 def _replace_by_key(changes: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
-    """Put ``incoming`` in place of all rows with its keys; return the table with each ``action``."""
+    """Put ``incoming`` in place of the rows with its keys; return all rows with an ``action``."""
     key = table.primary_key
     keys = pin(incoming.select(key).distinct())
     present = changes.read(table.name).select(key).distinct().withColumn("action", F.lit(REPLACED))

@@ -11,9 +11,9 @@ from martwright.marts.queries import sales_fact_full_key, staged_marts
 from martwright.operators.joins import union_all
 from martwright.sources.tables import order_lines
 from martwright.storage.datasets import write_dataset
-from martwright.storage.scratch import fresh_folder, materialize
+from martwright.storage.scratch import fresh_folder
 from martwright.storage.store import TableStore
-from martwright.warehouse import analysis, conform, integrity, merge, schema
+from martwright.warehouse import analysis, changes, conform, integrity, merge, schema
 from martwright.warehouse.catalog import REJECTS, Warehouse
 from martwright.warehouse.schema import Table, read_tables
 
@@ -29,9 +29,15 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_warehouse(spark).load(offered).load_summary()
 
 
+def warehouse_text_id_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load into a warehouse that takes ids as text, so that ids with letters fit too."""
+    offered = conform.candidates(staged_marts(spark, data_dir, full_key=True))
+    return _new_warehouse(spark, text_ids=True).load(offered).load_summary()
+
+
 def warehouse_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full-key fact into an empty sales table, setting misfits aside, and return that."""
-    fact = materialize(sales_fact_full_key(spark, data_dir).select(*schema.SALES.columns))
+    fact = sales_fact_full_key(spark, data_dir)
     return _new_warehouse(spark).load({schema.SALES: fact}).read(schema.SALES)
 
 
@@ -96,7 +102,13 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a load of the staged lines would add, rename or move."""
     tables = read_tables(spark, data_dir, schema.PRODUCTS, schema.SUB_CATEGORIES)
-    return merge.product_changes(tables, clean_strict(order_lines(spark, data_dir)))
+    return changes.product_changes(tables, clean_strict(order_lines(spark, data_dir)))
+
+
+def order_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders whose lines or amounts a load of the staged lines would change."""
+    clean = clean_strict(order_lines(spark, data_dir))
+    return changes.order_changes(schema.SALES.read(spark, data_dir), clean)
 
 
 def unused_prefix() -> str:
@@ -104,8 +116,8 @@ def unused_prefix() -> str:
     return f"retail_{uuid.uuid4().hex[:12]}"
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, unused_prefix(), fresh_folder(spark, "warehouse")).create()
+def _new_warehouse(spark: SparkSession, text_ids: bool = False) -> Warehouse:
+    return Warehouse(spark, unused_prefix(), fresh_folder(spark, "warehouse"), text_ids).create()
 
 
 def _working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:

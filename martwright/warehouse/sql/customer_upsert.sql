@@ -9,7 +9,8 @@ WITH lines AS (
     UNION ALL
     SELECT
         segment,
-        (SELECT coalesce(max(segment_id), 0) FROM dw_segments) + row_number() OVER (ORDER BY min(seq))
+        (SELECT coalesce(max(segment_id), 0) FROM dw_segments)
+            + row_number() OVER (ORDER BY min(seq))
     FROM lines
     ANTI JOIN dw_segments ON segment = segment_name
     WHERE segment IS NOT NULL
@@ -20,7 +21,9 @@ WITH lines AS (
     LEFT JOIN segments USING (segment)
     QUALIFY seq = max(seq) OVER (PARTITION BY customer_id)
 )
-SELECT *, if(customer_id IN (SELECT customer_id FROM dw_customers), 'replaced', 'inserted') AS action
+SELECT
+    *,
+    if(customer_id IN (SELECT customer_id FROM dw_customers), 'replaced', 'inserted') AS action
 FROM incoming
 UNION ALL
 SELECT *, 'kept' FROM dw_customers ANTI JOIN incoming USING (customer_id)

@@ -3,5 +3,6 @@ SELECT
     count(*) FILTER (misfits = []) AS loaded_rows,
     count(*) FILTER (misfits <> []) AS rejected_rows,
     count(DISTINCT try_cast(key_text AS BIGINT)) FILTER (misfits = []) AS distinct_keys
-FROM offered_rows
+FROM warehouse_tables
+LEFT JOIN offered_rows USING (table_name)
 GROUP BY table_name

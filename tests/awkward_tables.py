@@ -27,8 +27,9 @@ NUMBERS = [
 ]
 LABELS = [None, "", "N/A", "a", "A", "a ", "é", "é", "x" * 50, "x" * 50 + " ", "～", "😀"]
 NAMES = [
-    *(None, None, "", "Unknown", "N/A", "ann  example ", "Ann Exampl", "Ann Exbmple", "Änn Example"),
-    *("Ann Example😀", 'Bo "B", Jr.\\', " two\nlines ", "n" * 100, "n" * 101, "Anna", "Anne"),
+    *(None, None, "", "Unknown", "N/A", "ann  example ", "Ann Exampl", "Ann Exbmple"),
+    *("Änn Example", "Ann Example😀", 'Bo "B", Jr.\\', " two\nlines "),
+    *("n" * 100, "n" * 101, "Anna", "Anne"),
 ]
 POSTAL_CODES = [
     *(None, "", "1234", "1234.0", " 01234 ", "123456789", "12345-6789", "１２３４５", "01234\n"),
@@ -95,6 +96,7 @@ def awkward_files():
         "_hidden.csv": order_file({"order_id": "11", "profit": "-1"}, {"city": "Bville"}),
         ".dotted.csv": order_file({"order_id": "", "product_name": 'a, "b"\\ '}),
         "a b+%20[1]{é}.csv": order_file({"order_date": "soon"}, headers=HEADERS[::-1]),
+        "sent 10:30+01%3A.csv": order_file({"order_id": "12"}),
         "noted.csv": order_file({"Note": "x"}, {"Note": "y", "row_id": "1"}, headers=noted),
         "narrow.csv": order_file({"sales": "-1"}, headers=[h for h in HEADERS if h != "Country"]),
         "quoted.csv": order_file({"product_name": '"a|b\r\nc ""d"""'}),

@@ -87,4 +87,5 @@ def test_sample_is_fair_and_repeatable(spark, medium_data):
     assert all(row.population == len(findings[row.rule]) for row in sample)
 
     shuffled = order_lines(spark, medium_data).repartition(5)
-    assert_same_rows(sample_findings(Inspection(shuffled, staged_files(spark, medium_data))), sample)
+    again = sample_findings(Inspection(shuffled, staged_files(spark, medium_data)))
+    assert_same_rows(again, sample)

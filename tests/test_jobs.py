@@ -152,7 +152,8 @@ def test_folder_to_warehouse(spark, awkward_data):
 
 
 def test_warehouse_job_does_only_the_rest_after_a_stop(spark, tmp_path):
-    lines = order_file({"order_id": "O-1"}, {"order_id": "O-1", "product_name": "n" * 101, "product_id": "P"})
+    misfit = {"order_id": "O-1", "product_name": "n" * 101, "product_id": "P"}
+    lines = order_file({"order_id": "O-1"}, misfit)
     inbox, output = write_files(tmp_path / "in", {"a.csv": lines}), str(tmp_path / "out")
     job = WarehouseJob(spark, inbox, output, prefix="resumed", text_ids=True)
     job.run(until="mart")
@@ -160,7 +161,8 @@ def test_warehouse_job_does_only_the_rest_after_a_stop(spark, tmp_path):
     job.run()
     assert finished.items() <= file_states(output).items()
     assert_same_rows(
-        read_dataset(spark, output, "primary_key_audit"), [("dw_sales", "O-1", "duplicate_key", 2, 2)]
+        read_dataset(spark, output, "primary_key_audit"),
+        [("dw_sales", "O-1", "duplicate_key", 2, 2)],
     )
     assert_same_rows(
         read_dataset(spark, output, "foreign_key_audit"),
@@ -264,7 +266,7 @@ def test_monthly_sales_leave_untouched_months_alone(spark, tmp_path):
     for _ in range(2):
         monthly_sales.add_sales(lines_of(spark, march, january, undated, january), str(tmp_path))
 
-    parts = {path: time for path, time in file_states(tmp_path).items() if path.suffix == ".parquet"}
+    parts = {p: time for p, time in file_states(tmp_path).items() if p.suffix == ".parquet"}
     changed = [path.parent.name for path, time in parts.items() if before.get(path) != time]
     assert changed == ["order_month=2022-01-01"]
     assert monthly_sales.read_sales(spark, str(tmp_path)).count() == 4

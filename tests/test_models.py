@@ -116,7 +116,8 @@ def test_a_valid_but_unusual_value_gets_the_highest_score(spark):
 
 
 def test_anomaly_scores_single_out_implausible_prices(spark, medium_data):
-    scores = {row[:2]: row.anomaly_score for row in queries.row_anomaly_scores(spark, medium_data).collect()}
+    scored = queries.row_anomaly_scores(spark, medium_data).collect()
+    scores = {row[:2]: row.anomaly_score for row in scored}
     outliers = database(medium_data).sql(statement("unit_price_outliers")).fetchall()
     top_fifth = sorted(scores.values())[len(scores) * 4 // 5]
     assert len(scores) == order_lines(spark, medium_data).count()

@@ -1,6 +1,7 @@
 """The generic operators against brute force, on data in which one key is hot."""
 
 import random
+from functools import reduce
 from itertools import combinations, pairwise
 from statistics import median_low
 
@@ -11,7 +12,7 @@ from martwright.errors import InputError
 from martwright.operators.checks import checks_from_config, count_failures
 from martwright.operators.components import connected_components
 from martwright.operators.gaps import missing_ranges
-from martwright.operators.joins import fits_broadcast, join_on, lookup
+from martwright.operators.joins import Lookup, fits_broadcast, join_on, lookup, lookup_all
 from martwright.operators.keys import Key, issue_keys
 from martwright.operators.ordering import carry_forward, lower_medians, number_rows
 from martwright.operators.star import Dimension, build_star
@@ -58,6 +59,18 @@ def test_salted_lookup_spreads_a_hot_key_even_if_key_types_differ(spark):
     assert max(sizes) < 0.6 * 40_000
 
 
+def test_several_lookups_equal_plain_joins_whichever_are_broadcast(spark, skewed):
+    rows = frame(spark, skewed)
+    few = spark.createDataFrame([("hot", 1), (None, 2)], "key string, x int")
+    many = spark.range(500).select(F.col("id").alias("value"), (F.col("id") * 2).alias("y"))
+    even = spark.range(0, 2000, 2).toDF("n")
+    joins = [(few, ["key"], "left", True), (many, ["value"], "left"), (even, ["n"], "left_semi")]
+    expected = reduce(lambda joined, join: join_on(joined, *join), joins, rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        joined = lookup_all(rows, [Lookup(*join) for join in joins])
+        assert_same_rows(joined.select(*expected.columns), expected)
+
+
 def test_broadcast_follows_the_measured_size(spark):
     texts = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50KB"}):

@@ -42,7 +42,8 @@ def test_other_date_formats_replace_the_standard_ones(spark):
 def test_numbers(spark, ansi):
     readable = ["5", "5.", ".5", "+2", "-1.25", " 3\t", "1.2e+03", "1E-3", "007", "1e-999"]
     unreadable = [None, "", " ", ".", "-", "e3", "1e", "1e999", "-1e999", "NaN", "inf", "Infinity"]
-    unreadable += ["1d", "2f", "$5", "1,5", "1 5", "1.2.3", "--1", "0x1p3", "5\n", "\r5", "５", "1_0"]
+    unreadable += ["1d", "2f", "$5", "1,5", "1 5", "1.2.3", "--1", "0x1p3"]
+    unreadable += ["5\n", "\r5", "５", "1_0"]
     expected = {text: float(text) for text in readable} | dict.fromkeys(unreadable)
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         assert parsed(spark, parse_number, expected) == expected
@@ -58,6 +59,7 @@ def test_integer_ids(spark):
 
 
 def test_fingerprints_tell_look_alike_rows_apart(spark):
-    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', ""), ("a", '","')]
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null")]
+    pairs += [('a","', ""), ("a", '","')]
     rows = spark.createDataFrame(pairs * 2, "x string, y string")
     assert rows.select(fingerprint(["x", "y"])).distinct().count() == len(pairs)

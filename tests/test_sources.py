@@ -125,7 +125,9 @@ def test_other_separator_and_encoding(spark, tmp_path):
     assert_same_rows(lines.select("city", "sales"), [("Bogotá;D.C.", "1|2")])
 
 
-@pytest.mark.parametrize("options", [{"separator": '"'}, {"separator": "||"}, {"encoding": "EBCDIC"}])
+@pytest.mark.parametrize(
+    "options", [{"separator": '"'}, {"separator": "||"}, {"encoding": "EBCDIC"}]
+)
 def test_impossible_dialects_are_refused(options):
     with pytest.raises(InputError):
         QuotedDialect(**options)

@@ -1,6 +1,7 @@
 """Every query that has an SQL statement returns what DuckDB computes from that statement."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ import martwright
 from martwright.sql_statements import statement
 from tests.helpers import AS_IF_LARGE, assert_same_rows, configured, database
 
+SETTINGS_BY_FOLDER = {"small_data": {}, "awkward_data": AS_IF_LARGE, "empty_data": {}}
+QUERIES_AT_ONCE = 6
+
 
 def queries_with_sql():
     for path in sorted(Path(martwright.__file__).parent.glob("*/sql/*.sql")):
@@ -17,19 +21,29 @@ def queries_with_sql():
             yield pytest.param(getattr(module, path.stem), id=path.stem)
 
 
-def assert_agrees(query, spark, data_dir):
-    expected = database(data_dir).sql(statement(query.__name__))
-    result = query(spark, data_dir)
-    assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def runs(request, spark):
+    """A data folder, and the outcome of each selected query on it.
 
+    On so few rows a query leaves most cores idle, so several run side by side.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    selected = [case["query"] for case in cases if case["runs"] == request.param]
 
-@pytest.mark.parametrize("query", list(queries_with_sql()))
-def test_on_sample_data(query, spark, small_data):
-    assert_agrees(query, spark, small_data)
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    settings = SETTINGS_BY_FOLDER[request.param]
+    with configured(spark, settings), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in selected}
 
 
 @pytest.mark.parametrize("query", list(queries_with_sql()))
-def test_on_awkward_data_without_broadcasts(query, spark, awkward_data):
-    with configured(spark, AS_IF_LARGE):
-        assert_agrees(query, spark, awkward_data)
+def test_query_agrees_with_its_sql(runs, query):
+    data_dir, outcomes = runs
+    columns, rows = outcomes[query].result()
+    expected = database(data_dir).sql(statement(query.__name__))
+    assert columns == list(expected.columns)
+    assert_same_rows(rows, expected.fetchall())

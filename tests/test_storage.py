@@ -2,17 +2,21 @@
 
 import gzip
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from martwright.concurrency import for_each
 from martwright.errors import InputError
 from martwright.storage.datasets import CsvExport, write_dataset
 from martwright.storage.progress import Progress
-from martwright.storage.scratch import materialize, shared_folder
+from martwright.storage.scratch import materialize, scratch_scope, shared_folder
 from martwright.storage.store import TableStore
 from tests.helpers import assert_same_rows, file_states
 
+EXPORT_SCHEMA = "text string, day date, amount double"
 EXPORT = CsvExport(
     "Things",
     types={"text": "string", "day": "date", "amount": "double"},
@@ -26,17 +30,18 @@ def pairs(spark, *rows):
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_csv_export_reads_back_unchanged(spark, tmp_path, compression):
-    texts = [" a ", " ", "\t", "a,b", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", "#a", "null", "NA"]
+    texts = [" a ", " ", "\t", "a,b", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", "#a"]
+    texts += ["null", "NA"]
     texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "é😀", "﻿a", "a\0b", "x" * 9000, "Some Text"]
     days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), None]
     rows = [(text, days[n % 4], 1.1 * 10.0 ** (n - 9)) for n, text in enumerate(texts)]
-    written = spark.createDataFrame([*rows, ("", None, 1.0)], "text string, day date, amount double")
+    written = spark.createDataFrame([*rows, ("", None, 1.0)], EXPORT_SCHEMA)
     EXPORT.write(written, str(tmp_path), compression)
     assert_same_rows(EXPORT.read(spark, str(tmp_path)), [*rows, (None, None, 1.0)])
 
 
 def test_csv_export_is_plain_rfc_4180(spark, tmp_path):
-    rows = spark.createDataFrame([('a "b", c\\', None, 2.5)], "text string, day date, amount double")
+    rows = spark.createDataFrame([('a "b", c\\', None, 2.5)], EXPORT_SCHEMA)
     EXPORT.write(rows.coalesce(1), str(tmp_path), "gzip")
     (part,) = (tmp_path / "Things").glob("part-*")
     assert gzip.decompress(part.read_bytes()) == b'Some Text,Day,Net-Amount\n"a ""b"", c\\",,2.5\n'
@@ -110,6 +115,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_in_it(spark):
+    def stored_file(size):
+        return Path(urlparse(materialize(spark.range(size)).inputFiles()[0]).path)
+
+    before = stored_file(1)
+    with scratch_scope():
+        inside = for_each(spark, [1, 2], stored_file).values()
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and stored_file(1).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,7 @@ def described_by_sql(data_dir):
     parents = {columns[0][0]: name for name, columns in tables.items()}
     for name, columns in tables.items():
         limits = {c: TEXT_LIMITS.get(c, 50) for c, kind in columns if kind == "VARCHAR"}
-        fits = " AND ".join(["true", *(f"ifnull(length({c}), 0) <= {n}" for c, n in limits.items())])
+        fits = " AND ".join(f"ifnull(length({c}), 0) <= {n}" for c, n in limits.items()) or "true"
         for ordinal, (column, kind) in enumerate(columns, start=1):
             [(filled,)] = sql.sql(f"SELECT count({column}) FROM {name} WHERE {fits}").fetchall()
             declared = f"varchar({limits[column]})" if column in limits else kind.lower()
@@ -56,8 +56,9 @@ def test_a_prefix_must_be_a_plain_name(spark, tmp_path):
 
 
 def test_amounts_are_cut_from_their_shortest_decimal_form(spark):
-    texts = [f"{sign}{7**power}.{cents:02d}5" for sign in "+-" for power in range(10) for cents in range(100)]
-    rows = spark.createDataFrame([(text, float(text)) for text in texts], "id string, amount double")
+    wholes = [f"{sign}{7**power}" for sign in "+-" for power in range(10)]
+    texts = [f"{whole}.{cents:02d}5" for whole in wholes for cents in range(100)]
+    rows = spark.createDataFrame([(t, float(t)) for t in texts], "id string, amount double")
     table = schema.Table("amounts", {"id": "varchar(20)", "amount": "decimal(10,2)"})
     expected = [(text, Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)) for text in texts]
     assert_same_rows(fitting_rows(rows, table), expected)

@@ -19,7 +19,8 @@ from tests.helpers import assert_same_rows, lines_of, register_of, write_files
 
 ANN, BO = "Std|C1|Ann|Consumer|United States", "Std|C2|Bo|Corporate|United States"
 AUSTIN, BOSTON = "Austin|Texas|73301|Central", "Boston|Massachusetts|02108|East"
-STOOL, DESK, PHONE = "P1|Furniture|Chairs|Stool", "P2|Furniture|Tables|Desk", "P3|Tech|Phones|Handset"
+STOOL, DESK = "P1|Furniture|Chairs|Stool", "P2|Furniture|Tables|Desk"
+PHONE = "P3|Tech|Phones|Handset"
 ANN_IN_RENO = "Std|C9|Ann|Home Office|Reno|Nevada|89501|West"
 
 FILE_A = f"""{"|".join(HEADERS)}
@@ -45,12 +46,13 @@ FILE_B = f"""{"|".join(header for header in HEADERS if header != "Country")}
 
 @pytest.fixture(scope="module")
 def inbox(tmp_path_factory):
-    files = {"a.csv": FILE_A.encode(), "b.csv": FILE_B.encode(), "c.csv": b"", "notes.txt": b"hello"}
+    files = {"a.csv": FILE_A.encode(), "b.csv": FILE_B.encode(), "c.csv": b"", "notes.txt": b"hi"}
     return write_files(tmp_path_factory.mktemp("inbox"), files)
 
 
 def places(rows):
-    return " ".join(f"{file[0]}{pos}" for file, pos in sorted((r.file_name, r.row_pos) for r in rows))
+    positions = sorted((row.file_name, row.row_pos) for row in rows)
+    return " ".join(f"{file[0]}{pos}" for file, pos in positions)
 
 
 def test_reports(spark, inbox, tmp_path):
@@ -61,7 +63,10 @@ def test_reports(spark, inbox, tmp_path):
             by_rule[row.rule].append(row)
     summary = SUMMARY.read(spark, str(tmp_path)).orderBy("sort_order").collect()
 
-    assert [(r.rule, r.row_count, places(examples[r.rule]), places(entries[r.rule])) for r in summary] == [
+    found = [
+        (r.rule, r.row_count, places(examples[r.rule]), places(entries[r.rule])) for r in summary
+    ]
+    assert found == [
         ("Invalid Data Formats", 0, "", "a0 a1"),
         ("Zero Sales and Quantity", 1, "a3", "a3"),
         ("Negative Sales Values", 1, "a4", "a4"),
@@ -127,7 +132,8 @@ def test_strict_steps_can_be_applied_singly(spark):
     changes = ({"sales": "0", "quantity": "0"}, {"ship_date": "1/1/2020"}, {"profit": "NaN"})
     typed = set_types(lines_of(spark, *changes))
     assert places(drop_unfit(typed, ["early_shipment"]).collect()) == "a0 a2"
-    assert places(drop_unfit(typed, ["zero_sales_quantity", "negative_profit"]).collect()) == "a1 a2"
+    amounts = ["zero_sales_quantity", "negative_profit"]
+    assert places(drop_unfit(typed, amounts).collect()) == "a1 a2"
 
 
 def test_cleansing_names_the_columns_it_lacks(spark):
