@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.cleansing.steps import is_incomplete, screen, set_types, unfit_reasons
+from martwright.cleansing.steps import PARSED, add_parsed, is_incomplete, screen, unfit_reasons
 from martwright.functions.logic import any_of, first_label
-from martwright.layout import SOURCE_ORDER
-from martwright.operators.duplicates import keep_first, trace_copies
+from martwright.functions.text import fingerprint
+from martwright.layout import DATA_COLUMNS, SOURCE_ORDER
+from martwright.operators.duplicates import keep_first, later_copies
 from martwright.operators.joins import lookup
 from martwright.sources.folder import Delivery
-from martwright.storage.scratch import pin
+from martwright.storage.scratch import materialize, pin
 
 KEPT = "kept"
 DUPLICATE = "duplicate"
@@ -21,10 +22,13 @@ DUPLICATE = "duplicate"
 
 def rejected_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The dropped lines, unchanged, with the first step that drops each as its ``reason``."""
-    traced = trace_copies(lines, SOURCE_ORDER).withColumn("source", F.struct(*lines.columns))
-    reason = F.when(F.col("original").isNotNull(), DUPLICATE).otherwise(F.col("outcome"))
-    judged = _with_outcome(traced, date_formats).select("source.*", reason.alias("reason"))
-    return judged.where(F.col("reason") != KEPT)
+    firsts = _with_outcome(keep_first(lines, SOURCE_ORDER), date_formats)
+    is_unfit = F.col("outcome") != KEPT
+    involved = firsts.where((F.col("copies") > 1) | is_unfit)
+    involved = materialize(involved.select(*lines.columns, "outcome", "copies"))
+    unfit = involved.where(is_unfit).select(*lines.columns, F.col("outcome").alias("reason"))
+    copies = later_copies(lines, involved, SOURCE_ORDER).withColumn("reason", F.lit(DUPLICATE))
+    return unfit.unionByName(copies)
 
 
 def reconcile(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -38,15 +42,15 @@ def reconcile(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
         F.struct(F.col("outcome"), F.lit(1).alias("weight")),
         F.struct(F.lit(DUPLICATE).alias("outcome"), (F.col("copies") - 1).alias("weight")),
     )
-    month = F.trunc("order_date", "month").alias("order_month")
+    month = F.trunc("parsed_order_date", "month").alias("order_month")
     totals = (
-        sets.select(month, "sales", "profit", F.inline(bookings))
+        sets.select(month, "parsed_sales", "parsed_profit", F.inline(bookings))
         .where(F.col("weight") > 0)
         .groupBy("order_month", "outcome")
         .agg(
             F.sum("weight").alias("row_count"),
-            F.sum(F.col("sales") * F.col("weight")).alias("sales"),
-            F.sum(F.col("profit") * F.col("weight")).alias("profit"),
+            F.sum(F.col("parsed_sales") * F.col("weight")).alias("sales"),
+            F.sum(F.col("parsed_profit") * F.col("weight")).alias("profit"),
         )
     )
     month_rows = F.sum("row_count").over(Window.partitionBy("order_month"))
@@ -55,14 +59,22 @@ def reconcile(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
 
 def trace_duplicate_files(lines: DataFrame) -> DataFrame:
     """How many lines each file repeats from each ``original_file``, and if it is a full resend."""
-    traced = trace_copies(lines, SOURCE_ORDER)
-    original_file = F.col("original.file_name").alias("original_file")
-    counts = pin(traced.groupBy("file_name", original_file).count())
-    is_repeat = F.col("original_file").isNotNull()
-    files = counts.groupBy("file_name").agg(
-        F.sum("count").alias("file_rows"), F.bool_and(is_repeat).alias("is_full_resend")
+    content = fingerprint(DATA_COLUMNS).alias("content")
+    held = materialize(lines.groupBy(content, "file_name").count())
+    original_file = F.when(F.sum("count") > 1, F.min("file_name")).alias("original_file")
+    repeated = pin(held.groupBy("content").agg(original_file).dropna())
+
+    holds_original = (F.col("file_name") == F.col("original_file")).cast("int")
+    pairs = pin(
+        lookup(held, repeated, ["content"], "inner")
+        .groupBy("file_name", "original_file")
+        .agg(F.sum(F.col("count") - holds_original).alias("duplicate_rows"))
+        .where(F.col("duplicate_rows") > 0)
     )
-    pairs = counts.where(is_repeat).withColumnRenamed("count", "duplicate_rows")
+    sizes = held.groupBy("file_name").agg(F.sum("count").alias("file_rows"))
+    dropped = pairs.groupBy("file_name").agg(F.sum("duplicate_rows").alias("dropped"))
+    is_full_resend = (F.col("dropped") == F.col("file_rows")).alias("is_full_resend")
+    files = pin(sizes.join(dropped, "file_name").select("file_name", "file_rows", is_full_resend))
     return lookup(pairs, files, ["file_name"])
 
 
@@ -88,7 +100,6 @@ def compare_readings(quoted: Delivery, raw: Delivery) -> DataFrame:
 
 
 def _with_outcome(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
-    """The lines typed, with the ``outcome`` that each has unless it is a duplicate."""
-    typed = set_types(lines.withColumn("incomplete", is_incomplete()), date_formats)
-    outcomes = {"incomplete": F.col("incomplete"), **unfit_reasons(), KEPT: F.lit(True)}
-    return typed.withColumn("outcome", first_label(outcomes))
+    """Add the parsed values, and the ``outcome`` that each line has unless it is a duplicate."""
+    outcomes = {"incomplete": is_incomplete(), **unfit_reasons(PARSED), KEPT: F.lit(True)}
+    return add_parsed(lines, date_formats).withColumn("outcome", first_label(outcomes))

@@ -25,6 +25,7 @@ from martwright.operators.duplicates import keep_first
 from martwright.operators.joins import without
 
 FINGERPRINT = "fingerprint"
+PARSED = "parsed_"
 
 # A line is of no use without these values.
 ESSENTIAL_COLUMNS = ("order_id", "product_id", "customer_id", "order_date", "sales")
@@ -71,7 +72,9 @@ def screen(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     first appear, as dimensions and keys do, can therefore be built from this result directly.
     """
     typed = set_types(fill_missing_names(drop_incomplete(lines)), date_formats)
-    return drop_unfit(typed)
+    # One comparison covers negative and missing profit, so the filter parses it only once.
+    profitable = typed.where(F.col("profit") >= 0)
+    return drop_unfit(profitable, ["zero_sales_quantity", "early_shipment", "invalid_postal_code"])
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
@@ -110,19 +113,28 @@ def set_types(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     return parse_measures(parse_dates(lines, date_formats))
 
 
-def unfit_reasons() -> dict[str, Column]:
-    """What keeps a typed line out of the marts, in the order in which it is tested."""
+def add_parsed(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Keep the text of each date and measure, and add its value as ``parsed_<column>``."""
+    parsed = {PARSED + column: parse_date(column, date_formats) for column in DATE_COLUMNS}
+    return lines.withColumns(parsed | {PARSED + c: parse_number(c) for c in MEASURE_COLUMNS})
+
+
+def unfit_reasons(prefix: str = "") -> dict[str, Column]:
+    """What keeps a line out of the marts, in the order in which it is tested.
+
+    The typed dates and measures are read from columns whose names start with ``prefix``.
+    """
+    profit = F.col(f"{prefix}profit")
     return {
-        "zero_sales_quantity": NotAllZero(("sales", "quantity")).fails(),
-        "early_shipment": NotBefore("ship_date", "order_date").fails(),
-        "negative_profit": F.col("profit") < 0,
-        "missing_profit": F.col("profit").isNull(),
+        "zero_sales_quantity": NotAllZero((f"{prefix}sales", f"{prefix}quantity")).fails(),
+        "early_shipment": NotBefore(f"{prefix}ship_date", f"{prefix}order_date").fails(),
+        "negative_profit": profit < 0,
+        "missing_profit": profit.isNull(),
         "invalid_postal_code": Matches("postal_code", POSTAL_CODE_PATTERN).fails(),
     }
 
 
-def drop_unfit(typed: DataFrame, reasons: Sequence[str] | None = None) -> DataFrame:
-    """Drop the typed lines that have one of the named :func:`unfit_reasons`; by default any."""
+def drop_unfit(typed: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """Drop the typed lines that have one of the named :func:`unfit_reasons`."""
     conditions = unfit_reasons()
-    chosen = conditions if reasons is None else reasons
-    return typed.where(~holds(any_of(conditions[reason] for reason in chosen)))
+    return typed.where(~holds(any_of(conditions[reason] for reason in reasons)))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import InputError
@@ -21,6 +21,7 @@ from martwright.plans.quality_job import read_report_overview, refresh_quality,
 from martwright.plans.staging_job import merge_into_staging
 from martwright.plans.warehouse_job import STAGES, WarehouseJob
 from martwright.quality.rules import RuleBook, retail_rules
+from martwright.registry import all_queries
 from martwright.session import build_session
 from martwright.sources.dialects import LATIN_1, UTF_8, Dialect, QuotedDialect, RawDialect
 from martwright.sources.folder import MANIFEST
@@ -37,14 +38,17 @@ _SHOWN_WIDTH = 60
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a subcommand and show its result. The exit status is 2 if the input is unusable."""
+    """Run a subcommand and show its result.
+
+    The exit status is 2 if the input is unusable, or if Spark cannot find a table or column.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except InputError as error:
-        print(f"martwright: {error}", file=sys.stderr)
+    except (InputError, AnalysisException) as error:
+        print(f"martwright: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
     if result is not None:
         result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
@@ -96,6 +100,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_marts(TableStore(spark, args.output), lines, args.date_format)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a stored table that many runs have added to, so that it reads from few files."""
+    store = TableStore(spark, args.store)
+    store.publish({args.table: store.read(args.table)})
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the rows of any Parquet table that fail the rules in a JSON file."""
     try:
@@ -106,14 +116,12 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a query, named as PACKAGE.QUERY, on the tables of a data folder."""
-    package, _, name = args.name.partition(".")
-    try:
-        function = getattr(importlib.import_module(f"martwright.{package}.queries"), name)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise InputError(f"There is no query {args.name}") from error
-    result = function(spark, args.data)
-    return write_dataset(result, args.output, name) if args.output else result
+    """Run a query on the tables of a data folder."""
+    queries = all_queries()
+    if args.name not in queries:
+        raise InputError(f"There is no query {args.name}. Choose from {', '.join(sorted(queries))}")
+    result = queries[args.name](spark, args.data)
+    return write_dataset(result, args.output, args.name) if args.output else result
 
 
 def _dialect(args: argparse.Namespace) -> Dialect:
@@ -161,12 +169,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("staging", help="store written by the stage or watch command")
     sub.add_argument("output", help="store of marts")
 
+    sub = add(compact)
+    sub.add_argument("store", help="store that no job is writing to")
+    sub.add_argument("table", help=f"such as {LINES}")
+
     sub = add(check)
     sub.add_argument("table")
     sub.add_argument("rules")
 
     sub = add(query)
-    sub.add_argument("name", help="such as quality.row_findings")
+    sub.add_argument("name", help="such as row_findings")
     sub.add_argument("data", help="folder that holds each table as NAME.parquet")
     sub.add_argument("--output", help="folder to write the whole result into, as Parquet")
     return parser

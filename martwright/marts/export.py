@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
-from martwright.functions.constants import labels
+from martwright.functions.constants import labels, text_array
 from martwright.marts.build import Marts
 from martwright.marts.model import SALES, Mart
 from martwright.operators.joins import union_all
@@ -34,7 +34,7 @@ STATISTICS = CsvExport(
 def statistics(marts: Marts) -> DataFrame:
     """Per mart: its rows and distinct keys, null being one, and for the fact its distinct dates.
 
-    The keys of all marts are counted in one aggregation, and so in one shuffle.
+    The keys of all marts are counted in one aggregation. The rows are in the order of ``marts``.
     """
 
     def keys_of(mart: Mart, rows: DataFrame) -> DataFrame:
@@ -47,12 +47,15 @@ def statistics(marts: Marts) -> DataFrame:
     keys = union_all(keys_of(mart, rows) for mart, rows in marts.items())
     counts = keys.groupBy("mart", "role", "value").count()
     is_key, is_date = F.col("role") == "key", F.col("role") == "date"
-    per_mart = union_all([counts, labels(spark, "mart", (m.name for m in marts))]).groupBy("mart")
-    return per_mart.agg(
+    names = [mart.name for mart in marts]
+    per_mart = union_all([counts, labels(spark, "mart", names)]).groupBy("mart")
+    described = per_mart.agg(
         F.sum(F.when(is_key, F.col("count")).otherwise(0)).alias("row_count"),
         F.count_if(is_key).alias("distinct_keys"),
         F.when(F.col("mart") == SALES.name, F.count_if(is_date)).alias("distinct_date_ids"),
     )
+    place = F.array_position(text_array(names), F.col("mart"))
+    return described.coalesce(1).sortWithinPartitions(place)
 
 
 def write_bundle(marts: Marts, folder: str) -> str:

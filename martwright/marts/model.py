@@ -57,7 +57,8 @@ class Mart:
     @property
     def export(self) -> CsvExport:
         """The mart as a CSV deliverable with business names."""
-        return CsvExport(self.name, {c: _TYPES.get(c, "string") for c in self.columns}, _HEADERS)
+        types = {column: _TYPES.get(column, "string") for column in self.columns}
+        return CsvExport(self.name, types, _HEADERS, counts=("quantity",))
 
 
 CUSTOMERS = Mart(

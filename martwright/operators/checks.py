@@ -140,10 +140,13 @@ def checks_from_config(config: Mapping[str, Mapping[str, Any]]) -> dict[str, Che
     return checks
 
 
-def flag_rows(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
+def flag_rows(
+    rows: DataFrame, checks: Mapping[str, Check], lookups: Sequence[Lookup] = ()
+) -> DataFrame:
     """Add one boolean column per check, under its name, that is true where the row fails it.
 
     The row checks share one projection, ahead of any join, so a shuffle carries flags, not values.
+    Further ``lookups`` are made together with those that the checks need.
     """
     across_rows = {name: c for name, c in checks.items() if isinstance(c, SingleValued)}
     flagged = rows.withColumns(
@@ -153,7 +156,7 @@ def flag_rows(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
         Lookup(pin(check.conflicts(rows)).withColumn(name, F.lit(True)), check.keys)
         for name, check in across_rows.items()
     ]
-    return lookup_all(flagged, conflicts).fillna(False, list(across_rows))
+    return lookup_all(flagged, [*conflicts, *lookups]).fillna(False, list(across_rows))
 
 
 def count_failures(

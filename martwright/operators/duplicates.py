@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import fingerprint
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import KEY_HASH, group_by_hash
-from martwright.storage.scratch import pin
+from martwright.storage.scratch import materialize
 
 
 def keep_first(rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -31,18 +31,18 @@ def keep_first(rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ())
     )
 
 
-def trace_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``original``: the ``order`` values of the earlier row that a row repeats, else null.
+def later_copies(rows: DataFrame, firsts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows that :func:`keep_first` drops, given its stored result for the repeated ones.
 
-    The other columns must be text. They are compared by fingerprint, so finding the originals
-    shuffles 32 bytes in place of each row's content.
+    A copy differs from its original only in ``order``. So each row is reduced to that and a
+    fingerprint of its content, which must be text, and gets the content back from the original.
     """
-    rows = rows.withColumn("_content", fingerprint([c for c in rows.columns if c not in order]))
-    repeated = keep_first(rows.select("_content", *order), order).where(F.col("copies") > 1)
-    originals = pin(repeated.select("_content", F.struct(*order).alias("original")))
-    traced = lookup(rows, originals, ["_content"]).drop("_content")
-    is_copy = F.col("original") != F.struct(*order)
-    return traced.withColumn("original", F.when(is_copy, F.col("original")))
+    content = [column for column in rows.columns if column not in order]
+    digest = fingerprint(content).alias("_content")
+    repeated = firsts.where(F.col("copies") > 1)
+    originals = repeated.select(digest, F.struct(*order).alias("_original"), *content)
+    matched = lookup(materialize(rows.select(digest, *order)), originals, ["_content"], "inner")
+    return matched.where(F.col("_original") != F.struct(*order)).select(*rows.columns)
 
 
 def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -113,12 +113,15 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]
 def _salted_join(rows: DataFrame, join: Lookup, hot_keys: list[int]) -> DataFrame:
     """Shuffle join in which a hot key's rows are dealt out over all tasks.
 
-    Only the table rows of hot keys are copied to every task. A row's salt is the number of the
-    partition it comes from, which separates even identical rows and is the same in a retried task.
+    Only the table rows of hot keys are copied to every task. A row's salt is a hash of its bigint
+    columns, which mostly are ids or positions, plus the number of its partition, which separates
+    even identical rows. Unlike a random or running number, it is the same in a retried task.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.array_contains(constant(hot_keys, "array<bigint>"), _key_hash(rows, join))
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    ids = [column for column, data_type in rows.dtypes if data_type == "bigint"]
+    salt = F.pmod(F.hash(*join.on, *ids).cast("bigint") + F.spark_partition_id(), F.lit(salts))
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
     return join_on(salted, copied, [*join.on, _SALT], join.how, join.null_safe).drop(_SALT)

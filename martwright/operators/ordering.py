@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.constants import constant
 from martwright.storage.scratch import pin
 
 KEY_HASH = "_key_hash"
@@ -68,7 +69,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     for index, first_id, size in slices:
         shifts[index] = start - first_id
         start += size
-    return ordered.withColumn(name, F.col(name) + F.get(F.lit(shifts), F.col(_SLICE))).drop(_SLICE)
+    shift = F.get(constant(shifts, "array<bigint>"), F.col(_SLICE))
+    return ordered.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
 def carry_forward(

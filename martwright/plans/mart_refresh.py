@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.cleansing.steps import FINGERPRINT, clean_increment
 from martwright.concurrency import for_each
+from martwright.functions.parsing import parse_date
 from martwright.layout import SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
 from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES
@@ -33,7 +34,12 @@ def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[st
         return
 
     new_lines = lookup(lines, files, ["file_name"], "left_semi")
-    clean = clean_increment(new_lines, store.get(LOADED_LINES), date_formats)
+    loaded = store.get(LOADED_LINES)
+    if loaded is not None:
+        # Duplicates share their order date, so the history of all other days is not shuffled.
+        days = new_lines.select(parse_date("order_date", date_formats).alias("order_date"))
+        loaded = lookup(loaded, pin(days.distinct()), ["order_date"], "left_semi", null_safe=True)
+    clean = clean_increment(new_lines, loaded, date_formats)
     clean = materialize(clean.select(*SOURCE_ORDER, *NEEDED_COLUMNS, FINGERPRINT))
     stored = {mart: store.read(mart.name) for mart in DIMENSIONS if mart.name in store}
     used = dimensions(clean, stored=stored)
@@ -42,7 +48,7 @@ def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[st
     additions = {
         **{mart.name: without(rows, stored.get(mart), mart.columns) for mart, rows in used.items()},
         SALES.name: full_key_fact(clean, used).select(*SOURCE_ORDER, load_run, *SALES.columns),
-        LOADED_LINES: clean.select(FINGERPRINT),
+        LOADED_LINES: clean.select("order_date", FINGERPRINT),
         PROCESSED_FILES: files.select("file_name", load_run),
     }
     with store.transaction() as changes:

@@ -11,6 +11,7 @@ from martwright.functions.constants import labels
 from martwright.functions.logic import any_of, most_frequent
 from martwright.functions.text import value_pattern
 from martwright.operators.joins import union_all
+from martwright.operators.ordering import group_by_hash
 
 Parser = Callable[[str], Column]
 
@@ -48,10 +49,9 @@ def profile_columns(
 def profile_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The shapes that each column's values come in, with their rows, files and lowest example."""
     values = _long_form(rows, columns, "file_name").dropna(subset="value")
-    per_file = (
-        values.withColumn("pattern", value_pattern(F.col("value")))
-        .groupBy("column_name", "pattern", "file_name")
-        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    shaped = values.withColumn("pattern", value_pattern(F.col("value")))
+    per_file = group_by_hash(shaped, ["column_name", "pattern", "file_name"]).agg(
+        F.count("*").alias("row_count"), F.min("value").alias("example")
     )
     return per_file.groupBy("column_name", "pattern").agg(
         F.sum("row_count").alias("row_count"),

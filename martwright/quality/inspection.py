@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.cleansing.steps import add_parsed
 from martwright.functions.logic import any_of, holds
-from martwright.functions.parsing import parse_date, parse_number
-from martwright.layout import DATE_COLUMNS, MEASURE_COLUMNS, SOURCE_ORDER
+from martwright.layout import SOURCE_ORDER
 from martwright.operators.checks import flag_rows
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup
 from martwright.quality.headers import lacks_any, missing_names
 from martwright.quality.rules import (
     BUSINESS,
@@ -101,20 +101,17 @@ class Inspection:
 
     def _flag_lines(self) -> DataFrame:
         book = self.book
-        parsed = {f"parsed_{c}": parse_date(c, book.date_formats) for c in DATE_COLUMNS}
-        parsed |= {f"parsed_{c}": parse_number(c) for c in MEASURE_COLUMNS}
-        checks = {rule.code: rule.check for rule in book.checked}
-        flagged = flag_rows(self.lines.withColumns(parsed), checks)
-
         # Only the few files that lack a column need to be joined to the lines.
         gaps = {f"_exempt_{rule.code}": lacks_any(rule.needs) for rule in book.checked}
         gaps[MISSING_COLUMNS.code] = lacks_any(book.required_headers)
         files = self.register.withColumns(gaps).where(any_of(map(F.col, gaps))).drop("header")
+
+        parsed = add_parsed(self.lines, book.date_formats)
+        checks = {rule.code: rule.check for rule in book.checked}
+        flagged = flag_rows(parsed, checks, [Lookup(files, ["file_name"])])
         flags = {code: F.col(code) & ~holds(F.col(f"_exempt_{code}")) for code in checks}
         flags[MISSING_COLUMNS.code] = holds(F.col(MISSING_COLUMNS.code))
-        return lookup(flagged, files, ["file_name"]).select(
-            *self.lines.columns, *parsed, *(flag.alias(code) for code, flag in flags.items())
-        )
+        return flagged.select(*parsed.columns, *(flag.alias(code) for code, flag in flags.items()))
 
     def _breaks_row_rule(self) -> Column:
         return any_of(F.col(rule.code) for rule in self.book.row_rules)

@@ -98,7 +98,7 @@ def _summarize_whole_files(files: DataFrame, dialect: Dialect) -> DataFrame:
         dialect.is_decodable(content).alias("decodable"),
         dialect.records(dialect.decode(body)).alias("records"),
     )
-    widths = F.transform("records", lambda record: F.size(dialect.fields(record)))
+    widths = F.transform("records", dialect.width)
     return files.withColumns(
         {
             "unclosed": dialect.ends_inside_quotes(F.try_element_at("records", F.lit(-1))),

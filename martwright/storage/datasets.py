@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
 
@@ -45,14 +46,20 @@ class CsvExport:
 
     ``types`` gives the exported columns in order, and ``headers`` their business names. Null and
     empty text are both written as an empty field; every other value reads back unchanged.
+    ``counts`` are doubles whose whole values are written without ``.0``.
     """
 
     name: str
     types: Mapping[str, str]
     headers: Mapping[str, str]
+    counts: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, folder: str, compression: str = "none") -> None:
         """Write the export into ``folder``, keeping the order of ``rows``."""
+        for column in set(self.counts) & set(self.types):
+            text = F.col(column).cast("string")
+            whole = F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
+            rows = rows.withColumn(column, whole.otherwise(text))
         titled = rows.select(*self.types).toDF(*(self.headers[column] for column in self.types))
         writer = titled.write.options(**_CSV_OPTIONS, emptyValue="", compression=compression)
         writer.mode("overwrite").csv(_dataset_path(folder, self.name))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from martwright.concurrency import for_each
 from martwright.errors import InputError
+from martwright.functions.constants import is_among
 from martwright.operators.joins import lookup
 from martwright.storage.files import Folder
 
@@ -43,7 +44,7 @@ class Snapshot:
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         rows = reader.parquet(*(f"{self.folder}/{part}" for part in table["folders"]))
-        return rows.where(~F.col(_PART_FILE).isin(table["retired"])) if table["retired"] else rows
+        return rows.where(~is_among(_PART_FILE, table["retired"])) if table["retired"] else rows
 
     def get(self, name: str) -> DataFrame | None:
         """The table's rows, or None if it was never written."""
@@ -80,7 +81,7 @@ class Transaction(Snapshot):
             matches = lookup(located, keys, keys.columns, "left_semi")
             touched = [row.part_file for row in matches.select("part_file").distinct().collect()]
             if touched:
-                rewritten = current.where(F.col(_PART_FILE).isin(touched))
+                rewritten = current.where(is_among(_PART_FILE, touched))
                 rows = rows.unionByName(lookup(rewritten, keys, keys.columns, "left_anti"))
                 self._tables[name]["retired"] += touched
         self.append(name, rows)

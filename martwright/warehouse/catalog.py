@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each, run_together
 from martwright.errors import InputError
+from martwright.functions.constants import sql_text
 from martwright.operators.joins import union_all
 from martwright.storage.datasets import read_dataset, write_dataset
 from martwright.storage.files import Folder
@@ -45,16 +46,16 @@ class Warehouse:
         for namespace in NAMESPACES:
             self.spark.sql(
                 f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}_{namespace} "
-                f"LOCATION {_quoted(f'{self.location}/{namespace}')}"
+                f"LOCATION {sql_text(f'{self.location}/{namespace}')}"
             )
         for table in self._declared.values():
             keys = {_FOREIGN_KEY + parent.primary_key: parent.name for parent in table.parents}
             keys[_PRIMARY_KEY] = table.primary_key
-            properties = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in keys.items())
+            properties = ", ".join(f"{sql_text(k)} = {sql_text(v)}" for k, v in keys.items())
             folder = Folder(self.spark, f"{self.location}/{table.namespace}/{table.name}").create()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.declaration}) "
-                f"USING parquet LOCATION {_quoted(folder.path)} TBLPROPERTIES ({properties})"
+                f"USING parquet LOCATION {sql_text(folder.path)} TBLPROPERTIES ({properties})"
             )
         return self
 
@@ -122,7 +123,3 @@ class Warehouse:
             for ordinal, (column, data_type, _) in enumerate(stored, start=1)
         ]
         return self.read(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

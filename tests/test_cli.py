@@ -6,6 +6,7 @@ import pytest
 
 from martwright.cli import main
 from martwright.marts.model import SALES
+from martwright.sources.tables import LINES
 from martwright.storage.store import TableStore
 from tests.helpers import order_file, write_files
 
@@ -29,6 +30,16 @@ def test_staged_files_flow_into_the_marts(spark, tmp_path):
     assert TableStore(spark, str(tmp_path / "marts")).read(SALES.name).count() == 1
 
 
+def test_a_watched_folder_carries_on_after_compaction(spark, tmp_path):
+    store = str(tmp_path / "staging")
+    for name in ("a.csv", "b.csv"):
+        assert main(["watch", write_files(tmp_path / "in", {name: order_file({})}), store]) == 0
+        assert main(["compact", store, LINES]) == 0
+    lines = TableStore(spark, store).read(LINES)
+    assert sorted(row.file_name for row in lines.collect()) == ["a.csv", "b.csv"]
+    assert len({path.rpartition("/")[0] for path in lines.inputFiles()}) == 1
+
+
 def test_check_takes_rules_from_a_file(awkward_data, tmp_path, capsys):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"keyed": {"kind": "present", "column": "o_orderkey"}}))
@@ -37,13 +48,17 @@ def test_check_takes_rules_from_a_file(awkward_data, tmp_path, capsys):
 
 
 def test_query_writes_its_result(spark, awkward_data, tmp_path):
-    assert main(["query", "quality.missing_columns", awkward_data, "--output", str(tmp_path)]) == 0
+    assert main(["query", "missing_columns", awkward_data, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "missing_columns")).count() == 3
 
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["marts", "absent"], "does not exist"), (["query", "quality.nothing"], "no query")],
+    [
+        (["marts", "absent"], "does not exist"),
+        (["query", "nothing"], "no query"),
+        (["query", "row_findings"], "order_lines.parquet"),
+    ],
 )
 def test_unusable_input_ends_with_a_message(tmp_path, capsys, arguments, message):
     assert main([*arguments, str(tmp_path)]) == 2

@@ -126,6 +126,7 @@ def test_mart_job_recovers_from_a_half_written_fact(spark, tmp_path, monkeypatch
     run_mart_job(spark, inbox, str(output))
     counts = dict(STATISTICS.read(spark, str(output)).select("mart", "row_count").collect())
     assert counts[model.SALES.name] == 3
+    assert list(counts) == [mart.name for mart in model.MARTS]
     assert counts == {m.name: m.export.read(spark, str(output)).count() for m in model.MARTS}
     part = next((output / BUNDLE / model.PRODUCTS.name).glob("part-*"))
     header = gzip.decompress(part.read_bytes()).splitlines()[0]

@@ -59,6 +59,15 @@ def test_salted_lookup_spreads_a_hot_key_even_if_key_types_differ(spark):
     assert max(sizes) < 0.6 * 40_000
 
 
+def test_salted_lookup_spreads_a_hot_key_that_comes_from_one_partition(spark):
+    rows = spark.range(40_000, numPartitions=1).withColumn("key", F.expr("string(id % 1)"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup(rows, spark.createDataFrame([("0", 1)], "key string, x int"), ["key"])
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 0.2 * 40_000
+
+
 def test_several_lookups_equal_plain_joins_whichever_are_broadcast(spark, skewed):
     rows = frame(spark, skewed)
     few = spark.createDataFrame([("hot", 1), (None, 2)], "key string, x int")

@@ -11,7 +11,7 @@ from martwright.errors import InputError
 from martwright.layout import LINE_COLUMNS
 from martwright.sources import queries
 from martwright.sources.archive import TemporaryInbox
-from martwright.sources.dialects import LATIN_1, QUOTED, RAW, QuotedDialect
+from martwright.sources.dialects import LATIN_1, QUOTED, RAW, QuotedDialect, RawDialect
 from martwright.sources.folder import read_folder
 from martwright.sources.quarantine import malformed_lines
 from martwright.sources.records import WHOLE_FILE_SETTING
@@ -24,6 +24,7 @@ IN_SMALL_BLOCKS = {
     WHOLE_FILE_SETTING: "0",
     "spark.sql.files.maxPartitionBytes": "97",
     "spark.sql.files.maxPartitionNum": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
 }
 
 both_dialects = pytest.mark.parametrize("dialect", [QUOTED, RAW], ids=lambda d: d.name)
@@ -119,10 +120,20 @@ def test_quarantine_keeps_the_bytes_of_offending_lines(spark, tmp_path, settings
     )
 
 
-def test_other_separator_and_encoding(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'City;Sales\n"Bogotá;D.C.";1|2\n'.encode("latin-1")})
-    lines = read_folder(spark, folder, QuotedDialect(";", LATIN_1)).lines
-    assert_same_rows(lines.select("city", "sales"), [("Bogotá;D.C.", "1|2")])
+@both_ways
+@pytest.mark.parametrize("mark", [";", "§"])
+def test_other_separator_and_encoding(spark, tmp_path, settings, mark):
+    text = 'City;Sales\n"Bogotá;D.C.";1|2\nCali;3\n'.replace(";", mark)
+    folder = write_files(tmp_path, {"a.csv": text.encode("latin-1")})
+    with configured(spark, settings):
+        lines = read_folder(spark, folder, QuotedDialect(mark, LATIN_1)).lines
+    assert_same_rows(lines.select("city", "sales"), [(f"Bogotá{mark}D.C.", "1|2"), ("Cali", "3")])
+
+
+def test_raw_reader_strips_trailing_tabs_before_counting_fields(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": b"City\tSales\nCali\t3\t\t\n"})
+    lines = read_folder(spark, folder, RawDialect("\t")).lines
+    assert_same_rows(lines.select("city", "sales"), [("Cali", "3")])
 
 
 @pytest.mark.parametrize(

@@ -1,24 +1,16 @@
 """Every query that has an SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
-import martwright
-from martwright.sql_statements import statement
+from martwright.registry import all_queries
+from martwright.sql_statements import has_statement, statement
 from tests.helpers import AS_IF_LARGE, assert_same_rows, configured, database
 
 SETTINGS_BY_FOLDER = {"small_data": {}, "awkward_data": AS_IF_LARGE, "empty_data": {}}
 QUERIES_AT_ONCE = 6
-
-
-def queries_with_sql():
-    for path in sorted(Path(martwright.__file__).parent.glob("*/sql/*.sql")):
-        module = importlib.import_module(f"martwright.{path.parents[1].name}.queries")
-        if hasattr(module, path.stem):
-            yield pytest.param(getattr(module, path.stem), id=path.stem)
+QUERIES_WITH_SQL = [query for name, query in all_queries().items() if has_statement(name)]
 
 
 @pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
@@ -40,7 +32,7 @@ def runs(request, spark):
         return data_dir, {query: pool.submit(run, query) for query in selected}
 
 
-@pytest.mark.parametrize("query", list(queries_with_sql()))
+@pytest.mark.parametrize("query", QUERIES_WITH_SQL)
 def test_query_agrees_with_its_sql(runs, query):
     data_dir, outcomes = runs
     columns, rows = outcomes[query].result()

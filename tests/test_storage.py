@@ -47,6 +47,15 @@ def test_csv_export_is_plain_rfc_4180(spark, tmp_path):
     assert gzip.decompress(part.read_bytes()) == b'Some Text,Day,Net-Amount\n"a ""b"", c\\",,2.5\n'
 
 
+def test_whole_counts_are_exported_without_a_fraction(spark, tmp_path):
+    export = CsvExport("Units", {"n": "double"}, {"n": "N"}, counts=("n",))
+    rows = [(30.0,), (2.05,), (-1.0,), (1e20,)]
+    export.write(spark.createDataFrame(rows, "n double").coalesce(1), str(tmp_path))
+    (part,) = (tmp_path / "Units").glob("part-*")
+    assert part.read_text().split() == ["N", "30", "2.05", "-1", "1.0E20"]
+    assert_same_rows(export.read(spark, str(tmp_path)), rows)
+
+
 def test_a_data_set_replaces_only_itself(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
     write_dataset(spark.range(5), str(tmp_path), "numbers")

@@ -1,7 +1,7 @@
 """The streaming jobs between batches, and across failures."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -100,6 +100,12 @@ def test_an_alert_appears_with_the_second_id_and_is_then_updated(feed):
     assert_same_rows(alerts("7"), [(["007", "7"], 4)])
 
 
+def test_a_batch_may_touch_any_number_of_days(feed):
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(700)]
+    store = feed(sales.start_daily_sales, *({"order_date": str(day)} for day in days))
+    assert_same_rows(store.read(sales.DAILY_SALES), [(day, 1, 100.0, 20.0) for day in days])
+
+
 def test_a_correction_withdraws_its_earlier_version_from_another_day(feed):
     def totals(*changes):
         return feed(sales.start_daily_sales, *changes).read(sales.DAILY_SALES).drop("profit")
