@@ -22,7 +22,6 @@ from martwright.layout import (
 )
 from martwright.operators.checks import Matches, NotAllZero, NotBefore
 from martwright.operators.duplicates import keep_first
-from martwright.operators.joins import without
 
 FINGERPRINT = "fingerprint"
 PARSED = "parsed_"
@@ -58,11 +57,15 @@ def clean_increment(
 ) -> DataFrame:
     """Strict cleansing that also drops the duplicates of lines ``stored`` by earlier runs.
 
-    Each result row has the ``fingerprint`` of its source text, and ``stored`` must hold those.
+    Each result row has the ``fingerprint`` of its source text, and ``stored`` must hold those. One
+    shuffle by fingerprint serves to find both the new lines' own duplicates and the stored ones.
     """
-    firsts = keep_first(lines.select(*LINE_COLUMNS), SOURCE_ORDER).drop("copies")
-    clean = screen(firsts.withColumn(FINGERPRINT, fingerprint(DATA_COLUMNS)), date_formats)
-    return without(clean, stored, [FINGERPRINT])
+    marked = lines.select(*LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT))
+    first = F.min(F.struct(*LINE_COLUMNS)).alias("first")
+    firsts = screen(marked, date_formats).groupBy(FINGERPRINT).agg(first)
+    if stored is not None:
+        firsts = firsts.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
+    return firsts.select("first.*", FINGERPRINT)
 
 
 def screen(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

@@ -27,6 +27,7 @@ from martwright.sources.dialects import LATIN_1, UTF_8, Dialect, QuotedDialect,
 from martwright.sources.folder import MANIFEST
 from martwright.sources.tables import LINES
 from martwright.storage.datasets import write_dataset
+from martwright.storage.scratch import OUTPUT_SETTING
 from martwright.storage.store import TableStore
 from martwright.streaming.ingest import start_ingest
 
@@ -120,8 +121,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     queries = all_queries()
     if args.name not in queries:
         raise InputError(f"There is no query {args.name}. Choose from {', '.join(sorted(queries))}")
-    result = queries[args.name](spark, args.data)
-    return write_dataset(result, args.output, args.name) if args.output else result
+    if not args.output:
+        return queries[args.name](spark, args.data)
+    spark.conf.set(OUTPUT_SETTING, args.output)
+    try:
+        return write_dataset(queries[args.name](spark, args.data), args.output, args.name)
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
 
 
 def _dialect(args: argparse.Namespace) -> Dialect:
@@ -180,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(query)
     sub.add_argument("name", help="such as row_findings")
     sub.add_argument("data", help="folder that holds each table as NAME.parquet")
-    sub.add_argument("--output", help="folder to write the whole result into, as Parquet")
+    sub.add_argument("--output", help="folder for the whole result, and all else the query writes")
     return parser
 
 

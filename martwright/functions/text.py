@@ -28,7 +28,8 @@ def value_pattern(text: Column) -> Column:
 def fingerprint(columns: Sequence[str]) -> Column:
     """A SHA-256 digest of text columns, by which a later run can recognise a row in 32 bytes.
 
-    The values are digested as a JSON array, which keeps null apart from empty text and stops
-    characters from sliding between neighbouring columns.
+    Two bytes that never occur in UTF-8 stand for the end of a value and for null. That keeps null
+    apart from empty text and stops characters from sliding between neighbouring columns.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    separator, null = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
+    return F.unhex(F.sha2(F.call_function("array_join", F.array(*columns), separator, null), 256))

@@ -14,6 +14,7 @@ from martwright.storage.datasets import CsvExport
 
 BUNDLE = "Data_Marts_Bundle"
 
+# The name and column titles by which the marts' recipients know the statistics.
 STATISTICS = CsvExport(
     "Data_Marts_Rows",
     types={

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.martwright.outputDir"
+
+log = logging.getLogger(__name__)
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -32,8 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place for."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path for a query's output, under ``OUTPUT_SETTING`` or else the shared folder."""
+    parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", path)
+    return path
 
 
 def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:

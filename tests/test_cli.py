@@ -6,7 +6,7 @@ import pytest
 
 from martwright.cli import main
 from martwright.marts.model import SALES
-from martwright.sources.tables import LINES
+from martwright.sources.tables import LINES, order_lines
 from martwright.storage.store import TableStore
 from tests.helpers import order_file, write_files
 
@@ -52,6 +52,12 @@ def test_query_writes_its_result(spark, awkward_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "missing_columns")).count() == 3
 
 
+def test_query_writes_its_other_tables_beside_the_result(spark, awkward_data, tmp_path):
+    assert main(["query", "repair_values", awkward_data, "--output", str(tmp_path)]) == 0
+    (repaired,) = tmp_path.glob("repairs-*/repaired_lines")
+    assert spark.read.parquet(str(repaired)).count() == order_lines(spark, awkward_data).count()
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

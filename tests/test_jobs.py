@@ -1,4 +1,7 @@
-"""The batch jobs: their results, and what happens when they are stopped or repeated."""
+"""The batch jobs: their results, and what happens when they are stopped or repeated.
+
+The order files, broken ones included, are made up for the tests.
+"""
 
 import gzip
 import os

@@ -61,5 +61,6 @@ def test_integer_ids(spark):
 def test_fingerprints_tell_look_alike_rows_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null")]
     pairs += [('a","', ""), ("a", '","')]
+    pairs += [("", ""), (None, None), ("a", "þ"), ("a", "\ufffd"), ("aÿ", ""), ("a", "ÿ")]
     rows = spark.createDataFrame(pairs * 2, "x string, y string")
     assert rows.select(fingerprint(["x", "y"])).distinct().count() == len(pairs)

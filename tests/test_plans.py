@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from martwright.cleansing.steps import clean_increment
 from martwright.registry import all_queries
+from martwright.sources.tables import order_lines
+from martwright.storage.scratch import materialize
 from tests.helpers import AS_IF_LARGE, configured
 
 WHOLE_PLANS = {
@@ -59,6 +62,15 @@ def test_unfit_lines_and_copies_are_dropped_before_the_shuffle(plan):
     assert re.search(r"PushedFilters: .*IsNotNull\(order_id\)", before)
 
 
+def test_an_increment_is_shuffled_once(spark, small_data, capsys):
+    lines = order_lines(spark, small_data)
+    stored = materialize(clean_increment(lines, None))
+    with configured(spark, AS_IF_LARGE):
+        clean_increment(lines, stored).explain()
+    one_for_each_side = 2
+    assert shuffles(capsys.readouterr().out) == one_for_each_side
+
+
 def test_examples_are_chosen_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("inconsistency_examples"))
 

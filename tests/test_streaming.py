@@ -1,4 +1,4 @@
-"""The streaming jobs between batches, and across failures."""
+"""The streaming jobs between batches, and across failures. Broken files are made up."""
 
 import os
 from datetime import date, timedelta
@@ -46,9 +46,10 @@ def test_folder_ingest_equals_the_batch_reader(spark, request, folder):
 
 def test_ingest_records_each_file_once_however_old(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": order_file({}), "empty.csv": b"", "b.txt": b"x"})
+    os.utime(tmp_path / "in" / "a.csv", (10_000_000_000, 10_000_000_000))
     start_ingest(spark, inbox, str(tmp_path / "store")).awaitTermination()
     write_files(tmp_path / "in", {"old.csv": order_file({}, {}), "bad.csv": b"\xff"})
-    os.utime(tmp_path / "in" / "old.csv", (1_000_000, 1_000_000))
+    os.utime(tmp_path / "in" / "old.csv", (-1_000_000, -1_000_000))
     start_ingest(spark, inbox, str(tmp_path / "store")).awaitTermination()
 
     store = TableStore(spark, str(tmp_path / "store"))
