@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -15,9 +16,13 @@ from martwright.concurrency import for_each
 from martwright.functions.constants import constant
 from martwright.functions.logic import all_of
 
-# A key on more than this share of the rows is spread over all tasks.
+# A key on more than this share of the rows may be spread over several tasks.
 HOT_KEY_SHARE = 0.002
 
+# Enough counters to estimate any key's share to within half of HOT_KEY_SHARE.
+_KEYS_TRACKED = 2048
+# A hot key is cut into parts of which this many make up the rows of an average task.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
@@ -60,8 +65,8 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """
     is_small = for_each(rows.sparkSession, lookups, lambda each: fits_broadcast(each.table))
     large = [each for each in is_small if not is_small[each]]
-    for each, hot_keys in zip(large, _hot_keys(rows, large)):
-        rows = _salted_join(rows, each, hot_keys)
+    for each, salts_by_key in zip(large, _salts_by_key(rows, large)):
+        rows = _salted_join(rows, each, salts_by_key)
     for each in filter(is_small.get, is_small):
         rows = join_on(rows, F.broadcast(each.table), each.on, each.how, each.null_safe)
     return rows
@@ -102,28 +107,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(_row_bytes(table.schema))).collect()[0][0] or 0) <= limit
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]:
-    """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes, among which are all the hot ones."""
+def _salts_by_key(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """Per lookup, the hashes of its hot keys, each with the number of tasks to spread it over."""
     if not lookups:
         return []
-    keys = rows.select(*(_key_hash(rows, each).alias(f"key{n}") for n, each in enumerate(lookups)))
-    return keys.freqItems(keys.columns, HOT_KEY_SHARE).collect()[0]
+    most = F.lit(round(1 / HOT_KEY_SHARE))
+    sketches = [
+        F.call_function("approx_top_k", _key_hash(rows, each), most, F.lit(_KEYS_TRACKED))
+        for each in lookups
+    ]
+    total, *commonest = rows.agg(F.count("*"), *sketches).collect()[0]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def salts(count: int) -> int:
+        share = count / total
+        return min(tasks, math.ceil(share * tasks * _SALTS_PER_TASK)) if share > HOT_KEY_SHARE else 1
 
-def _salted_join(rows: DataFrame, join: Lookup, hot_keys: list[int]) -> DataFrame:
-    """Shuffle join in which a hot key's rows are dealt out over all tasks.
+    return [{key: salts(count) for key, count in keys if salts(count) > 1} for keys in commonest]
 
-    Only the table rows of hot keys are copied to every task. A row's salt is a hash of its bigint
-    columns, which mostly are ids or positions, plus the number of its partition, which separates
-    even identical rows. Unlike a random or running number, it is the same in a retried task.
+
+def _salted_join(rows: DataFrame, join: Lookup, salts_by_key: dict[int, int]) -> DataFrame:
+    """Shuffle join in which a hot key's rows are dealt out over as many tasks as its share needs.
+
+    Only the table rows of hot keys are copied. A row's salt is a hash of its bigint columns, which
+    mostly are ids or positions, plus the number of its partition, which separates even identical
+    rows. Unlike a random or running number, it is the same in a retried task.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.array_contains(constant(hot_keys, "array<bigint>"), _key_hash(rows, join))
+    salts = F.lit(1)
+    if salts_by_key:
+        place = F.array_position(constant([*salts_by_key], "array<bigint>"), _key_hash(rows, join))
+        salts = F.get(constant([1, *salts_by_key.values()], "array<int>"), place.cast("int"))
     ids = [column for column, data_type in rows.dtypes if data_type == "bigint"]
-    salt = F.pmod(F.hash(*join.on, *ids).cast("bigint") + F.spark_partition_id(), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
+    salt = F.pmod(F.hash(*join.on, *ids).cast("bigint") + F.spark_partition_id(), salts)
+    salted = rows.withColumn(_SALT, salt.cast("int"))
+    copied = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return join_on(salted, copied, [*join.on, _SALT], join.how, join.null_safe).drop(_SALT)
 
 
