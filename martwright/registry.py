@@ -1,24 +1,33 @@
-"""All queries by name."""
+"""The queries on order data, by name."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import martwright
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "cleansing",
+    "customers",
+    "marts",
+    "models",
+    "plans",
+    "profiling",
+    "quality",
+    "sources",
+    "streaming",
+    "warehouse",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of ``(spark, data_dir)`` that the ``queries`` modules define."""
+    """The public functions of ``(spark, data_dir)`` in the packages' ``queries`` modules."""
     found = {}
-    modules = pkgutil.walk_packages(martwright.__path__, "martwright.")
-    for module in (importlib.import_module(m.name) for m in modules if m.name.endswith(".queries")):
+    for module in (importlib.import_module(f"martwright.{name}.queries") for name in PACKAGES):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == module.__name__ and not name.startswith("_")
             if is_public and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, since they take it for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, and so with the session's credentials."""
 
@@ -56,11 +62,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str = "") -> None:
+        """Create a small text file, as :meth:`create_file` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file. It appears whole or not at all, and never replaces another."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self.path_of(name))
