@@ -33,6 +33,7 @@ UNITS = (*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_SYMBOLS)
 # So many 8-byte window hashes are broadcast at most; more are joined through a shuffle.
 MAX_BROADCAST_WINDOWS = 4_000_000
 
+_WINDOWS_PER_STRETCH = 256
 _WORD = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
@@ -65,13 +66,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """
     items = store(_item_windows(benchmark, matching.window))
     hashes = store(items.select("hash").distinct())
-    words = documents.select("doc_id", *document_key(), _words(F.col("text")).alias("words"))
-    windows = _windows(words, matching.window)
+    windows = _windows(documents.select("doc_id", *document_key(), "text"), matching.window)
     if hashes.count() <= MAX_BROADCAST_WINDOWS:
-        hits = windows.join(F.broadcast(hashes), "hash", "left_semi")
-        hits = _with_window_words(hits, matching.window)
+        hits = _narrowed(windows.join(F.broadcast(hashes), "hash"), matching.window)
     else:
-        hits = lookup(_with_window_words(windows, matching.window), hashes, ["hash"], "left_semi")
+        hits = lookup(_narrowed(windows, matching.window), hashes, ["hash"], "inner")
     pairs = lookup(store(hits.drop("template")), items, ["hash"], "inner")
     return _judge(_alignments(pairs), matching)
 
@@ -118,39 +117,49 @@ def canonical_word(word: Column) -> Column:
     return let(F.lower(word), entry)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _windows(texts: DataFrame, window: int) -> DataFrame:
+    """A row for each window of ``text``, with its template's ``hash``.
 
+    The row holds the ``words`` and ``template`` of a short stretch around the window, never those of
+    the whole text: the stretch begins at word ``base``, and the window at ``offset`` within it.
+    """
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """A row for each window of ``words``: its ``position`` and its template's ``hash``."""
-    # Generating the one template keeps Spark from computing it anew for every window.
-    template = F.explode_outer(F.array(F.transform("words", canonical_word)))
-    templates = texts.withColumn("template", template)
-    last = F.size("template") - window
-    positions = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    entries = (F.get("template", F.col("position") + n) for n in range(window))
-    return templates.withColumn("position", positions).withColumn("hash", F.xxhash64(*entries))
+    def stretches(words: Column) -> Column:
+        def stretch(base: Column) -> Column:
+            part = F.slice(words, base + 1, _WINDOWS_PER_STRETCH + window - 1)
+            template = F.transform(part, canonical_word)
+            return F.struct(base.alias("base"), part.alias("words"), template.alias("template"))
+
+        last = F.size(words) - window
+        bases = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_WINDOWS_PER_STRETCH)))
+        return F.transform(bases, stretch)
+
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    cut = texts.select("*", F.inline(let(words, stretches))).drop("text")
+    offsets = F.explode(F.sequence(F.lit(0), F.size("template") - window))
+    entries = (F.get("template", F.col("offset") + n) for n in range(window))
+    return cut.withColumn("offset", offsets).withColumn("hash", F.xxhash64(*entries))
 
 
-def _with_window_words(windows: DataFrame, window: int) -> DataFrame:
-    """Narrow ``words`` and ``template`` down to the window, and lower-case the words."""
-    words, template = (F.slice(name, F.col("position") + 1, window) for name in ("words", "template"))
-    narrowed = {"words": F.transform(words, lambda word: F.lower(word)), "template": template}
-    return windows.where(F.col("position").isNotNull()).withColumns(narrowed)
+def _narrowed(windows: DataFrame, window: int) -> DataFrame:
+    """Cut ``words`` and ``template`` down to the window, and give its ``position`` in the text."""
+    cut = {name: F.slice(name, F.col("offset") + 1, window) for name in ("words", "template")}
+    position = F.col("base") + F.col("offset")
+    return windows.withColumns({**cut, "position": position}).drop("base", "offset")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     spellings = F.explode(F.array(F.col("text"), F.lower("text"))).alias("text")
     forms = benchmark.select("item_id", spellings).distinct()
-    words = forms.select("item_id", F.xxhash64("text").alias("form"), _words(F.col("text")).alias("words"))
-    windows = _windows(words, window).withColumn("item_words", F.size("template"))
-    renamed = {"position": "item_position", "words": "expected"}
-    return _with_window_words(windows, window).withColumnsRenamed(renamed)
+    facts = {"form": F.xxhash64("text"), "item_words": F.regexp_count("text", F.lit(_WORD))}
+    windows = _narrowed(_windows(forms.withColumns(facts), window), window)
+    return windows.withColumnsRenamed({"position": "item_position", "words": "expected"})
 
 
 def _alignments(pairs: DataFrame) -> DataFrame:
     """Per alignment, its distinct ``cells`` and ``quoted`` places; at most one of each per word."""
+    lowered = {name: F.transform(name, lambda word: F.lower(word)) for name in ("words", "expected")}
+    pairs = pairs.withColumns(lowered)
     is_quoted = F.col("words") == F.col("expected")
     slots = F.size(F.filter("template", lambda entry: entry.isin(*PLACEHOLDERS)))
     cells = F.transform(
