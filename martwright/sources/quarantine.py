@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ def malformed_lines(spark: SparkSession, folder: str, dialect: RawDialect = RAW)
     """
     # Latin-1 maps bytes to characters one to one, so lines can be cut without being understood.
     bytewise = RawDialect(dialect.separator, LATIN_1)
+    mark = F.when(F.col("has_mark") & (F.col("record_no") == 0), codecs.BOM_UTF8).otherwise(b"")
     lines = read_records(folder, list_files(spark, folder), bytewise).select(
         "file_name",
         (F.col("record_no") + 1).cast("bigint").alias("line_no"),
         F.size(bytewise.fields(F.col("record"))).alias("field_count"),
         F.size("header").alias("header_fields"),
-        F.encode("record", LATIN_1).alias("line"),
+        F.concat(mark, F.encode("record", LATIN_1)).alias("line"),
     )
     reason = first_label(
         {

@@ -6,9 +6,8 @@ shuffle. Files above ``WHOLE_FILE_BYTES`` are spread over tasks instead, with th
 
 from __future__ import annotations
 
-import codecs
+from codecs import BOM_UTF8
 from collections.abc import Callable
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,8 @@ from martwright.errors import InputError
 from martwright.functions.logic import first_label
 from martwright.operators.joins import lookup, union_all
 from martwright.sources import large_files
-from martwright.sources.archive import copy_files
-from martwright.sources.dialects import Dialect
+from martwright.sources.dialects import Dialect, QuotedDialect
+from martwright.sources.file_scans import FileScans
 from martwright.storage.files import Folder
 
 SUFFIX = ".csv"
@@ -31,19 +30,22 @@ IGNORED = "ignored"
 UNDECODABLE = "undecodable"
 EMPTY = "empty"
 MALFORMED = "malformed"
+# A file that had bytes when it was listed, but none when it was read. Later runs try it again.
+UNREAD = "unread"
 
-_COPY_PREFIX = "copy-"
 _LISTING_SCHEMA = pa.schema(
     {"file_name": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")}
 )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``size`` and ``modified_at`` of every file under a folder, hidden or not."""
+def list_files(
+    spark: SparkSession, folder: str, keep: Callable[[str, int], bool] = lambda name, size: True
+) -> DataFrame:
+    """``file_name``, ``size`` and ``modified_at`` of the files under a folder, hidden or not."""
     inbox = Folder(spark, folder)
     if not inbox.exists():
         raise InputError(f"The input folder {folder} does not exist")
-    entries = [dict(zip(_LISTING_SCHEMA.names, entry)) for entry in inbox.walk()]
+    entries = [dict(zip(_LISTING_SCHEMA.names, file)) for file in inbox.walk() if keep(*file[:2])]
     return spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING_SCHEMA))
 
 
@@ -52,37 +54,34 @@ def is_order_file() -> Column:
     return F.col("file_name").endswith(SUFFIX) & ~F.col("file_name").contains("/")
 
 
-def is_hidden() -> Column:
-    """Whether Spark's file sources pass over ``file_name`` as if it were a marker file."""
-    return F.col("file_name").rlike(r"\A[._]")
-
-
 def read_records(
     folder: str,
     listing: DataFrame,
     dialect: Dialect,
-    whole_folder: bool = True,
     per_file: Callable[[DataFrame], DataFrame] = lambda files: files,
 ) -> DataFrame:
-    """The records of the listed order files, which are all or only some of those in the folder.
+    """The records of the listed order files. The listed size alone decides how each is read.
 
-    Rows have ``file_name``, ``record_no`` and ``record``, and their file's ``status``, ``header``
-    and ``record_count``. Number 0 is the header, and is there for every file that has any bytes.
-    ``per_file`` may add columns that are worked out once per file instead of once per record.
+    Rows have ``file_name``, ``record_no`` and ``record``, and their file's ``status``, ``header``,
+    ``record_count`` and ``has_mark``. Number 0 is the header, and is there for every file that has
+    any bytes. ``per_file`` may add columns that are worked out once per file, not once per record.
     """
-    files = _FileScan(folder, listing, whole_folder)
-    limit = int(listing.sparkSession.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    size = F.col("_metadata.file_size")
-
-    small = _summarize_whole_files(files.scan("binaryFile", size <= limit, "content"), dialect)
-    small = per_file(_with_status(small))
+    spark = listing.sparkSession
+    wanted = listing.where(is_order_file() & (F.col("size") > 0))
+    sizes = dict(wanted.select("file_name", "size").collect())
+    # A file of nothing but a byte-order mark has no line, so it is always read whole.
+    limit = max(int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES))), len(BOM_UTF8))
+    files = FileScans(spark, folder, sizes)
+
+    small = files.whole([name for name, size in sizes.items() if size <= limit])
+    small = per_file(_with_status(_summarize_whole_files(small, dialect)))
     records = small.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     records = records.drop("records").fillna({"record_no": 0})
-    if files.largest <= limit:
+    if not (large_names := [name for name, size in sizes.items() if size > limit]):
         return records
 
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = files.scan("text", size > limit, block, "value", **large_files.text_options(dialect))
+    # Within quotes a line end is data.
+    lines = files.in_blocks(large_names, keep_line_ends=isinstance(dialect, QuotedDialect))
     numbered, large = large_files.number_records(lines, dialect)
     large = per_file(_with_status(large))
     headless = large.where(F.col("header").isNull()).withColumn("record_no", F.lit(0))
@@ -90,13 +89,11 @@ def read_records(
 
 
 def _summarize_whole_files(files: DataFrame, dialect: Dialect) -> DataFrame:
-    content, mark = F.col("content"), codecs.BOM_UTF8
-    has_mark = F.substring(content, 1, len(mark)) == F.lit(mark)
-    body = F.when(has_mark, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
     files = files.select(
         "file_name",
-        dialect.is_decodable(content).alias("decodable"),
-        dialect.records(dialect.decode(body)).alias("records"),
+        "has_mark",
+        dialect.is_decodable(F.col("content")).alias("decodable"),
+        dialect.records(dialect.decode(F.col("content"))).alias("records"),
     )
     widths = F.transform("records", dialect.width)
     return files.withColumns(
@@ -119,56 +116,3 @@ def _with_status(files: DataFrame) -> DataFrame:
         }
     )
     return files.withColumn("status", status).drop("decodable", "unclosed", "widest")
-
-
-class _FileScan:
-    """Scans of the listed order files. Conditions on file metadata skip the others unopened.
-
-    Spark doesn't see hidden files and cannot open those with a colon in their name. These few are
-    read from copies under other names.
-    """
-
-    def __init__(self, folder: str, listing: DataFrame, whole_folder: bool) -> None:
-        self._spark = listing.sparkSession
-        wanted = listing.where(is_order_file())
-        landed = F.unix_millis("modified_at")
-        needs_copy = is_hidden() | F.col("file_name").contains(":")
-        summary = wanted.agg(F.max("size"), F.min(landed), F.max(landed), F.bool_or(needs_copy))
-        largest, earliest, latest, any_copies = summary.collect()[0]
-        self.largest: int = largest or 0
-        self._names = None if whole_folder else wanted.select("file_name")
-
-        # Metadata holds names as URI parts, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        inbox = Folder(self._spark, folder)
-        in_period = F.unix_millis("_metadata.file_modification_time").between(earliest, latest)
-        self._places = [(inbox, name, in_period & ~needs_copy)]
-        if any_copies:
-            copies = copy_files(wanted.where(needs_copy), inbox, _copy_name(F.col("file_name")))
-            self._places.append((copies, _original_name(name), F.lit(True)))
-
-    def scan(
-        self, source: str, condition: Column, *columns: str | Column, **options: str
-    ) -> DataFrame:
-        """``file_name`` and a file source's ``columns``, for the files that meet ``condition``."""
-        depth = F.regexp_count("_metadata.file_path", F.lit("/"))
-        scanned = union_all(
-            self._spark.read.load(place.path, source, recursiveFileLookup=True, **options)
-            .withColumn("file_name", name)
-            .where((depth == place.path.count("/") + 1) & is_order_file() & selected & condition)
-            .select("file_name", *columns)
-            for place, name, selected in self._places
-        )
-        if self._names is None:
-            return scanned
-        return lookup(scanned, self._names, ["file_name"], "left_semi")
-
-
-def _copy_name(name: Column) -> Column:
-    for character in "%+:":
-        name = F.replace(name, F.lit(character), F.lit(quote(character)))
-    return F.concat(F.lit(_COPY_PREFIX), name)
-
-
-def _original_name(copy_name: Column) -> Column:
-    return F.url_decode(F.substr(copy_name, F.lit(len(_COPY_PREFIX) + 1)))

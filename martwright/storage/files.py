@@ -5,9 +5,17 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# Read options under which a stale ``.crc`` file beside a local file doesn't fail the read.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def literal_path(path: str) -> str:
     """The path as Spark's readers must be given it, since they take it for a glob pattern."""
@@ -18,7 +26,7 @@ class Folder:
     """A folder reached through Hadoop's file system API, and so with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop = self._jvm.org.apache.hadoop.fs
         location = self._hadoop.Path(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -41,7 +49,7 @@ class Folder:
 
     def walk(self, prefix: str = "") -> Iterator[tuple[str, int, int]]:
         """Every file at any depth: its relative path, size, and time in epoch milliseconds."""
-        entries = self._fs.listStatus(self._entry(prefix))
+        entries = self._raw_fs.listStatus(self._entry(prefix))
         for name, is_folder, size, time in zip(
             self._of_each(entries, "getPath", "getName"),
             self._of_each(entries, "isDirectory"),
@@ -53,6 +61,15 @@ class Folder:
             else:
                 yield prefix + name, int(size), int(time)
 
+    def read_range(self, name: str, start: int, length: int) -> bytes:
+        """Up to ``length`` bytes from within a file."""
+        stream = self._raw_fs.open(self._entry(name))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._entry(name))
@@ -88,6 +105,12 @@ class Folder:
         if not self._fs.rename(self._entry(name), target):
             raise OSError(f"Could not move {self.path_of(name)} to {destination}")
 
+    @cached_property
+    def _raw_fs(self):
+        """The file system without the layer that hides local ``.crc`` files and checks them."""
+        is_checked = is_instance_of(self._gateway, self._fs, self._hadoop.ChecksumFileSystem)
+        return self._fs.getRawFileSystem() if is_checked else self._fs
+
     def _entry(self, name: str):
         return self._hadoop.Path(self.path_of(name))
 

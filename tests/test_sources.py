@@ -1,6 +1,7 @@
 """The readers against Python's csv module. The broken files here are made up for the tests."""
 
 import json
+import os
 import random
 from datetime import datetime
 
@@ -12,12 +13,14 @@ from martwright.layout import LINE_COLUMNS
 from martwright.sources import queries
 from martwright.sources.archive import TemporaryInbox
 from martwright.sources.dialects import LATIN_1, QUOTED, RAW, QuotedDialect, RawDialect
-from martwright.sources.folder import read_folder
+from martwright.sources.file_scans import FileScans
+from martwright.sources.folder import read_folder, read_new_files
 from martwright.sources.quarantine import malformed_lines
-from martwright.sources.records import WHOLE_FILE_SETTING
+from martwright.sources.records import WHOLE_FILE_SETTING, list_files
 from martwright.sources.tables import ARCHIVE_SCHEMA
 from tests import plain_reader
 from tests.awkward_tables import awkward_files
+from tests.executed_plans import executed
 from tests.helpers import AS_IF_LARGE, assert_same_rows, configured, order_file, write_files
 
 IN_SMALL_BLOCKS = {
@@ -83,6 +86,64 @@ def test_quoted_fields_that_span_blocks(spark, tmp_path):
         assert_reads_like_plain_reader(spark, tmp_path / "in", files, QUOTED)
 
 
+def test_a_large_file_with_bare_returns_is_read_in_many_blocks(spark, tmp_path):
+    content = long_quoted_file("\r", seed=1)
+    files = FileScans(spark, write_files(tmp_path, {"a.csv": content}), {"a.csv": len(content)})
+    with configured(spark, IN_SMALL_BLOCKS):
+        lines = files.in_blocks(["a.csv"], keep_line_ends=True)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        assert lines.select("block").distinct().count() > 20
+
+
+def test_cutting_at_returns_gives_the_same_records(spark, tmp_path, monkeypatch):
+    probe = FileScans._probe
+    monkeypatch.setattr(FileScans, "_probe", lambda files, name: (probe(files, name)[0], "\r"))
+    files = {**random_files(150, seed=2), "long.csv": long_quoted_file("\r\n", seed=3)}
+    with configured(spark, IN_SMALL_BLOCKS):
+        assert_reads_like_plain_reader(spark, tmp_path / "in", files, QUOTED)
+
+
+@both_ways
+def test_stale_checksum_files_and_brackets_in_the_folder_name_do_no_harm(spark, tmp_path, settings):
+    stale = b"crc\0\0\0\2\0\1\2\3\4"
+    files = {"a.csv": order_file({}), ".a.csv.crc": stale, ".gone.csv.crc": stale}
+    with configured(spark, settings):
+        assert_reads_like_plain_reader(spark, tmp_path / "in[1]{a,b}*", files, QUOTED)
+
+
+def test_files_that_change_after_the_listing(spark, tmp_path):
+    content = order_file({}, {})
+    folder = write_files(tmp_path, dict.fromkeys(["touched.csv", "grown.csv", "cut.csv"], content))
+    listing = list_files(spark, folder)
+    os.utime(tmp_path / "touched.csv", (1_000_000, 1_000_000))
+    write_files(tmp_path, {"grown.csv": order_file({}, {}, {}), "cut.csv": b""})
+    with configured(spark, {WHOLE_FILE_SETTING: str(len(content))}):
+        delivery = read_folder(spark, folder, only=listing)
+    assert delivery.lines.count() == 5
+    assert_same_rows(
+        delivery.manifest.select("file_name", "status", "row_count"),
+        [("touched.csv", "loaded", 2), ("grown.csv", "loaded", 3), ("cut.csv", "unread", None)],
+    )
+
+
+def test_only_new_files_are_opened_whatever_their_times(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.csv": order_file({}) for number in range(100)})
+    seen = read_folder(spark, folder).manifest
+    write_files(tmp_path, dict.fromkeys(["new.csv", "old.csv"], order_file({})))
+    os.utime(tmp_path / "old.csv", (1_000_000, 1_000_000))
+    with executed(spark) as plans:
+        assert read_new_files(spark, folder, seen).lines.count() == 2
+    assert [scan.metrics["number of files read"] for scan in plans.scans("binaryFile")] == ["2"]
+
+
+@both_ways
+def test_quarantine_keeps_a_byte_order_mark(spark, tmp_path, settings):
+    files = {"marked.csv": b"\xef\xbb\xbfa\xe9\n\xff\n", "plain.csv": b"\xe9\n"}
+    with configured(spark, settings):
+        lines = malformed_lines(spark, write_files(tmp_path, files)).collect()
+    assert {row.line for row in lines} == {b"\xef\xbb\xbfa\xe9", b"\xff", b"\xe9"}
+
+
 @pytest.mark.parametrize("query", [queries.read_quoted, queries.read_raw])
 def test_archived_deliveries(spark, medium_data, query):
     files = plain_reader.archived_files(medium_data)
