@@ -28,11 +28,6 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_among(column: str, texts: Iterable[str]) -> Column:
-    """``isin`` for a list that may be very long, but not empty."""
-    return F.expr(f"{column} IN ({', '.join(map(sql_text, texts))})")
-
-
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per label. Added to an aggregation's input, it keeps empty groups in the result."""
     return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(column))

@@ -120,8 +120,8 @@ def _salts_by_key(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int,
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salts(count: int) -> int:
-        share = count / total
-        return min(tasks, math.ceil(share * tasks * _SALTS_PER_TASK)) if share > HOT_KEY_SHARE else 1
+        needed = math.ceil(count / total * tasks * _SALTS_PER_TASK)
+        return min(tasks, needed) if count > total * HOT_KEY_SHARE else 1
 
     return [{key: salts(count) for key, count in keys if salts(count) > 1} for keys in commonest]
 

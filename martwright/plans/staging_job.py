@@ -12,7 +12,13 @@ from martwright.sources.dialects import QUOTED, Dialect
 from martwright.sources.folder import MANIFEST, read_new_files
 from martwright.sources.tables import LINES, REGISTER
 from martwright.storage.scratch import scratch_scope
-from martwright.storage.store import TableStore
+from martwright.storage.store import TableStore, hash_buckets
+
+
+def start_staging(store: TableStore, lines: DataFrame, register: DataFrame) -> TableStore:
+    """Fill a store with lines that were staged elsewhere, laid out for merges by file."""
+    tables = {LINES: lines, REGISTER: register}
+    return store.publish(tables, dict.fromkeys(tables, hash_buckets(store.spark, "file_name")))
 
 
 @scratch_scope()
@@ -20,19 +26,22 @@ def merge_into_staging(store: TableStore, input_dir: str, dialect: Dialect = QUO
     """Add each readable file to the store, in place of any earlier file of its name.
 
     Lines, register and manifest change in one commit, so no file is ever half replaced. A file that
-    was merged or skipped before is not read again until its size or time changes.
+    was merged or skipped before is not read again until its size or time changes. Only the
+    partitions that the new files' names belong to are rewritten.
 
     Returns one row per file: its ``action``, its rows before and after, and its distinct orders.
+    That account reads the whole table, but only if it is used.
     """
     lines_before, register_before = store.get(LINES), store.get(REGISTER)
     delivery = read_new_files(store.spark, input_dir, store.get(MANIFEST), dialect)
     loaded = None if delivery is None else delivery.register.select("file_name")
     if delivery is not None:
+        by_file = hash_buckets(store.spark, "file_name")
         with store.transaction() as changes:
             run_together(
                 store.spark,
-                lambda: changes.upsert(LINES, delivery.lines, loaded),
-                lambda: changes.upsert(REGISTER, delivery.register, loaded),
+                lambda: changes.upsert(LINES, delivery.lines, loaded, by_file),
+                lambda: changes.upsert(REGISTER, delivery.register, loaded, by_file),
                 lambda: changes.append(MANIFEST, delivery.manifest),
             )
     return _describe_merge(

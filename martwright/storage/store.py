@@ -1,8 +1,11 @@
 """Parquet tables that a job updates run after run, all together or not at all.
 
-Every write goes to a new subfolder. A numbered JSON file in ``commits/``, written last, says which
-subfolders make up each table, so a run that stops early changes nothing that a reader can see.
+Every write goes to new folders. A numbered JSON marker in ``commits/``, written last, names the
+folders of each table's partitions, so a run that stops early changes nothing that a reader can see.
 Files are never altered or deleted. One job at a time may write to a store.
+
+A table's *layout* is an SQL expression that gives each row's partition as a whole number. It is
+fixed by the first write that states one; without one, the table is a single partition.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +22,24 @@ from pyspark.sql.types import StructType
 
 from martwright.concurrency import for_each
 from martwright.errors import InputError
-from martwright.functions.constants import is_among
 from martwright.operators.joins import lookup
-from martwright.storage.files import Folder
+from martwright.storage.files import Folder, literal_path
+
+BUCKETS_SETTING = "spark.martwright.storeBuckets"
+
+_PARTITION = "partition"
+_WHOLE_TABLE = "all"
+
 
-_PART_FILE = "_metadata.file_name"
+def hash_buckets(spark: SparkSession, key: str) -> str:
+    """The layout that deals a key's values over ``BUCKETS_SETTING``, or all shuffle, partitions."""
+    count = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return f"pmod(xxhash64({key}), {int(count)})"
+
+
+def months(day: str) -> str:
+    """The layout with a partition such as 202403 for each month of a date, and 0 for null."""
+    return f"coalesce(year({day}) * 100 + month({day}), 0)"
 
 
 class Snapshot:
@@ -37,54 +53,85 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Later changes to the store don't affect the returned DataFrame."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those in the partitions that the rows of ``near`` belong to.
+
+        Later changes to the store don't affect the returned DataFrame.
+        """
         if name not in self:
             raise InputError(f"There is no table {name} in {self.folder}")
+        return self._read_partitions(name, self._partitions_of(name, near))
+
+    def get(self, name: str, near: DataFrame | None = None) -> DataFrame | None:
+        """What :meth:`read` returns, or None if the table was never written."""
+        return self.read(name, near) if name in self else None
+
+    def _partitions_of(self, name: str, rows: DataFrame | None) -> list[str]:
         table = self._tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        rows = reader.parquet(*(f"{self.folder}/{part}" for part in table["folders"]))
-        return rows.where(~is_among(_PART_FILE, table["retired"])) if table["retired"] else rows
+        if rows is None or table["layout"] is None:
+            return list(table["partitions"])
+        numbers = rows.select(F.expr(table["layout"])).distinct().collect()
+        return [str(number) for (number,) in numbers if str(number) in table["partitions"]]
 
-    def get(self, name: str) -> DataFrame | None:
-        """The table's rows, or None if it was never written."""
-        return self.read(name) if name in self else None
+    def _read_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        table = self._tables[name]
+        folders = [folder for partition in partitions for folder in table["partitions"][partition]]
+        return self._read_folders(StructType.fromJson(table["schema"]), folders)
+
+    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = (literal_path(f"{self.folder}/{folder}") for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
     """Changes that are being prepared. Reading from a transaction shows its own writes."""
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
-        if name in self:
-            rows = rows.to(StructType.fromJson(self._tables[name]["schema"]))
-        part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        stored = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{part}")
-        empty = {"schema": stored.schema.jsonValue(), "folders": [], "retired": []}
-        self._tables.setdefault(name, empty)["folders"].append(part)
-        return stored
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        created = {"schema": rows.schema.toNullable().jsonValue(), "layout": layout}
+        table = self._tables.setdefault(name, {**created, "partitions": {}})
+        schema, new = StructType.fromJson(table["schema"]), f"{name}/{uuid.uuid4().hex}"
+        rows, path = rows.to(schema), f"{self.folder}/{new}"
+        if table["layout"] is None:
+            rows.write.parquet(path)
+            written = {_WHOLE_TABLE: new}
+        else:
+            # Rebalancing gives a small partition one file, and splits a large one over tasks.
+            placed = rows.withColumn(_PARTITION, F.expr(table["layout"]))
+            placed.hint("rebalance", _PARTITION).write.parquet(path, partitionBy=_PARTITION)
+            folders = Folder(self.spark, path).names(f"{_PARTITION}=*")
+            written = {folder.partition("=")[2]: f"{new}/{folder}" for folder in folders}
+        for partition, folder in written.items():
+            table["partitions"].setdefault(partition, []).append(folder)
+        return self._read_folders(schema, written.values())
+
+    def replace(self, name: str, rows: DataFrame, layout: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self._tables.pop(name, None)
-        return self.append(name, rows)
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        return self.append(name, rows, self._tables.pop(name, {}).get("layout") or layout)
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: DataFrame,
+        layout: str | None = None,
+        null_safe: bool = False,
+    ) -> None:
         """Drop the table's rows that match a row of ``keys``, then add ``rows``.
 
-        Only the part files that hold a match are written anew. ``keys`` is read several times.
+        Only the partitions that the keys belong to are read and replaced, so ``keys`` must have the
+        layout's columns. It is read several times. If ``null_safe``, null matches null.
         """
         if name in self:
-            current = self.read(name)
-            located = current.select(*keys.columns, F.col(_PART_FILE).alias("part_file"))
-            matches = lookup(located, keys, keys.columns, "left_semi")
-            touched = [row.part_file for row in matches.select("part_file").distinct().collect()]
+            touched = self._partitions_of(name, keys)
             if touched:
-                rewritten = current.where(is_among(_PART_FILE, touched))
-                rows = rows.unionByName(lookup(rewritten, keys, keys.columns, "left_anti"))
-                self._tables[name]["retired"] += touched
-        self.append(name, rows)
+                old = self._read_partitions(name, touched)
+                rows = rows.unionByName(lookup(old, keys, keys.columns, "left_anti", null_safe))
+            table = self._tables[name]
+            for partition in touched:
+                del table["partitions"][partition]
+            table["layout"] = table["layout"] or layout
+        self.append(name, rows, layout)
 
 
 class TableStore(Snapshot):
@@ -103,17 +150,22 @@ class TableStore(Snapshot):
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[Transaction]:
-        """Collect changes, and publish them together if the block ends without an error."""
+        """Collect changes, and publish any together if the block ends without an error."""
         tables = copy.deepcopy(self._tables)
         yield Transaction(self.spark, self.folder, tables)
+        if tables == self._tables:
+            return
         version = self.version + 1
         batch_id = self.batch_id if batch_id is None else batch_id
         record = {"version": version, "batch_id": batch_id, "tables": tables}
         self._commits.create_text(f"{version:010d}.json", json.dumps(record))
         self.version, self.batch_id, self._tables = version, batch_id, tables
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> TableStore:
-        """Replace the given tables in one commit. Publishing a table's own rows compacts it."""
+    def publish(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, str | None] | None = None
+    ) -> TableStore:
+        """Replace the given tables in one commit."""
+        layout_of = (layouts or {}).get
         with self.transaction() as changes:
-            for_each(self.spark, tables, lambda name: changes.replace(name, tables[name]))
+            for_each(self.spark, tables, lambda n: changes.replace(n, tables[n], layout_of(n)))
         return self

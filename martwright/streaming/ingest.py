@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.concurrency import for_each
-from martwright.operators.joins import without
+from martwright.concurrency import run_together
+from martwright.errors import InputError
+from martwright.operators.joins import union_all, without
 from martwright.sources.dialects import QUOTED, Dialect
-from martwright.sources.folder import MANIFEST, read_folder
-from martwright.sources.records import is_hidden, list_files
+from martwright.sources.folder import MANIFEST, read_folder, settled
+from martwright.sources.records import list_files
 from martwright.sources.tables import LINES, REGISTER
 from martwright.storage.files import Folder
 from martwright.storage.scratch import materialize, pin
-from martwright.storage.store import TableStore, Transaction
+from martwright.storage.store import Transaction, hash_buckets
 from martwright.streaming.runner import start_stream, watch_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The names that Spark's file source takes for marker files or unfinished copies.
+_PASSED_OVER = r"(?:\A|/)[._]|\._COPYING_$"
 
 
 def start_ingest(
@@ -31,32 +36,39 @@ def start_ingest(
     """Stage each file once in the store in ``folder``, and record every file in its manifest.
 
     Files must appear whole. The stream carries only their names, so each batch is read as any
-    folder is, large files in many tasks. Spark's file source doesn't see empty and hidden files;
-    they are picked up whenever the job starts.
+    folder is, large files in many tasks. Spark's file source doesn't see empty and hidden files. So
+    every batch looks for those itself, and a tick makes for a batch even if nothing else arrives.
     """
 
-    def stage(listing: DataFrame, changes: Transaction) -> None:
+    def stage(batch: DataFrame, changes: Transaction) -> None:
+        arrived = materialize(batch.dropna(subset="file_name"), spark)
+        passed_over = list_files(spark, input_dir, _is_passed_over)
+        seen = settled(changes.read(MANIFEST)) if MANIFEST in changes else None
+        listing = pin(arrived.union(without(passed_over, seen, ["file_name"])))
+        if seen is not None and listing.isEmpty():
+            return
         delivery = read_folder(spark, input_dir, dialect, only=listing)
-        tables = {LINES: delivery.lines, REGISTER: delivery.register, MANIFEST: delivery.manifest}
-        for_each(spark, tables, lambda name: changes.append(name, tables[name]))
-
-    store = TableStore(spark, folder)
-    unseen = list_files(spark, input_dir).where(is_hidden() | (F.col("size") == 0))
-    unseen = pin(without(unseen, store.get(MANIFEST), ["file_name"]))
-    if MANIFEST not in store or not unseen.isEmpty():
-        with store.transaction() as changes:
-            stage(unseen, changes)
+        by_file = hash_buckets(spark, "file_name")
+        run_together(
+            spark,
+            lambda: changes.append(LINES, delivery.lines, by_file),
+            lambda: changes.append(REGISTER, delivery.register, by_file),
+            lambda: changes.append(MANIFEST, delivery.manifest),
+        )
 
-    name_start = F.lit(len(Folder(spark, input_dir).path_of("")) + 1)
+    inbox = Folder(spark, input_dir)
+    if not inbox.exists():
+        raise InputError(f"The input folder {input_dir} does not exist")
     files = watch_folder(spark, input_dir, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
     arrivals = files.select(
-        F.substr("path", name_start).alias("file_name"),
+        F.substr("path", F.lit(len(inbox.path_of("")) + 1)).alias("file_name"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),
-    )
-    return start_stream(
-        arrivals.where(~is_hidden()),
-        folder,
-        lambda batch, changes: stage(materialize(batch, spark), changes),
-        interval=interval,
-    )
+    ).where(~F.col("file_name").rlike(_PASSED_OVER) & (F.col("size") > 0))
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stream = union_all([arrivals, ticks.select(F.col("value").alias("size"))])
+    return start_stream(stream, folder, stage, interval=interval)
+
+
+def _is_passed_over(name: str, size: int) -> bool:
+    return size == 0 or re.search(_PASSED_OVER, name) is not None

@@ -12,13 +12,14 @@ from martwright.operators.checks import SingleValued
 from martwright.operators.joins import lookup
 from martwright.quality.inspection import Inspection
 from martwright.quality.rules import RETAIL_RULES, RuleBook
-from martwright.storage.scratch import materialize
-from martwright.storage.store import Transaction
+from martwright.storage.scratch import materialize, pin
+from martwright.storage.store import Snapshot, Transaction, hash_buckets
 from martwright.streaming.runner import start_stream
 
 FINDINGS = "findings"
 DAILY_COUNTS = "daily_counts"
 ALERTS = "alerts"
+IDS_BY_NAME = "ids_by_name"
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -59,19 +60,34 @@ def start_conflict_alerts(
 ) -> StreamingQuery:
     """Keep one row in ``alerts`` for each name seen with several ids, from the batch that shows it.
 
-    Spark's state holds each name's ids and row count for good; a batch rewrites only its own names.
+    Spark's state holds one count for each pair of name and id, so no row of it grows, however many
+    ids a name such as ``Unknown`` gathers. The pairs are stored in ``ids_by_name``, and an alert
+    has its name's ``id_count`` and ``row_count``. A batch rewrites only the partitions of its own
+    names.
     """
-    names = (
-        lines.dropna(subset=["customer_name", "customer_id"])
-        .groupBy("customer_name")
-        .agg(
-            F.sort_array(F.collect_set("customer_id")).alias("customer_ids"),
-            F.count("*").alias("row_count"),
-        )
-    )
+    name, pair = ["customer_name"], ["customer_name", "customer_id"]
+    counts = lines.dropna(subset=pair).groupBy(pair).agg(F.count("*").alias("row_count"))
 
     def alert(batch: DataFrame, changes: Transaction) -> None:
         changed = materialize(batch, changes.spark)
-        changes.upsert(ALERTS, changed, changed.select("customer_name"))
+        names, by_name = pin(changed.select(name).distinct()), hash_buckets(changes.spark, *name)
+        changes.upsert(IDS_BY_NAME, changed, changed.select(pair), by_name)
+        totals = (
+            lookup(changes.read(IDS_BY_NAME, near=names), names, name, "left_semi")
+            .groupBy(name)
+            .agg(F.count("*").alias("id_count"), F.sum("row_count").alias("row_count"))
+        )
+        alerts = pin(totals.where(F.col("id_count") > 1))
+        changes.upsert(ALERTS, alerts, alerts.select(name), by_name)
 
-    return start_stream(names.where(F.size("customer_ids") > 1), folder, alert, "update", interval)
+    return start_stream(counts, folder, alert, "update", interval)
+
+
+def alerts_with_ids(store: Snapshot) -> DataFrame:
+    """The stored alerts, each with its name's sorted ``customer_ids`` and its ``row_count``."""
+    alerts, ids = store.read(ALERTS), store.read(IDS_BY_NAME).drop("row_count")
+    named = lookup(ids, alerts, ["customer_name"], "inner").groupBy("customer_name")
+    return named.agg(
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids"),
+        F.max("row_count").alias("row_count"),
+    )

@@ -42,7 +42,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final alerts: each name that has turned up with several ids."""
-    return _replayed(spark, data_dir, quality.start_conflict_alerts).read(quality.ALERTS)
+    return quality.alerts_with_ids(_replayed(spark, data_dir, quality.start_conflict_alerts))
 
 
 def stream_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs between batches, and across failures. Broken files are made up."""
 
 import os
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from martwright.marts.model import GEOGRAPHY_KEY, SALES
 from martwright.sources.folder import MANIFEST
-from martwright.sources.tables import LINES
+from martwright.sources.tables import LINES, order_lines
 from martwright.sql_statements import statement
 from martwright.storage.files import Folder
 from martwright.storage.store import TableStore
 from martwright.streaming import quality, queries, sales
 from martwright.streaming.ingest import start_ingest
-from martwright.streaming.runner import watch_lines
+from martwright.streaming.replay import replay_lines
+from martwright.streaming.runner import start_stream, watch_lines
 from tests import plain_reader
 from tests.helpers import assert_same_rows, database, lines_of, order_file, rows_by_sql, write_files
 
@@ -59,6 +61,60 @@ def test_ingest_records_each_file_once_however_old(spark, tmp_path):
     assert store.read(LINES).count() == 3
 
 
+def test_a_running_ingest_finds_hidden_and_empty_files_on_their_own(spark, tmp_path):
+    inbox, folder = write_files(tmp_path / "in[1]", {}), str(tmp_path / "store")
+
+    def deliver(files, recorded):
+        write_files(tmp_path / "outgoing", files)
+        for name in files:
+            (tmp_path / "outgoing" / name).rename(f"{inbox}/{name}")
+        for _ in range(240):
+            store = TableStore(spark, folder)
+            if query.exception() or MANIFEST in store and store.read(MANIFEST).count() >= recorded:
+                break
+            time.sleep(0.5)
+        return store
+
+    query = start_ingest(spark, inbox, folder, interval="1 second")
+    try:
+        deliver({"c.csv": order_file({})}, recorded=1)
+        store = deliver({"_b.csv": order_file({}, {}), "e.csv": b""}, recorded=3)
+    finally:
+        query.stop()
+    statuses = {"c.csv": "loaded", "_b.csv": "loaded", "e.csv": "empty"}
+    assert_same_rows(store.read(MANIFEST).select("file_name", "status"), statuses.items())
+    assert store.read(LINES).count() == 3
+
+    start_ingest(spark, inbox, folder).awaitTermination()
+    assert TableStore(spark, folder).version == store.version
+
+
+@pytest.mark.parametrize("earlier_runs", [0, 1])
+def test_ingest_carries_on_after_a_failed_batch(spark, tmp_path, monkeypatch, earlier_runs):
+    inbox, folder = write_files(tmp_path / "in", {}), str(tmp_path / "store")
+    for _ in range(earlier_runs):
+        start_ingest(spark, inbox, folder).awaitTermination()
+    write_files(tmp_path / "in", {"a.csv": order_file({}), "_b.csv": order_file({})})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_text", None)
+        start_ingest(spark, inbox, folder).awaitTermination()
+    write_files(tmp_path / "in", {"c.csv": order_file({})})
+    start_ingest(spark, inbox, folder).awaitTermination()
+    assert TableStore(spark, folder).read(LINES).count() == 3
+
+
+def test_a_replay_has_two_batches_with_lines_on_each_side_of_its_stop(spark, small_data, tmp_path):
+    lines, runs = order_lines(spark, small_data), []
+
+    def start(stream):
+        runs.append([])
+        return start_stream(stream, str(tmp_path), lambda batch, _: runs[-1].append(batch.count()))
+
+    replay_lines(lines, start)
+    assert [len(run) for run in runs] == [2, 2] and all(map(all, runs))
+    assert sum(map(sum, runs)) == lines.count()
+
+
 def test_star_load_has_dense_keys_and_all_facts(spark, awkward_data):
     result = queries.stream_star_load(spark, awkward_data)
     expected = rows_by_sql(database(awkward_data), "sales_by_location")
@@ -94,7 +150,7 @@ def test_a_failed_batch_takes_effect_exactly_once(feed, monkeypatch, committed):
 def test_an_alert_appears_with_the_second_id_and_is_then_updated(feed):
     def alerts(*ids):
         store = feed(quality.start_conflict_alerts, *({"customer_id": id} for id in ids))
-        return store.read(quality.ALERTS).drop("customer_name")
+        return quality.alerts_with_ids(store).drop("customer_name")
 
     assert_same_rows(alerts("7", "7", None), [])
     assert_same_rows(alerts("007"), [(["007", "7"], 3)])
@@ -117,3 +173,13 @@ def test_a_correction_withdraws_its_earlier_version_from_another_day(feed):
     assert_same_rows(totals(moved), [(march, 1, 0.5), (april, 1, 100.0)])
     late_but_older, undated = {"file_name": "b.csv"}, {"file_name": "b.csv", "order_date": None}
     assert_same_rows(totals(late_but_older, undated), [(april, 1, 100.0)])
+
+
+def test_a_correction_rewrites_only_its_own_month_and_keeps_one_version(feed):
+    store = feed(sales.start_daily_sales, {}, {"order_date": "1/5/2022"})
+    before = set(store.read(sales.CURRENT_VERSIONS).inputFiles())
+    store = feed(sales.start_daily_sales, {"file_name": "b.csv", "sales": "7"})
+    versions = store.read(sales.CURRENT_VERSIONS)
+    (replaced,) = before - set(versions.inputFiles())
+    assert "=202203/" in replaced
+    assert_same_rows(versions.select("sales"), [[7.0], [100.0]])
