@@ -35,6 +35,11 @@ def repair_log(lines: DataFrame) -> DataFrame:
     return lines.select(*SOURCE_ORDER, F.inline(F.array(*changes))).dropna(subset="new_value")
 
 
+def needs_repair() -> Column:
+    """Whether :func:`repair_lines` changes the line."""
+    return F.coalesce(*_repairs().values()).isNotNull()
+
+
 def _repairs() -> dict[str, Column]:
     """The new value of each column; null where the old one stays."""
     return {"discount": _discount(), "country": _country(), "postal_code": _postal_code()}

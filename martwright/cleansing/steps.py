@@ -43,13 +43,15 @@ def clean_basic(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
     return parse_dates(fill_missing_names(complete), date_formats)
 
 
-def clean_strict(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def clean_strict(
+    lines: DataFrame, date_formats: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """The lines that are fit for the marts: the first of each set of duplicates, screened.
 
-    Duplicates are compared as text, in every column but the file and the position.
+    Duplicates are compared as text, in every column but the file, the position and ``carry``.
     """
     require_columns(lines, LINE_COLUMNS)
-    return screen(keep_first(lines, SOURCE_ORDER).drop("copies"), date_formats)
+    return screen(keep_first(lines, SOURCE_ORDER, carry).drop("copies"), date_formats)
 
 
 def clean_increment(

@@ -55,10 +55,10 @@ def postal_code_fact(clean: DataFrame, marts: Marts) -> DataFrame:
     return lookup_all(clean, [key_lookup(DATE_KEY, marts[TIME]), places]).select(*SALES.columns)
 
 
-def full_key_fact(clean: DataFrame, marts: Marts) -> DataFrame:
+def full_key_fact(clean: DataFrame, marts: Marts, carry: Sequence[str] = ()) -> DataFrame:
     """Exactly one row per line, with its file and position, keyed by country, state and code."""
     keys = {DATE_KEY: marts[TIME], GEOGRAPHY_KEY: lowest_keys(marts[GEOGRAPHY], GEOGRAPHY_KEY)}
-    return attach_keys(clean, keys).select(*SOURCE_ORDER, *SALES.columns)
+    return attach_keys(clean, keys).select(*SOURCE_ORDER, *SALES.columns, *carry)
 
 
 def keyed_fact(clean: DataFrame) -> DataFrame:

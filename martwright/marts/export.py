@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
-from martwright.functions.constants import labels, text_array
 from martwright.marts.build import Marts
-from martwright.marts.model import SALES, Mart
-from martwright.operators.joins import union_all
+from martwright.marts.model import DIMENSIONS, GEOGRAPHY, MARTS, SALES, TIME, Mart
 from martwright.storage.datasets import CsvExport
 
+Columns = tuple[str, ...]
+
 BUNDLE = "Data_Marts_Bundle"
 
+_POSTAL_CODES = "postal codes"
+
 # The name and column titles by which the marts' recipients know the statistics.
 STATISTICS = CsvExport(
     "Data_Marts_Rows",
@@ -32,31 +36,64 @@ STATISTICS = CsvExport(
 )
 
 
-def statistics(marts: Marts) -> DataFrame:
-    """Per mart: its rows and distinct keys, null being one, and for the fact its distinct dates.
+def statistics(clean: DataFrame, full_key: bool = False) -> DataFrame:
+    """For each mart of the lines, in order: its rows and distinct keys, and the fact's dates.
 
-    The keys of all marts are counted in one aggregation. The rows are in the order of ``marts``.
+    This takes one pass over the lines, issues no key and builds no mart. A key stands for a
+    distinct value, so values are counted. The standard fact has each line once per place of its
+    postal code, so its rows are the sum of lines times places.
     """
+    # For each count: the values of its key, and the values that make a distinct row.
+    counts = {mart.name: (mart.key_values, mart.dimension.attributes) for mart in DIMENSIONS}
+    counts[SALES.name] = (SALES.key_values, SALES.key_values)
+    counts[_POSTAL_CODES] = (("postal_code",), GEOGRAPHY.dimension.attributes)
+    totals = _count_keys_and_rows(clean, counts)
 
-    def keys_of(mart: Mart, rows: DataFrame) -> DataFrame:
-        counted = {"key": mart.primary_key} | ({"date": "date_id"} if mart == SALES else {})
-        values = [F.col(column).cast("string").alias(role) for role, column in counted.items()]
-        named = rows.select(F.lit(mart.name).alias("mart"), *values)
-        return named.unpivot("mart", list(counted), "role", "value")
+    def total(name: str, column: str) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("name") == name, F.col(column))))
 
-    spark = next(iter(marts.values())).sparkSession
-    keys = union_all(keys_of(mart, rows) for mart, rows in marts.items())
-    counts = keys.groupBy("mart", "role", "value").count()
-    is_key, is_date = F.col("role") == "key", F.col("role") == "date"
-    names = [mart.name for mart in marts]
-    per_mart = union_all([counts, labels(spark, "mart", names)]).groupBy("mart")
-    described = per_mart.agg(
-        F.sum(F.when(is_key, F.col("count")).otherwise(0)).alias("row_count"),
-        F.count_if(is_key).alias("distinct_keys"),
-        F.when(F.col("mart") == SALES.name, F.count_if(is_date)).alias("distinct_date_ids"),
+    def described(mart: Mart) -> Column:
+        rows, dates = total(mart.name, "rows"), F.lit(None).cast("bigint")
+        if mart == SALES:
+            rows = total(_POSTAL_CODES, "lines" if full_key else "lines_times_rows")
+            dates = total(TIME.name, "keys")
+        values = F.lit(mart.name), rows, total(mart.name, "keys"), dates
+        return F.struct(*(value.alias(name) for name, value in zip(STATISTICS.types, values)))
+
+    return totals.agg(F.array(*map(described, MARTS)).alias("marts")).select(F.inline("marts"))
+
+
+def _count_keys_and_rows(
+    lines: DataFrame, counts: Mapping[str, tuple[Columns, Columns]]
+) -> DataFrame:
+    """Per ``name``: ``keys``, distinct ``rows``, ``lines``, and each key's lines times rows."""
+    all_rows = [row for _, row in counts.values()]
+    source = {row: max((r for r in all_rows if set(row) <= set(r)), key=len) for row in all_rows}
+    groupings = sorted(set(source.values()))
+    columns = sorted({column for grouping in groupings for column in grouping})
+
+    def entry(name: str, key: Columns, row: Columns) -> Column:
+        left_out = "".join("0" if column in source[row] else "1" for column in columns)
+        values = F.lit(name), F.to_json(F.struct(*key)), F.to_json(F.struct(*row))
+        named = (value.alias(field) for value, field in zip(values, ("name", "key", "row")))
+        return F.when(F.col("grouping") == int(left_out, 2), F.struct(*named))
+
+    return (
+        lines.groupingSets(groupings, *columns)
+        .agg(F.grouping_id().alias("grouping"), F.count("*").alias("lines"))
+        .select(
+            "lines", F.inline(F.array_compact(F.array(*(entry(n, *c) for n, c in counts.items()))))
+        )
+        .groupBy("name", "key")
+        .agg(F.count_distinct("row").alias("rows"), F.sum("lines").alias("lines"))
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("keys"),
+            F.sum("rows").alias("rows"),
+            F.sum("lines").alias("lines"),
+            F.sum(F.col("lines") * F.col("rows")).alias("lines_times_rows"),
+        )
     )
-    place = F.array_position(text_array(names), F.col("mart"))
-    return described.coalesce(1).sortWithinPartitions(place)
 
 
 def write_bundle(marts: Marts, folder: str) -> str:

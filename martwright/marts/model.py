@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from martwright.layout import DATE_COLUMNS, HEADER_OF, MEASURE_COLUMNS, PARSED_TYPES
+from martwright.layout import DATE_COLUMNS, HEADER_OF, MEASURE_COLUMNS, PARSED_TYPES, SOURCE_ORDER
 from martwright.operators.keys import Key
 from martwright.operators.star import Dimension
 from martwright.storage.datasets import CsvExport
@@ -25,9 +25,14 @@ KEYS = {
 # Mart columns that show an order-line column under another name.
 _RENAMED = {"segment_name": "segment", "category_name": "category", "region_name": "region"}
 
-_TYPES = PARSED_TYPES | dict.fromkeys(KEYS, "bigint")
+WAS_REPAIRED = "was_repaired"
+
+_TYPES = PARSED_TYPES | dict.fromkeys([*KEYS, "row_pos"], "bigint") | {WAS_REPAIRED: "boolean"}
 _HEADERS = {
     **HEADER_OF,
+    "file_name": "File Name",
+    "row_pos": "Row Position",
+    WAS_REPAIRED: "Was Repaired",
     **{name: name.removesuffix("_id").replace("_", "-").title() + " ID" for name in KEYS},
     **{name: f"{HEADER_OF[source]} Name" for name, source in _RENAMED.items()},
 }
@@ -46,6 +51,11 @@ class Mart:
         """For each column, the order-line column or surrogate key that it shows."""
         return tuple(_RENAMED.get(column, column) for column in self.columns)
 
+    @property
+    def key_values(self) -> tuple[str, ...]:
+        """The order-line columns whose distinct values the primary key stands for."""
+        return KEYS[self.primary_key].columns if self.primary_key in KEYS else (self.primary_key,)
+
     @property
     def dimension(self) -> Dimension:
         """The mart as a dimension of the order lines."""
@@ -96,6 +106,8 @@ SALES = Mart(
         "geography_id",
     ),
 )
+# The fact of repaired lines says where each came from, so that its repairs can be looked up.
+REPAIRED_SALES = Mart(SALES.name, SALES.primary_key, (*SOURCE_ORDER, *SALES.columns, WAS_REPAIRED))
 
 DIMENSIONS = (CUSTOMERS, PRODUCTS, GEOGRAPHY, TIME, SEGMENTS, CATEGORIES, REGIONS)
 MARTS = (*DIMENSIONS, SALES)

@@ -83,7 +83,7 @@ def staged_marts(spark: SparkSession, data_dir: str, full_key: bool = False) ->
 
 def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct primary keys of each mart."""
-    return export.statistics(staged_marts(spark, data_dir))
+    return export.statistics(clean_strict(order_lines(spark, data_dir)))
 
 
 def mart_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.cleansing.steps import clean_strict
-from martwright.concurrency import for_each
+from martwright.concurrency import for_each, run_together
 from martwright.layout import HEADER_OF, SOURCE_ORDER
 from martwright.marts import build
 from martwright.marts.export import BUNDLE, STATISTICS, statistics, write_bundle
-from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES, Mart
+from martwright.marts.model import (
+    DIMENSIONS,
+    MARTS,
+    NEEDED_COLUMNS,
+    REPAIRED_SALES,
+    SALES,
+    WAS_REPAIRED,
+    Mart,
+)
 from martwright.plans.intake import WORK_FOLDER, accept
+from martwright.plans.repair_step import repair_and_cleanse
 from martwright.sources.dialects import RAW, Dialect
 from martwright.sources.folder import read_folder
-from martwright.storage.datasets import read_dataset, write_dataset, write_datasets
+from martwright.storage.datasets import mark_superseded, read_dataset, write_dataset
 from martwright.storage.progress import Progress
 from martwright.storage.scratch import scratch_scope
 
@@ -33,83 +42,126 @@ def run_mart_job(
     dialect: Dialect = RAW,
     *,
     full_key: bool = False,
+    repair: bool = False,
     date_formats: Sequence[str] = (),
     dimensions_only: bool = False,
 ) -> None:
     """Cleanse the folder's lines and export the marts, in place of earlier ones.
 
     A run that stopped, by accident or through ``dimensions_only``, is finished by starting it again
-    with the same folders. ``full_key`` gives a fact with exactly one row per line.
+    with the same folders. Meanwhile, only exports of one run have a ``_SUCCESS`` marker.
+
+    ``full_key`` gives a fact with exactly one row per line. So does ``repair``, which first applies
+    :func:`repair_and_cleanse`; its fact also has each line's file, position and ``was_repaired``.
     """
-    progress = Progress(
-        spark, output_dir, job="marts", settings=(input_dir, dialect, full_key, date_formats)
-    )
-    steps = MartSteps(spark, output_dir, progress, full_key)
-    steps.prepare(
-        lambda: accept(read_folder(spark, input_dir, dialect), output_dir, NEEDED_HEADERS).rows,
-        date_formats,
-    )
-    steps.export(DIMENSIONS)
+    settings = (input_dir, dialect, full_key, repair, date_formats)
+    progress = Progress(spark, output_dir, job="marts", settings=settings)
+    steps = MartSteps(spark, output_dir, progress, full_key, repair)
+
+    def cleanse() -> DataFrame:
+        delivery = accept(read_folder(spark, input_dir, dialect), output_dir, NEEDED_HEADERS)
+        if repair:
+            return repair_and_cleanse(delivery, output_dir, date_formats)
+        return clean_strict(delivery.rows, date_formats)
+
+    steps.prepare(cleanse)
     if dimensions_only:
+        steps.export(DIMENSIONS)
         return
-    steps.export([SALES])
-    deliverables = {
-        BUNDLE: lambda: write_bundle(steps.marts, output_dir),
-        STATISTICS.name: lambda: STATISTICS.write(statistics(steps.marts), output_dir),
-    }
-    for_each(spark, deliverables, lambda name: progress.step(name, deliverables[name]))
+    run_together(
+        spark, partial(steps.export, DIMENSIONS), steps.build_fact, steps.export_statistics
+    )
+    run_together(spark, partial(steps.export, [steps.fact]), steps.export_bundle)
     progress.complete()
 
 
 class MartSteps:
-    """The resumable steps from order lines to exported marts.
+    """The resumable steps from order lines to exported marts. Each is done once per run.
 
-    Cleansed lines and dimensions are stored in the work folder. A restart builds the fact from
-    those, so it fits the exported dimensions even if the input folder has changed meanwhile.
+    Cleansed lines and marts are stored in the work folder. A restart builds on those, so the fact
+    fits the exported dimensions even if the input folder has changed meanwhile.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, progress: Progress, full_key: bool
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        progress: Progress,
+        full_key: bool,
+        repaired: bool = False,
     ) -> None:
+        self.fact = REPAIRED_SALES if repaired else SALES
         self._spark = spark
         self._output_dir = output_dir
         self._work_dir = f"{output_dir}/{WORK_FOLDER}"
         self._progress = progress
-        self._full_key = full_key
+        self._full_key = full_key or repaired
+        self._carried = [WAS_REPAIRED] if repaired else []
+        self._tables: dict[str, DataFrame] = {}
 
-    def prepare(self, read_lines: Callable[[], DataFrame], date_formats: Sequence[str]) -> None:
-        """Cleanse the lines and build the dimensions, unless this run has done so."""
+    def prepare(self, cleanse: Callable[[], DataFrame]) -> None:
+        """Store the cleansed lines and the dimensions, and disown the exports of earlier runs."""
 
-        def cleanse() -> None:
-            clean = clean_strict(read_lines(), date_formats).select(*SOURCE_ORDER, *NEEDED_COLUMNS)
-            write_dataset(clean, self._work_dir, _CLEAN_LINES)
+        def store_lines() -> None:
+            self._store(
+                _CLEAN_LINES, cleanse().select(*SOURCE_ORDER, *NEEDED_COLUMNS, *self._carried)
+            )
 
-        def build_dimensions() -> None:
-            dimensions = build.dimensions(self._clean)
-            write_datasets({mart.name: rows for mart, rows in dimensions.items()}, self._work_dir)
+        def store_dimensions() -> None:
+            dimensions = build.dimensions(self._stored(_CLEAN_LINES))
+            for_each(self._spark, dimensions, lambda mart: self._store(mart.name, dimensions[mart]))
 
-        self._progress.step("cleanse", cleanse)
-        self._progress.step("build_dimensions", build_dimensions)
+        self._progress.step("cleanse", store_lines)
+        self._progress.step("build_dimensions", store_dimensions)
+        self._progress.step("supersede_exports", self._supersede_exports)
+
+    def build_fact(self) -> None:
+        """Join the fact once, for all that is made from it."""
+
+        def store_fact() -> None:
+            clean, dimensions = self._stored(_CLEAN_LINES), self.marts(build.FACT_DIMENSIONS)
+            if self._full_key:
+                fact = build.full_key_fact(clean, dimensions, self._carried)
+            else:
+                fact = build.postal_code_fact(clean, dimensions)
+            self._store(self.fact.name, fact.select(*self.fact.columns))
+
+        self._progress.step("build_fact", store_fact)
 
     def export(self, marts: Sequence[Mart]) -> None:
         """Write marts as CSV. Each is recorded when complete, and is left alone from then on."""
-        tables = self.marts
 
-        def export_one(mart: Mart) -> None:
-            write = partial(mart.export.write, tables[mart], self._output_dir)
-            self._progress.step(mart.name, write)
+        def write(mart: Mart) -> None:
+            mart.export.write(self._stored(mart.name), self._output_dir)
+
+        for_each(
+            self._spark, marts, lambda mart: self._progress.step(mart.name, partial(write, mart))
+        )
+
+    def export_bundle(self) -> None:
+        """Write all marts as one compressed deliverable."""
+        marts = self.marts([*DIMENSIONS, self.fact])
+        self._progress.step(BUNDLE, partial(write_bundle, marts, self._output_dir))
+
+    def export_statistics(self) -> None:
+        """Write each mart's counts of rows and keys."""
+        counts = statistics(self._stored(_CLEAN_LINES), self._full_key)
+        self._progress.step(STATISTICS.name, partial(STATISTICS.write, counts, self._output_dir))
 
-        for_each(self._spark, marts, export_one)
+    def marts(self, wanted: Sequence[Mart]) -> build.Marts:
+        """Marts that have been built."""
+        return {mart: self._stored(mart.name) for mart in wanted}
 
-    @cached_property
-    def marts(self) -> build.Marts:
-        """The eight marts, once prepared."""
-        stored = for_each(self._spark, DIMENSIONS, lambda mart: self._stored(mart.name))
-        return build.with_fact(stored, self._clean, self._full_key)
+    def _supersede_exports(self) -> None:
+        mark_superseded(self._spark, self._output_dir, STATISTICS.name)
+        for folder in (self._output_dir, f"{self._output_dir}/{BUNDLE}"):
+            for mart in MARTS:
+                mark_superseded(self._spark, folder, mart.name)
 
-    @cached_property
-    def _clean(self) -> DataFrame:
-        return self._stored(_CLEAN_LINES)
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self._tables[name] = write_dataset(rows, self._work_dir, name)
 
     def _stored(self, name: str) -> DataFrame:
-        return read_dataset(self._spark, self._work_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_dataset(self._spark, self._work_dir, name)
+        return self._tables[name]

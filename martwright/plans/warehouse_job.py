@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.cleansing.steps import clean_strict
 from martwright.errors import InputError
 from martwright.layout import LINE_COLUMNS
 from martwright.marts.model import MARTS
@@ -62,7 +63,7 @@ class WarehouseJob:
             "read": self._read,
             "report": self._report,
             "mart": lambda: self._build_marts(mart_steps),
-            "warehouse": lambda: self.warehouse.load(candidates(mart_steps.marts)),
+            "warehouse": lambda: self.warehouse.load(candidates(mart_steps.marts(MARTS))),
             "audit": self._audit,
         }
         for stage in STAGES[: STAGES.index(until) + 1]:
@@ -96,7 +97,8 @@ class WarehouseJob:
         write_reports(FileFindings.of(inspection), self.output_dir, self.book)
 
     def _build_marts(self, steps: MartSteps) -> None:
-        steps.prepare(self._lines, self.book.date_formats)
+        steps.prepare(lambda: clean_strict(self._lines(), self.book.date_formats))
+        steps.build_fact()
         steps.export(MARTS)
 
     def _audit(self) -> None:

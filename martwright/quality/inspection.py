@@ -41,15 +41,17 @@ class Inspection:
         self.book = book
         self.flagged = self._flag_lines()
 
-    def of_offenders(self) -> Inspection:
-        """A copy whose ``flagged`` is a stored table of only the lines that break some rule.
+    def stored(self, shown: Sequence[str] = ()) -> Inspection:
+        """A copy that gives the same findings and tallies again without reading the lines.
 
-        It has the same findings and tallies, and can give them again without applying the rules.
+        It stores each line's position and flags, and the ``shown`` values of the offending ones.
         """
         codes = [rule.code for rule in self.book.rules]
-        offenders = self.flagged.where(any_of(map(F.col, codes)))
+        values = [
+            F.when(any_of(map(F.col, codes)), F.col(column)).alias(column) for column in shown
+        ]
         stored = copy.copy(self)
-        stored.flagged = materialize(offenders.select(*self.lines.columns, *codes))
+        stored.flagged = materialize(self.flagged.select(*SOURCE_ORDER, *codes, *values))
         return stored
 
     def findings(self, *columns: str, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -85,12 +87,12 @@ class Inspection:
         rule's code, the rows that fail it. That count is null where the header rules the check out.
         """
         checked = self.book.checked
-        sizes = self.lines.groupBy("file_name").agg(F.count("*").alias("row_count"))
         counts = self.flagged.groupBy("file_name").agg(
+            F.count("*").alias("row_count"),
             F.count_if(self._breaks_row_rule()).alias("flagged_rows"),
             *(F.count_if(rule.code).alias(rule.code) for rule in checked),
         )
-        files = sizes.join(counts, "file_name", "left").join(self.register, "file_name", "full")
+        files = counts.join(self.register, "file_name", "full")
         return files.fillna(0).select(
             "file_name",
             "row_count",

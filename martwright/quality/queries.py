@@ -15,7 +15,7 @@ from martwright.quality.inspection import Inspection
 from martwright.quality.rules import RETAIL_RULES, RuleBook, retail_rules
 from martwright.sources.tables import order_lines, read_table, staged_files
 from martwright.storage.datasets import write_dataset
-from martwright.storage.scratch import fresh_folder
+from martwright.storage.scratch import fresh_folder, pin
 
 # The kinds of rule that order lines have, set up for line items joined to their orders.
 LINE_ITEM_RULES = {
@@ -74,7 +74,8 @@ def inconsistency_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every finding, ordered by file, rule and position."""
-    entries = reports.in_report_order(reports.report_entries(_inspect(spark, data_dir)))
+    inspection = _inspect(spark, data_dir).stored()
+    entries = reports.in_report_order(reports.report_entries(inspection, pin(inspection.tallies())))
     return write_dataset(entries, fresh_folder(spark, "quality"), reports.FINDINGS.name)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
+from martwright.storage.files import Folder, literal_path
 
 # RFC 4180 with values left as they are. Spark's defaults trim them and escape with a backslash.
 _CSV_OPTIONS = {
@@ -26,7 +27,7 @@ _CSV_OPTIONS = {
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet data set ``name`` and return them as read from there."""
     rows.write.mode("overwrite").parquet(_dataset_path(folder, name))
-    return rows.sparkSession.read.schema(rows.schema).parquet(_dataset_path(folder, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_path_to_read(folder, name))
 
 
 def write_datasets(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -37,7 +38,7 @@ def write_datasets(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a Parquet data set that an earlier step wrote."""
-    return spark.read.parquet(_dataset_path(folder, name))
+    return spark.read.parquet(_path_to_read(folder, name))
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,7 +69,20 @@ class CsvExport:
         """Read the export back with its column names and types."""
         schema = ", ".join(f"`{self.headers[c]}` {kind}" for c, kind in self.types.items())
         reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True)
-        return reader.csv(_dataset_path(folder, self.name)).toDF(*self.types)
+        # Left at its default, this option makes the reader drop a NUL that precedes a quote.
+        rows = reader.csv(_path_to_read(folder, self.name), charToEscapeQuoteEscaping='"')
+        return rows.toDF(*self.types)
+
+
+def mark_superseded(spark: SparkSession, folder: str, name: str) -> None:
+    """Stop a data set that is about to be replaced from passing for complete and current."""
+    dataset = Folder(spark, _dataset_path(folder, name))
+    if dataset.exists("_SUCCESS"):
+        dataset.move("_SUCCESS", dataset.path_of("_SUPERSEDED"))
+
+
+def _path_to_read(folder: str, name: str) -> str:
+    return literal_path(_dataset_path(folder, name))
 
 
 def _dataset_path(folder: str, name: str) -> str:

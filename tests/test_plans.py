@@ -8,6 +8,7 @@ from martwright.cleansing.steps import clean_increment
 from martwright.registry import all_queries
 from martwright.sources.tables import order_lines
 from martwright.storage.scratch import materialize
+from tests.executed_plans import executed
 from tests.helpers import AS_IF_LARGE, configured
 
 WHOLE_PLANS = {
@@ -32,6 +33,18 @@ def shuffles(text):
     return len(re.findall(r"\bExchange ", text))
 
 
+@pytest.fixture
+def run(spark, small_data):
+    """The plans of all the steps of a query."""
+
+    def run_query(name):
+        with executed(spark) as plans:
+            all_queries()[name](spark, small_data).collect()
+        return plans
+
+    return run_query
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
@@ -43,12 +56,40 @@ def shuffles(text):
         ("foreign_key_audit", 1),
     ],
 )
-def test_shuffles_are_few_and_rows_stay_in_the_jvm(plan, name, expected):
+def test_the_last_step_shuffles_little_and_rows_stay_in_the_jvm(plan, name, expected):
     text = plan(name)
     assert shuffles(text) == expected
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("row_findings", 2),
+        ("inconsistency_summary", 2),
+        ("quality_report", 2),
+        ("mart_statistics", 1),
+    ],
+)
+def test_a_whole_query_scans_the_lines_no_more_often_than_it_must(run, name, scans):
+    assert len(run(name).scans("order_lines.parquet")) == scans
+
+
+def test_checking_lines_shuffles_only_names_and_totals(run):
+    moved = [node.description for node in run("row_findings").shuffles()]
+    assert moved and all(re.search("customer_name|SinglePartition", text) for text in moved)
+
+
+def test_statistics_issue_no_key_and_build_no_fact(run):
+    plans = run("mart_statistics")
+    assert not plans.named("Join") and not plans.named("Window") and not plans.named("Write")
+
+
+def test_the_mart_job_joins_the_fact_once(run):
+    joins = [node.description for node in run("mart_job").named("Join")]
+    assert sum(bool(re.search(r"Join \[postal_code#\d+\]", join)) for join in joins) == 1
+
+
 def test_rules_read_only_the_columns_they_check(plan):
     (columns,) = re.findall(r"order_lines\.parquet.*ReadSchema: (.*)", plan("row_findings"))
     assert "profit" in columns

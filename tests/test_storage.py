@@ -13,7 +13,7 @@ from martwright.errors import InputError
 from martwright.storage.datasets import CsvExport, write_dataset
 from martwright.storage.progress import Progress
 from martwright.storage.scratch import materialize, scratch_scope, shared_folder
-from martwright.storage.store import TableStore
+from martwright.storage.store import TableStore, hash_buckets
 from tests.helpers import assert_same_rows, file_states
 
 EXPORT_SCHEMA = "text string, day date, amount double"
@@ -31,7 +31,7 @@ def pairs(spark, *rows):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_csv_export_reads_back_unchanged(spark, tmp_path, compression):
     texts = [" a ", " ", "\t", "a,b", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", "#a"]
-    texts += ["null", "NA"]
+    texts += ["null", "NA", 'a\0"b', '\0\0"', '"\0']
     texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "é😀", "﻿a", "a\0b", "x" * 9000, "Some Text"]
     days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), None]
     rows = [(text, days[n % 4], 1.1 * 10.0 ** (n - 9)) for n, text in enumerate(texts)]
@@ -79,10 +79,10 @@ def test_a_failed_transaction_changes_nothing(spark, tmp_path):
             view.read("other")
 
 
-def test_upsert_rewrites_only_the_files_with_a_match(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_upsert_replaces_the_rows_of_its_keys_and_alters_no_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store [1]"))
     with store.transaction() as changes:
-        changes.append("t", pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
+        changes.append("t", pairs(spark, ("a", 1), ("a", 2), ("b", 3)), "if(key < 'c', 0, 1)")
         changes.append("t", pairs(spark, ("c", 4), (None, 5)))
     earlier, files = store.read("t"), file_states(tmp_path)
 
@@ -91,11 +91,31 @@ def test_upsert_rewrites_only_the_files_with_a_match(spark, tmp_path):
 
     assert_same_rows(store.read("t"), [("a", 9), ("b", 3), ("c", 4), (None, 5)])
     assert files.items() <= file_states(tmp_path).items()
-    new_files = [str(path) for path in tmp_path.glob("t/*/part-*") if path not in files]
-    assert_same_rows(spark.read.parquet(*new_files), [("a", 9), ("b", 3)])
     assert earlier.count() == 5
 
 
+def test_a_change_to_one_key_reads_and_rewrites_one_partition(spark, tmp_path):
+    rows = [(str(number), number) for number in range(100)]
+    store = TableStore(spark, str(tmp_path))
+    store.publish({"t": pairs(spark, *rows)}, {"t": hash_buckets(spark, "key")})
+    change, files = pairs(spark, ("7", -1)), set(store.read("t").inputFiles())
+    (touched,) = store.read("t", near=change).inputFiles()
+    others = {Path(urlparse(file).path) for file in files - {touched}}
+
+    # While the other partitions are damaged on purpose, reading any of them would fail.
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    with store.transaction() as changes:
+        changes.upsert("t", change, change.select("key"))
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    now = set(store.read("t").inputFiles())
+    assert len(others) == 3 and files - now == {touched} and len(now - files) == 1
+    assert_same_rows(store.read("t"), (dict(rows) | {"7": -1}).items())
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.publish({"t": pairs(spark, ("a", 1))})
