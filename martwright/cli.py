@@ -12,11 +12,12 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.cleansing.steps import clean_strict
 from martwright.errors import InputError
 from martwright.marts.export import STATISTICS
 from martwright.operators.checks import checks_from_config, count_failures
 from martwright.plans.mart_job import run_mart_job
-from martwright.plans.mart_refresh import refresh_marts
+from martwright.plans.mart_refresh import follow_staging
 from martwright.plans.quality_job import read_report_overview, refresh_quality, run_quality_job
 from martwright.plans.staging_job import merge_into_staging
 from martwright.plans.warehouse_job import STAGES, WarehouseJob
@@ -30,6 +31,8 @@ from martwright.storage.datasets import write_dataset
 from martwright.storage.scratch import OUTPUT_SETTING
 from martwright.storage.store import TableStore
 from martwright.streaming.ingest import start_ingest
+from martwright.warehouse.merge import SET_ASIDE_SALES, merge_warehouse, start_warehouse
+from martwright.warehouse.schema import read_tables
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -68,7 +71,7 @@ def quality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cleanse a folder of order files and export the eight marts. Finishes a stopped run."""
-    options = {"full_key": args.full_key, "date_formats": args.date_format}
+    options = {"full_key": args.full_key, "repair": args.repair, "date_formats": args.date_format}
     run_mart_job(spark, args.input, args.output, _dialect(args), **options)
     return STATISTICS.read(spark, args.output)
 
@@ -84,8 +87,9 @@ def warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the new and changed files of a folder into a staging store."""
-    merged = merge_into_staging(TableStore(spark, args.output), args.input, _dialect(args))
-    return merged.groupBy("action").count()
+    store = TableStore(spark, args.output)
+    merge_into_staging(store, args.input, _dialect(args))
+    return store.read(MANIFEST).groupBy("status").count()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,15 +100,19 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the newly staged files to a store of marts."""
-    lines = TableStore(spark, args.staging).read(LINES)
-    refresh_marts(TableStore(spark, args.output), lines, args.date_format)
+    """Carry the newly staged and the re-exported files into a store of marts."""
+    follow_staging(
+        TableStore(spark, args.output), TableStore(spark, args.staging), args.date_format
+    )
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a stored table that many runs have added to, so that it reads from few files."""
-    store = TableStore(spark, args.store)
-    store.publish({args.table: store.read(args.table)})
+def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the staged lines into all nine tables of a warehouse, and count the sales set aside."""
+    store, lines = TableStore(spark, args.output), TableStore(spark, args.staging).read(LINES)
+    if args.start_from and not store.version:
+        start_warehouse(store, read_tables(spark, args.start_from))
+    merge_warehouse(store, clean_strict(lines, args.date_format))
+    return store.read(SET_ASIDE_SALES).groupBy("absent_parents").count()
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -160,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = _with_date_formats(_with_folders(add(marts), reader=RawDialect.name))
     sub.add_argument("--full-key", action="store_true", help="one fact row per line, safe to sum")
+    sub.add_argument("--repair", action="store_true", help="first apply and log mechanical fixes")
 
     sub = _with_rule_options(_with_folders(add(warehouse)))
     sub.add_argument("--prefix", default="retail", help="start of the namespaces' names")
@@ -175,9 +184,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("staging", help="store written by the stage or watch command")
     sub.add_argument("output", help="store of marts")
 
-    sub = add(compact)
-    sub.add_argument("store", help="store that no job is writing to")
-    sub.add_argument("table", help=f"such as {LINES}")
+    sub = _with_date_formats(add(merge))
+    sub.add_argument("staging", help="store written by the stage or watch command")
+    sub.add_argument("output", help="store of the warehouse's tables")
+    sub.add_argument(
+        "--start-from", help="folder of the nine tables as NAME.parquet, for a new store"
+    )
 
     sub = add(check)
     sub.add_argument("table")

@@ -1,24 +1,40 @@
-"""Adding newly staged files to stored marts, without rebuilding them or changing any key."""
+"""Bringing stored marts up to date with staged files, without rebuilding them or changing any key.
+
+Duplicates share their order date, so the fact and the lines behind it are stored by order month. A
+run reads only the months that its files touch, and rewrites only those that lose a row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.cleansing.steps import FINGERPRINT, clean_increment
-from martwright.concurrency import for_each
-from martwright.functions.parsing import parse_date
-from martwright.layout import SOURCE_ORDER
+from martwright.cleansing.steps import FINGERPRINT, screen
+from martwright.concurrency import run_together
+from martwright.functions.text import fingerprint
+from martwright.layout import DATA_COLUMNS, LINE_COLUMNS, SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
 from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES
-from martwright.operators.joins import lookup, without
+from martwright.operators.joins import lookup, union_all, without
+from martwright.operators.ordering import first_rows
+from martwright.sources.folder import MANIFEST
+from martwright.sources.records import LOADED
+from martwright.sources.tables import LINES, REGISTER
 from martwright.storage.scratch import materialize, pin, scratch_scope
-from martwright.storage.store import TableStore
+from martwright.storage.store import Snapshot, TableStore, Transaction, months
 
+# Per file: the ``delivery`` that the marts hold, its ``load_run`` and the ``days`` of its lines.
 PROCESSED_FILES = "processed_files"
+# Every line that is fit for the fact, duplicates too, since one may have to stand in for another.
 LOADED_LINES = "loaded_lines"
+LAST_RUN = "last_run"
+
+_BY_MONTH = months("order_date")
+_LINE_KEY = ("order_date", *SOURCE_ORDER, "load_run")
+_FACT_COLUMNS = (*SOURCE_ORDER, "load_run", *SALES.columns)
 
 
 @scratch_scope()
@@ -28,28 +44,101 @@ def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[st
     A run only appends: dimension rows that are new, and a full-key fact row for each line that is
     not a duplicate of a loaded one. Facts and files carry the number of their ``load_run``.
     """
-    processed = store.get(PROCESSED_FILES)
-    files = pin(without(lines.select("file_name").distinct(), processed, ["file_name"]))
-    if SALES.name in store and files.isEmpty():
-        return
-
-    new_lines = lookup(lines, files, ["file_name"], "left_semi")
-    loaded = store.get(LOADED_LINES)
-    if loaded is not None:
-        # Duplicates share their order date, so the history of all other days is not shuffled.
-        days = new_lines.select(parse_date("order_date", date_formats).alias("order_date"))
-        loaded = lookup(loaded, pin(days.distinct()), ["order_date"], "left_semi", null_safe=True)
-    clean = clean_increment(new_lines, loaded, date_formats)
-    clean = materialize(clean.select(*SOURCE_ORDER, *NEEDED_COLUMNS, FINGERPRINT))
+    names = without(lines.select("file_name").distinct(), store.get(PROCESSED_FILES), ["file_name"])
+    files = pin(names.withColumn("delivery", F.lit(0).cast("bigint")))
+    if LAST_RUN not in store or not files.isEmpty():
+        _load(store, lines, files, ("load_run", *SOURCE_ORDER), date_formats)
+
+
+@scratch_scope()
+def follow_staging(store: TableStore, staging: Snapshot, date_formats: Sequence[str] = ()) -> None:
+    """Load a staging store's new files, and its re-exported ones in place of their earlier facts.
+
+    Apart from its two keys, the fact then equals a full build. So a duplicate returns when its
+    first copy is withdrawn, and a stored line yields to a new copy that is earlier in source order.
+    Dimensions keep the rows that fall out of use, and so no key is ever issued twice.
+    """
+    deliveries = _deliveries(staging, with_unregistered=LAST_RUN not in store)
+    files = pin(without(deliveries, store.get(PROCESSED_FILES), deliveries.columns))
+    if LAST_RUN not in store or not files.isEmpty():
+        _load(store, staging.read(LINES, near=files), files, SOURCE_ORDER, date_formats)
+
+
+def _deliveries(staging: Snapshot, with_unregistered: bool) -> DataFrame:
+    """Each staged file, and how often it has been loaded from a folder."""
+    tables = [REGISTER, LINES] if with_unregistered else [REGISTER]
+    mentions = [staging.read(name).select("file_name", F.lit(0).alias("loads")) for name in tables]
+    if MANIFEST in staging:
+        loaded = staging.read(MANIFEST).where(F.col("status") == LOADED)
+        mentions.append(loaded.select("file_name", F.lit(1).alias("loads")))
+    return union_all(mentions).groupBy("file_name").agg(F.sum("loads").alias("delivery"))
+
+
+def _load(
+    store: TableStore,
+    lines: DataFrame,
+    files: DataFrame,
+    precedence: Sequence[str],
+    date_formats: Sequence[str],
+) -> None:
+    """Make the marts hold these files' lines, in one commit. ``precedence`` orders duplicates."""
+    load_run = F.lit(store.read(LAST_RUN).first().load_run + 1 if LAST_RUN in store else 1)
+    marked = lookup(lines, files.select("file_name"), ["file_name"], "left_semi").select(
+        *LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT)
+    )
+    fit = materialize(
+        screen(marked, date_formats).select(*SOURCE_ORDER, *NEEDED_COLUMNS, FINGERPRINT)
+    )
     stored = {mart: store.read(mart.name) for mart in DIMENSIONS if mart.name in store}
-    used = dimensions(clean, stored=stored)
-
-    load_run = F.lit(store.version + 1).alias("load_run")
-    additions = {
-        **{mart.name: without(rows, stored.get(mart), mart.columns) for mart, rows in used.items()},
-        SALES.name: full_key_fact(clean, used).select(*SOURCE_ORDER, load_run, *SALES.columns),
-        LOADED_LINES: clean.select("order_date", FINGERPRINT),
-        PROCESSED_FILES: files.select("file_name", load_run),
-    }
+    used = dimensions(fit, stored=stored)
+    keyed = full_key_fact(fit, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
+
+    days = fit.groupBy("file_name").agg(F.collect_set(F.struct("order_date")).alias("days"))
+    processed = files.join(days, "file_name", "left").withColumn("load_run", load_run)
+    earlier = store.read(PROCESSED_FILES) if PROCESSED_FILES in store else processed.limit(0)
+    withdrawn = earlier.join(files, "file_name", "left_semi").select("file_name", F.inline("days"))
+    processed = processed.unionByName(without(earlier, files, ["file_name"]))
+
     with store.transaction() as changes:
-        for_each(store.spark, additions, lambda name: changes.append(name, additions[name]))
+        run_together(
+            store.spark,
+            lambda: _update_fact(changes, materialize(keyed), pin(withdrawn), precedence),
+            lambda: changes.replace(PROCESSED_FILES, processed),
+            lambda: changes.replace(
+                LAST_RUN, store.spark.range(1).select(load_run.alias("load_run"))
+            ),
+            *(
+                partial(changes.append, mart.name, without(rows, stored.get(mart), mart.columns))
+                for mart, rows in used.items()
+            ),
+        )
+
+
+def _update_fact(
+    changes: Transaction, new: DataFrame, withdrawn: DataFrame, precedence: Sequence[str]
+) -> None:
+    """Exchange the lines of the ``withdrawn`` files and days for ``new`` ones.
+
+    Each set of duplicates that gains or loses a line elects its first one anew, and the fact
+    changes where the outcome does.
+    """
+    near = union_all(rows.select("order_date") for rows in (new, withdrawn))
+    held = changes.read(LOADED_LINES, near) if LOADED_LINES in changes else new.limit(0)
+    files = withdrawn.select("file_name")
+    leaving = lookup(held, files, ["file_name"], "left_semi")
+    affected = union_all(rows.select(FINGERPRINT) for rows in (new, leaving)).distinct()
+    before = materialize(lookup(held, materialize(affected), [FINGERPRINT], "left_semi"))
+    after = lookup(before, files, ["file_name"], "left_anti").unionByName(new)
+
+    others = [column for column in _FACT_COLUMNS if column not in precedence]
+    old_facts, new_facts = (
+        materialize(first_rows(rows, [FINGERPRINT], precedence, others).select(*_FACT_COLUMNS))
+        for rows in (before, after)
+    )
+    dropped = materialize(without(old_facts, new_facts, _LINE_KEY).select(*_LINE_KEY))
+    added = without(new_facts, old_facts, _LINE_KEY)
+    run_together(
+        changes.spark,
+        lambda: changes.upsert(SALES.name, added, dropped, _BY_MONTH, null_safe=True),
+        lambda: changes.upsert(LOADED_LINES, new, withdrawn, _BY_MONTH, null_safe=True),
+    )

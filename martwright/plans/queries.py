@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.marts.export import STATISTICS
-from martwright.marts.model import SALES
+from martwright.marts.model import REPAIRED_SALES, SALES
 from martwright.operators.joins import lookup
 from martwright.plans import monthly_sales
 from martwright.plans.mart_job import run_mart_job
-from martwright.plans.mart_refresh import refresh_marts
+from martwright.plans.mart_refresh import follow_staging, refresh_marts
 from martwright.plans.quality_job import (
     read_report_overview,
     record_findings,
@@ -20,12 +20,13 @@ from martwright.plans.quality_job import (
     run_quality_job,
     stored_findings,
 )
-from martwright.plans.staging_job import merge_into_staging
+from martwright.plans.staging_job import merge_into_staging, start_staging
 from martwright.plans.warehouse_job import WarehouseJob
 from martwright.quality.inspection import Inspection
 from martwright.quality.reports import compare_tallies
 from martwright.sources.archive import restore_inbox
-from martwright.sources.tables import LINES, REGISTER, order_lines, staged_files
+from martwright.sources.dialects import QUOTED
+from martwright.sources.tables import order_lines, staged_files
 from martwright.storage.scratch import fresh_folder, pin
 from martwright.storage.store import TableStore
 from martwright.warehouse.queries import unused_prefix
@@ -56,6 +57,13 @@ def mart_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES.export.read(spark, output_dir)
 
 
+def repaired_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the mart job on the deliveries with repairs, and return the exported fact."""
+    output_dir = fresh_folder(spark, "marts")
+    run_mart_job(spark, restore_inbox(spark, data_dir), output_dir, QUOTED, repair=True)
+    return REPAIRED_SALES.export.read(spark, output_dir)
+
+
 def folder_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on the deliveries, stopping once after the marts; count each output's rows."""
     inbox, output_dir = restore_inbox(spark, data_dir), fresh_folder(spark, "warehouse")
@@ -67,9 +75,7 @@ def folder_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a copy of the staging tables, and say what became of each file."""
-    store = TableStore(spark, fresh_folder(spark, "staging"))
-    store.publish({LINES: order_lines(spark, data_dir), REGISTER: staged_files(spark, data_dir)})
-    return merge_into_staging(store, restore_inbox(spark, data_dir))
+    return merge_into_staging(_staging_copy(spark, data_dir), restore_inbox(spark, data_dir))
 
 
 def incremental_quality_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +98,15 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark, folder).read(SALES.name)
 
 
+def corrected_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build stored marts, stage the deliveries, carry them into the marts, and return the fact."""
+    staging, folder = _staging_copy(spark, data_dir), fresh_folder(spark, "marts")
+    follow_staging(TableStore(spark, folder), staging)
+    merge_into_staging(staging, restore_inbox(spark, data_dir))
+    follow_staging(TableStore(spark, folder), staging)
+    return TableStore(spark, folder).read(SALES.name).drop("load_run")
+
+
 def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged sales by month in two runs, and show which months the second one changed."""
     folder = fresh_folder(spark, "monthly_sales")
@@ -102,6 +117,11 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales.compare_totals(before, monthly_sales.monthly_totals(spark, folder))
 
 
+def _staging_copy(spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore(spark, fresh_folder(spark, "staging"))
+    return start_staging(store, order_lines(spark, data_dir), staged_files(spark, data_dir))
+
+
 def _two_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines, file = order_lines(spark, data_dir), ["file_name"]
     is_early = F.col("arrived_at") < FIRST_LOAD_CUTOFF

@@ -6,27 +6,103 @@ same rows. Keys that the warehouse has issued never change their meaning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
 from martwright.functions.logic import holds
-from martwright.functions.parsing import parse_integer_id
 from martwright.layout import SOURCE_ORDER
-from martwright.marts.model import DATE_KEY, GEOGRAPHY_KEY
-from martwright.operators.joins import join_on, lookup, union_all
+from martwright.marts.model import DATE_KEY, GEOGRAPHY_KEY, NEEDED_COLUMNS
+from martwright.operators.joins import Lookup, join_on, lookup, lookup_all, union_all
 from martwright.operators.keys import MISSING_KEY, Key, attach_keys, issue_keys, lowest_keys
-from martwright.operators.ordering import last_rows
-from martwright.storage.scratch import materialize, pin
-from martwright.storage.store import TableStore, Transaction
-from martwright.warehouse.conform import fitting_rows, length_limit
-from martwright.warehouse.schema import CUSTOMERS, DATES, GEOGRAPHIES, SALES, SEGMENTS, Table
+from martwright.operators.ordering import first_rows, last_rows
+from martwright.storage.scratch import materialize, pin, scratch_scope
+from martwright.storage.store import Snapshot, TableStore, Transaction, hash_buckets
+from martwright.warehouse import schema
+from martwright.warehouse.conform import fitting_rows, rejected_rows
+from martwright.warehouse.integrity import foreign_key_violations, one_row_per_key
+from martwright.warehouse.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    DATES,
+    GEOGRAPHIES,
+    PRODUCTS,
+    REGIONS,
+    SALES,
+    SEGMENTS,
+    SUB_CATEGORIES,
+    Table,
+    Tables,
+)
 
 INSERTED = "inserted"
 REPLACED = "replaced"
 KEPT = "kept"
 
-_SEGMENT_KEY = Key("segment_id", ("segment_name",))
+# What the latest merge of all tables left out, and the dangling references before and after it.
+MISFITS = "misfits"
+SET_ASIDE_SALES = "set_aside_sales"
+AUDIT_BEFORE = "foreign_key_audit_before"
+AUDIT_AFTER = "foreign_key_audit_after"
+
+# Neighbouring ids share a partition, because a load mostly brings recent orders.
+_IDS_KEPT_TOGETHER = 4096
+_NAME_COLUMNS = {name: f"{name}_name" for name in ("segment", "sub_category", "category", "region")}
+_SOURCE_TYPES = dict(zip(SOURCE_ORDER, ("string", "bigint")))
+_SALES_LINE_COLUMNS = (
+    *SOURCE_ORDER,
+    *(column for column in SALES.columns if column not in (DATE_KEY.name, GEOGRAPHY_KEY.name)),
+    *DATE_KEY.columns,
+    *GEOGRAPHY_KEY.columns,
+)
+
+
+def start_warehouse(store: TableStore, tables: Tables) -> TableStore:
+    """Fill a store with existing warehouse tables, the growing ones laid out for merges by key."""
+    layouts = {table.name: _layout(store.spark, table) for table in tables}
+    return store.publish({table.name: rows for table, rows in tables.items()}, layouts)
+
+
+def stored_tables(store: Snapshot) -> Tables:
+    """The nine tables of a store."""
+    return {table: store.read(table.name) for table in schema.TABLES}
+
+
+@scratch_scope()
+def merge_warehouse(store: TableStore, clean: DataFrame) -> None:
+    """Merge the lines into all nine tables, such that every reference that is added holds.
+
+    Customers, products and orders are merged as by the single merges. A new location gets the first
+    city and region that its lines state. Values that don't fit their columns go to ``misfits``. A
+    sale whose customer, product or location is then absent goes to ``set_aside_sales`` and replaces
+    nothing.
+    """
+    lines = materialize(clean.select(*SOURCE_ORDER, *NEEDED_COLUMNS))
+    offers = [_customers_in(lines), _products_in(lines), _places_in(lines)]
+    customers, products, places = (offer.fitting for offer in offers)
+    audit_before = foreign_key_violations(stored_tables(store))
+    with store.transaction() as changes:
+        date_keys, place_keys, *_ = run_together(
+            store.spark,
+            lambda: _extend(changes, DATES, DATE_KEY, lines),
+            lambda: _add_places(changes, lines, places),
+            lambda: _replace_by_key(changes, CUSTOMERS, _latest_customers(changes, customers)),
+            lambda: _replace_by_key(changes, PRODUCTS, _latest_products(changes, products)),
+            lambda: changes.replace(AUDIT_BEFORE, audit_before),
+        )
+        keyed = attach_keys(lines, {DATE_KEY: date_keys, GEOGRAPHY_KEY: place_keys})
+        offers.append(_Offer(materialize(keyed.select(*SOURCE_ORDER, *SALES.columns)), SALES))
+        sales = materialize(_with_absent_parents(changes, offers[-1].fitting))
+        sound = F.size("absent_parents") == 0
+        run_together(
+            store.spark,
+            lambda: _replace_by_key(changes, SALES, sales.where(sound)),
+            lambda: changes.replace(SET_ASIDE_SALES, sales.where(~sound)),
+            lambda: changes.replace(MISFITS, union_all(offer.misfits for offer in offers)),
+        )
+        changes.replace(AUDIT_AFTER, foreign_key_violations(stored_tables(changes)))
 
 
 def merge_customers(store: TableStore, clean: DataFrame) -> DataFrame:
@@ -34,20 +110,23 @@ def merge_customers(store: TableStore, clean: DataFrame) -> DataFrame:
 
     New segments get keys. Returns the merged customers with the ``action`` taken on each row.
     """
-    lines = clean.select(
-        *SOURCE_ORDER,
-        parse_integer_id("customer_id").alias("customer_id"),
-        "customer_name",
-        F.col("segment").alias("segment_name"),
-    )
-    fits = _fits(CUSTOMERS, "customer_name") & _fits(SEGMENTS, "segment_name")
-    lines = materialize(lines.dropna(subset="customer_id").where(fits))
-    latest = last_rows(lines, ["customer_id"], SOURCE_ORDER, ["customer_name", "segment_name"])
+    with store.transaction() as changes:
+        incoming = _latest_customers(changes, materialize(_customers_in(clean).fitting))
+        return _replace_and_tell(changes, CUSTOMERS, incoming)
 
+
+def merge_products(store: TableStore, clean: DataFrame) -> DataFrame:
+    """Give each product the name and sub-category of its last line that fits the warehouse.
+
+    New categories and sub-categories get keys, and a new sub-category the category of its first
+    line. Returns the merged products with the names of both and the ``action`` taken on each row.
+    """
     with store.transaction() as changes:
-        segments = _extend(changes, SEGMENTS, _SEGMENT_KEY, lines.dropna(subset="segment_name"))
-        keyed = lookup(latest, segments, ["segment_name"]).fillna({"segment_id": MISSING_KEY})
-        return _replace_by_key(changes, CUSTOMERS, pin(keyed.select(*CUSTOMERS.columns)))
+        incoming = _latest_products(changes, materialize(_products_in(clean).fitting))
+        merged = _replace_and_tell(changes, PRODUCTS, incoming)
+    for table in (SUB_CATEGORIES, CATEGORIES):
+        merged = lookup(merged, one_row_per_key(store.read(table.name), table), [table.primary_key])
+    return merged.select(*PRODUCTS.columns, "sub_category_name", "category_name", "action")
 
 
 def merge_sales(store: TableStore, clean: DataFrame) -> DataFrame:
@@ -55,11 +134,7 @@ def merge_sales(store: TableStore, clean: DataFrame) -> DataFrame:
 
     New date pairs and locations get keys. Returns the merged sales with each row's ``action``.
     """
-    issued = (DATE_KEY.name, GEOGRAPHY_KEY.name)
-    delivered = [column for column in SALES.columns if column not in issued]
-    lines = materialize(
-        clean.select(*SOURCE_ORDER, *delivered, *DATE_KEY.columns, *GEOGRAPHY_KEY.columns)
-    )
+    lines = materialize(clean.select(*_SALES_LINE_COLUMNS))
     with store.transaction() as changes:
         dates, places = run_together(
             store.spark,
@@ -67,7 +142,7 @@ def merge_sales(store: TableStore, clean: DataFrame) -> DataFrame:
             lambda: _extend(changes, GEOGRAPHIES, GEOGRAPHY_KEY, lines),
         )
         keyed = attach_keys(lines, {DATE_KEY: dates, GEOGRAPHY_KEY: places})
-        return _replace_by_key(changes, SALES, fitting_rows(keyed, SALES))
+        return _replace_and_tell(changes, SALES, materialize(fitting_rows(keyed, SALES)))
 
 
 def merge_geographies(store: TableStore, clean: DataFrame) -> DataFrame:
@@ -88,26 +163,134 @@ def merge_geographies(store: TableStore, clean: DataFrame) -> DataFrame:
     )
 
 
-def _extend(changes: Transaction, table: Table, key: Key, lines: DataFrame) -> DataFrame:
-    """Add a row for each new value of a key to its table, and return the keys of all values.
+class _Offer:
+    """What each line has for a table and its parents, with the line's file and position.
 
-    Columns that the key doesn't determine, such as a location's city, are left null.
+    A line's values for them are among the ``fitting``, converted, only if all of them fit.
     """
-    existing = changes.read(table.name)
-    new = issue_keys(lines, key, SOURCE_ORDER, existing)
-    changes.append(table.name, union_all([existing.limit(0), new]))
+
+    def __init__(self, lines: DataFrame, table: Table, *parents: Table) -> None:
+        lines = lines.withColumnsRenamed(_NAME_COLUMNS)
+        declared = {c: t for each in (table, *parents) for c, t in each.columns.items()}
+        columns = {column: kind for column, kind in declared.items() if column in lines.columns}
+        offered = replace(table, columns=columns | _SOURCE_TYPES)
+        self.fitting, self.misfits = fitting_rows(lines, offered), rejected_rows(lines, offered)
+
+
+def _customers_in(lines: DataFrame) -> _Offer:
+    return _Offer(lines, CUSTOMERS, SEGMENTS)
+
+
+def _products_in(lines: DataFrame) -> _Offer:
+    return _Offer(lines, PRODUCTS, SUB_CATEGORIES, CATEGORIES)
+
+
+def _places_in(lines: DataFrame) -> _Offer:
+    return _Offer(lines, GEOGRAPHIES, REGIONS)
+
+
+def _latest_customers(changes: Transaction, lines: DataFrame) -> DataFrame:
+    """Each customer's new row. The segments that the lines need are added."""
+    latest = last_rows(lines, ["customer_id"], SOURCE_ORDER, ["customer_name", "segment_name"])
+    _add_names(changes, SEGMENTS, lines)
+    return _refer_by_name(changes, SEGMENTS, latest)
+
+
+def _latest_products(changes: Transaction, lines: DataFrame) -> DataFrame:
+    """Each product's new row. The sub-categories and categories that the lines need are added."""
+    groups = pin(first_rows(lines, ["sub_category_name", "category_name"], SOURCE_ORDER))
+    _add_names(changes, CATEGORIES, groups)
+    firsts = first_rows(groups, ["sub_category_name"], SOURCE_ORDER, ["category_name"])
+    new = _new_names(changes, SUB_CATEGORIES, groups).join(firsts, "sub_category_name")
+    _append(changes, SUB_CATEGORIES, _refer_by_name(changes, CATEGORIES, new))
+    latest = last_rows(lines, ["product_id"], SOURCE_ORDER, ["product_name", "sub_category_name"])
+    return _refer_by_name(changes, SUB_CATEGORIES, latest)
+
+
+def _add_places(changes: Transaction, lines: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Add the new locations that have a fitting line, and return the keys of all, stored or not."""
+    existing, location = changes.read(GEOGRAPHIES.name), GEOGRAPHY_KEY.columns
+    issued = issue_keys(lines, GEOGRAPHY_KEY, SOURCE_ORDER, existing)
+    places = first_rows(fitting, [*location, "city", "region_name"], SOURCE_ORDER)
+    new = pin(join_on(places, issued, location, "inner", null_safe=True))
+    _add_names(changes, REGIONS, new)
+    first_stated = [
+        F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(*SOURCE_ORDER))).alias(column)
+        for column in ("city", "region_name")
+    ]
+    described = new.groupBy(*issued.columns).agg(*first_stated)
+    _append(changes, GEOGRAPHIES, _refer_by_name(changes, REGIONS, described))
+    return issued.unionByName(lowest_keys(existing, GEOGRAPHY_KEY))
+
+
+def _with_absent_parents(changes: Snapshot, sales: DataFrame) -> DataFrame:
+    """Add ``absent_parents``: the names of the tables that lack a row which the sale refers to."""
+    parents = (CUSTOMERS, PRODUCTS, GEOGRAPHIES)
+
+    def presence(table: Table) -> Lookup:
+        keys = changes.read(table.name).select(table.primary_key).distinct()
+        return Lookup(keys.withColumn(table.name, F.lit(True)), [table.primary_key])
+
+    absent = F.array_compact(F.array(*(F.when(F.isnull(t.name), t.name) for t in parents)))
+    return lookup_all(sales, map(presence, parents)).select(
+        *sales.columns, absent.alias("absent_parents")
+    )
+
+
+def _name_key(table: Table) -> Key:
+    return Key(table.primary_key, (table.attributes[0],))
+
+
+def _new_names(changes: Snapshot, table: Table, lines: DataFrame) -> DataFrame:
+    key = _name_key(table)
+    return issue_keys(lines.dropna(subset=key.columns), key, SOURCE_ORDER, changes.read(table.name))
+
+
+def _add_names(changes: Transaction, table: Table, lines: DataFrame) -> None:
+    _append(changes, table, _new_names(changes, table, lines))
+
+
+def _refer_by_name(changes: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Give rows the key of their name in a table. Null takes key 0, which is added if need be."""
+    key, existing = _name_key(table), changes.read(table.name)
+    keyed = lookup(pin(rows), lowest_keys(existing, key), key.columns).fillna(
+        {key.name: MISSING_KEY}
+    )
+    is_missing = F.col(key.name) == MISSING_KEY
+    if existing.where(is_missing).isEmpty():
+        _append(changes, table, keyed.where(is_missing).select(key.name).limit(1))
+    return keyed
+
+
+def _extend(changes: Transaction, table: Table, key: Key, lines: DataFrame) -> DataFrame:
+    """Add a row for each new value of a key to its table, and return the keys of all values."""
+    _append(changes, table, issue_keys(lines, key, SOURCE_ORDER, changes.read(table.name)))
     return lowest_keys(changes.read(table.name), key)
 
 
-def _replace_by_key(changes: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
-    """Put ``incoming`` in place of the rows with its keys; return all rows with an ``action``."""
+def _append(changes: Transaction, table: Table, rows: DataFrame) -> None:
+    """Add rows to a table. Columns that they lack are left null."""
+    complete = union_all([changes.read(table.name).limit(0), rows])
+    changes.append(table.name, complete.select(*table.columns))
+
+
+def _replace_by_key(changes: Transaction, table: Table, incoming: DataFrame) -> None:
+    """Put ``incoming`` in place of the rows with its keys."""
+    keys = pin(incoming.select(table.primary_key).distinct())
+    changes.upsert(table.name, incoming.select(*table.columns), keys, _layout(changes.spark, table))
+
+
+def _replace_and_tell(changes: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
+    """Replace by key, and return all rows of the table, each with its ``action``."""
     key = table.primary_key
-    keys = pin(incoming.select(key).distinct())
-    present = changes.read(table.name).select(key).distinct().withColumn("action", F.lit(REPLACED))
-    actions = pin(keys.join(present, key, "left").fillna({"action": INSERTED}))
-    changes.upsert(table.name, incoming, keys)
+    keys = incoming.select(key).distinct()
+    present = changes.read(table.name, near=keys).select(key, F.lit(REPLACED).alias("action"))
+    actions = pin(keys.join(present.distinct(), key, "left").fillna({"action": INSERTED}))
+    _replace_by_key(changes, table, incoming)
     return lookup(changes.read(table.name), actions, [key]).fillna({"action": KEPT})
 
 
-def _fits(table: Table, column: str) -> Column:
-    return ~holds(F.length(column) > length_limit(table, column))
+def _layout(spark: SparkSession, table: Table) -> str | None:
+    if table.primary_key not in schema.NATURAL_IDS:
+        return None
+    return hash_buckets(spark, f"{table.primary_key} div {_IDS_KEPT_TOGETHER}")

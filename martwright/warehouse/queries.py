@@ -87,6 +87,14 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_customers(store, clean_strict(order_lines(spark, data_dir)))
 
 
+def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products after merging in the staged ones, with the sub-categories that they need."""
+    store = _working_copy(
+        spark, data_dir, schema.PRODUCTS, schema.SUB_CATEGORIES, schema.CATEGORIES
+    )
+    return merge.merge_products(store, clean_strict(order_lines(spark, data_dir)))
+
+
 def geography_key_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every location after adding the staged ones."""
     store = _working_copy(spark, data_dir, schema.GEOGRAPHIES)
@@ -99,6 +107,13 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_sales(store, clean_strict(order_lines(spark, data_dir)))
 
 
+def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat sales after merging the staged lines into all nine tables."""
+    store = _working_copy(spark, data_dir)
+    merge.merge_warehouse(store, clean_strict(order_lines(spark, data_dir)))
+    return analysis.flat_sales(merge.stored_tables(store))
+
+
 def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a load of the staged lines would add, rename or move."""
     tables = read_tables(spark, data_dir, schema.PRODUCTS, schema.SUB_CATEGORIES)
@@ -122,4 +137,4 @@ def _new_warehouse(spark: SparkSession, text_ids: bool = False) -> Warehouse:
 
 def _working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
     store = TableStore(spark, fresh_folder(spark, "warehouse"))
-    return store.publish({table.name: table.read(spark, data_dir) for table in tables})
+    return merge.start_warehouse(store, read_tables(spark, data_dir, *tables))

@@ -1,23 +1,8 @@
-WITH lines AS (
-    SELECT seq, try_cast(customer_id AS BIGINT) AS customer_id, customer_name, segment
-    FROM keyed_lines
-    WHERE regexp_full_match(customer_id, '\d{1,18}')
-        AND length(customer_name) <= 100
-        AND (segment IS NULL OR length(segment) <= 50)
-), segments AS (
-    SELECT segment_name AS segment, min(segment_id) AS segment_id FROM dw_segments GROUP BY ALL
-    UNION ALL
-    SELECT
-        segment,
-        (SELECT coalesce(max(segment_id), 0) FROM dw_segments)
-            + row_number() OVER (ORDER BY min(seq))
-    FROM lines
-    ANTI JOIN dw_segments ON segment = segment_name
-    WHERE segment IS NOT NULL
-    GROUP BY segment
+WITH segments AS (
+    SELECT segment_name AS segment, min(segment_id) AS segment_id FROM merged_segments GROUP BY ALL
 ), incoming AS (
     SELECT customer_id, customer_name, coalesce(segment_id, 0) AS segment_id
-    FROM lines
+    FROM fitting_customer_lines
     LEFT JOIN segments USING (segment)
     QUALIFY seq = max(seq) OVER (PARTITION BY customer_id)
 )

@@ -23,21 +23,33 @@ def test_quality_with_another_separator_and_date_format(tmp_path, capsys):
     assert "Invalid Data Formats" not in shown and "Mismatched" not in shown
 
 
-def test_staged_files_flow_into_the_marts(spark, tmp_path):
-    inbox = write_files(tmp_path / "in", {"a.csv": order_file({}, {"profit": "-1"})})
-    assert main(["stage", inbox, str(tmp_path / "staging")]) == 0
-    assert main(["refresh", str(tmp_path / "staging"), str(tmp_path / "marts")]) == 0
-    assert TableStore(spark, str(tmp_path / "marts")).read(SALES.name).count() == 1
-
-
-def test_a_watched_folder_carries_on_after_compaction(spark, tmp_path):
-    store = str(tmp_path / "staging")
+def test_staged_and_corrected_files_flow_into_the_marts(spark, tmp_path):
+    staging, marts = str(tmp_path / "staging"), str(tmp_path / "marts")
+    for lines, sales in [
+        ([{}, {"profit": "-1"}], [100]),
+        ([{"sales": "7"}, {"sales": "8"}], [7, 8]),
+    ]:
+        inbox = write_files(tmp_path / "in", {"a.csv": order_file(*lines)})
+        assert main(["stage", inbox, staging]) == 0
+        assert main(["refresh", staging, marts]) == 0
+        assert sorted(r.sales for r in TableStore(spark, marts).read(SALES.name).collect()) == sales
+
+
+def test_staged_files_merge_into_a_warehouse(spark, awkward_data, tmp_path):
+    inbox = write_files(tmp_path / "in", {"a.csv": order_file({"order_id": "777"})})
+    staging, warehouse = str(tmp_path / "staging"), str(tmp_path / "warehouse")
+    assert main(["stage", inbox, staging]) == 0
+    assert main(["merge", staging, warehouse, "--start-from", awkward_data]) == 0
+    assert TableStore(spark, warehouse).read("dw_sales").where("order_id = 777").count() == 1
+
+
+def test_a_watched_folder_carries_on_after_another_job_has_written(spark, tmp_path):
+    folder = str(tmp_path / "staging")
     for name in ("a.csv", "b.csv"):
-        assert main(["watch", write_files(tmp_path / "in", {name: order_file({})}), store]) == 0
-        assert main(["compact", store, LINES]) == 0
-    lines = TableStore(spark, store).read(LINES)
-    assert sorted(row.file_name for row in lines.collect()) == ["a.csv", "b.csv"]
-    assert len({path.rpartition("/")[0] for path in lines.inputFiles()}) == 1
+        assert main(["watch", write_files(tmp_path / "in", {name: order_file({})}), folder]) == 0
+        store = TableStore(spark, folder)
+        store.publish({LINES: store.read(LINES)})
+    assert sorted(row.file_name for row in store.read(LINES).collect()) == ["a.csv", "b.csv"]
 
 
 def test_check_takes_rules_from_a_file(awkward_data, tmp_path, capsys):

@@ -17,11 +17,13 @@ from martwright.marts.export import BUNDLE, STATISTICS
 from martwright.marts.queries import mart_bundle_export
 from martwright.plans import monthly_sales, queries
 from martwright.plans.mart_job import run_mart_job
-from martwright.plans.mart_refresh import refresh_marts
+from martwright.plans.mart_refresh import follow_staging, refresh_marts
 from martwright.plans.quality_job import read_report_overview, refresh_quality, run_quality_job
+from martwright.plans.repair_step import REPAIR_LOG
 from martwright.plans.staging_job import merge_into_staging
 from martwright.plans.warehouse_job import WarehouseJob
 from martwright.quality.rules import RETAIL_RULES
+from martwright.sources.dialects import QUOTED
 from martwright.sources.folder import MANIFEST
 from martwright.sources.tables import LINES, REGISTER, order_lines
 from martwright.storage.datasets import CsvExport, read_dataset
@@ -108,10 +110,11 @@ def test_mart_job_recovers_from_a_half_written_fact(spark, tmp_path, monkeypatch
     inbox = write_files(tmp_path / "in", {"a.csv": order_file(*notes, headers=(*HEADERS, "Note"))})
     output, write = tmp_path / "out", CsvExport.write
 
-    def write_part_of_the_fact(export, rows, folder):
-        write(export, rows.limit(1), folder)
+    def write_part_of_the_fact(export, rows, *place):
         if export.name == model.SALES.name:
+            write(export, rows.limit(1), *place)
             raise OSError("disk full")
+        write(export, rows, *place)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(CsvExport, "write", write_part_of_the_fact)
@@ -136,6 +139,51 @@ def test_mart_job_recovers_from_a_half_written_fact(spark, tmp_path, monkeypatch
     assert header == b"Product ID,Product Name,Sub-Category,Category,Sub-Category ID"
 
 
+def test_a_stopped_second_run_shows_no_export_of_the_first_as_complete(spark, tmp_path):
+    def complete():
+        markers = [*output.glob("[A-Z]*/_SUCCESS"), *output.glob(f"{BUNDLE}/*/_SUCCESS")]
+        return {str(marker.parent.relative_to(output)) for marker in markers}
+
+    inbox, output = write_files(tmp_path / "in", {"b.csv": order_file({})}), tmp_path / "out"
+    run_mart_job(spark, inbox, str(output))
+    everything = complete()
+    write_files(tmp_path / "in", {"a.csv": order_file({"postal_code": "99999"})})
+    run_mart_job(spark, inbox, str(output), dimensions_only=True)
+    assert complete() == {mart.name for mart in model.DIMENSIONS}
+    run_mart_job(spark, inbox, str(output))
+    assert complete() == everything and len(everything) == 17
+
+
+def test_repairs_are_logged_and_let_lines_through(spark, tmp_path):
+    lines = order_file(
+        {},
+        {"postal_code": "1234", "discount": "1.5"},
+        {"customer_id": ""},
+        {"row_id": "1", "country": "U.S.A."},
+        {"sales": "-1"},
+        {"sales": "some", "postal_code": "99999"},
+        {"postal_code": "12"},
+    )
+    inbox, output = write_files(tmp_path / "in", {"a.csv": lines}), str(tmp_path / "out")
+    run_mart_job(spark, inbox, output, QUOTED, repair=True)
+
+    shown = ("row_pos", "customer_id", "discount", "geography_id", "was_repaired")
+    for folder in (output, f"{output}/{BUNDLE}"):
+        assert_same_rows(
+            model.REPAIRED_SALES.export.read(spark, folder).select(*shown),
+            [(0, "20", 0.0, 1, False), (1, "20", 1.0, 1, True)]
+            + [(2, "20", 0.0, 1, True), (5, "20", 0.0, 2, False)],
+        )
+    assert_same_rows(
+        read_dataset(spark, output, REPAIR_LOG).drop("file_name"),
+        [(1, "postal_code", "1234", "01234"), (1, "discount", "1.5", "1")]
+        + [(2, "customer_id", None, "20"), (3, "country", "U.S.A.", "United States")],
+    )
+    left = read_report_overview(spark, output).select("rule", "row_count")
+    assert_same_rows(left, [("Negative Sales Values", 1), ("Invalid Postal Codes", 1)])
+    assert STATISTICS.read(spark, output).collect()[-1] == (model.SALES.name, 4, 1, 1)
+
+
 def test_bundle_keeps_awkward_names(spark, awkward_data):
     expected = rows_by_sql(database(awkward_data), "product_dimension")
     assert_same_rows(mart_bundle_export(spark, awkward_data), as_exported(expected))
@@ -204,10 +252,10 @@ def test_staging_merge_is_all_or_nothing_and_skips_merged_files(spark, tmp_path,
     os.utime(tmp_path / "in" / "a.csv", (1_000_000, 1_000_000))
     upsert = Transaction.upsert
 
-    def fail_on_the_register(changes, name, rows, keys):
+    def fail_on_the_register(changes, name, *arguments):
         if name == REGISTER:
             raise OSError("disk full")
-        upsert(changes, name, rows, keys)
+        upsert(changes, name, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(Transaction, "upsert", fail_on_the_register)
@@ -263,6 +311,45 @@ def test_marts_loaded_in_file_order_equal_a_full_build(spark, awkward_data, tmp_
     assert file_states(tmp_path) == second_run
 
 
+@pytest.mark.parametrize("folder", ["medium_data", "awkward_data"])
+def test_corrected_marts_equal_a_full_build_and_keep_their_keys(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    fact = sorted(queries.corrected_mart_refresh(spark, data_dir).collect())
+    rebuilt = sorted(rows_by_sql(merged(data_dir), "sales_fact_full_key"))
+    assert_same_rows((row[:-2] for row in fact), (row[:-2] for row in rebuilt))
+
+    issued = {row[:2]: row[2] for row in rows_by_sql(database(data_dir), "time_dimension")}
+    for row in fact:
+        assert row.date_id == issued.setdefault((row.order_date, row.ship_date), len(issued) + 1)
+    places = {(ours.geography_id, theirs[-1]) for ours, theirs in zip(fact, rebuilt)}
+    assert len(places) == len(dict(places)) == len(set(dict(places).values()))
+
+
+def test_duplicates_take_turns_as_files_come_and_go(spark, tmp_path):
+    staging, marts = (TableStore(spark, str(tmp_path / name)) for name in ("staging", "marts"))
+
+    def deliver(files):
+        merge_into_staging(staging, write_files(tmp_path / "in", files))
+        follow_staging(marts, staging)
+        return marts.read(model.SALES.name).select("file_name", "postal_code", "geography_id")
+
+    line, january = order_file({}), order_file({"order_date": "1/5/2022", "postal_code": "22222"})
+    fact = deliver({"b.csv": line, "c.csv": line, "j.csv": january})
+    untouched = [file for file in fact.inputFiles() if "=202201/" in file]
+    assert_same_rows(fact, [("b.csv", "01234", 1), ("j.csv", "22222", 2)])
+    fact = deliver({"b.csv": order_file({"postal_code": "33333-3333"})})
+    assert_same_rows(
+        fact, [("c.csv", "01234", 1), ("j.csv", "22222", 2), ("b.csv", "33333-3333", 3)]
+    )
+    fact = deliver({"a.csv": line, "b.csv": order_file({"postal_code": "44444"})})
+    assert_same_rows(fact, [("a.csv", "01234", 1), ("j.csv", "22222", 2), ("b.csv", "44444", 4)])
+    assert untouched and set(untouched) <= set(fact.inputFiles())
+
+    written = file_states(tmp_path / "marts")
+    deliver({})
+    assert file_states(tmp_path / "marts") == written
+
+
 def test_monthly_sales_leave_untouched_months_alone(spark, tmp_path):
     march, january, undated = {}, {"order_date": "1/5/2022"}, {"order_date": "soon"}
     monthly_sales.add_sales(lines_of(spark, march, january, undated), str(tmp_path))

@@ -11,7 +11,7 @@ from martwright.storage.store import TableStore
 from martwright.warehouse import integrity, merge, queries, schema
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.conform import fitting_rows
-from tests.helpers import assert_same_rows, database
+from tests.helpers import assert_same_rows, database, lines_of
 
 TEXT_LIMITS = {"customer_name": 100, "product_name": 100, "postal_code": 20}
 
@@ -78,6 +78,7 @@ def test_enforced_tables_pass_the_audits(spark, medium_data, tmp_path):
     ("apply", "tables"),
     [
         (merge.merge_customers, (schema.CUSTOMERS, schema.SEGMENTS)),
+        (merge.merge_products, (schema.PRODUCTS, schema.SUB_CATEGORIES, schema.CATEGORIES)),
         (merge.merge_geographies, (schema.GEOGRAPHIES,)),
         (merge.merge_sales, (schema.SALES, schema.DATES, schema.GEOGRAPHIES)),
     ],
@@ -95,3 +96,53 @@ def test_merging_again_changes_nothing(spark, awkward_data, tmp_path, apply, tab
     apply(store, clean)
     assert all(after != before for after, before in zip(merged, original))
     assert contents() == merged
+
+
+def test_merging_all_tables_adds_no_dangling_reference(spark, awkward_data, tmp_path):
+    def contents():
+        return [sorted(map(repr, rows.collect())) for rows in merge.stored_tables(store).values()]
+
+    def orphans(audit):
+        return {row[:-1]: row.orphan_rows for row in store.read(audit).collect()}
+
+    store = TableStore(spark, str(tmp_path))
+    merge.start_warehouse(store, schema.read_tables(spark, awkward_data))
+    clean = clean_strict(order_lines(spark, awkward_data))
+    merge.merge_warehouse(store, clean)
+    before, after, merged = orphans(merge.AUDIT_BEFORE), orphans(merge.AUDIT_AFTER), contents()
+    assert store.version == 2 and all(rows <= before.get(key, 0) for key, rows in after.items())
+    assert store.read(merge.SET_ASIDE_SALES).count() and store.read(merge.MISFITS).count()
+
+    merge.merge_warehouse(store, clean)
+    assert contents() == merged
+
+
+def test_merging_into_an_empty_warehouse_adds_every_parent(spark, empty_data, tmp_path):
+    nameless = dict.fromkeys(["segment", "sub_category", "region", "city"])
+    lines = lines_of(
+        spark,
+        {"city": None, "category": None},
+        {"order_id": "11", "city": "Bville", "region": "South"},
+        {
+            **nameless,
+            "order_id": "12",
+            "customer_id": "21",
+            "product_id": "31",
+            "postal_code": "22222",
+        },
+        {"order_id": "13", "city": "x" * 51, "postal_code": "33333"},
+    )
+    store = merge.start_warehouse(
+        TableStore(spark, str(tmp_path)), schema.read_tables(spark, empty_data)
+    )
+    merge.merge_warehouse(store, clean_strict(lines))
+
+    tables = merge.stored_tables(store)
+    places = tables[schema.GEOGRAPHIES].select("geography_id", "city", "region_id")
+    assert_same_rows(places, [(1, "Bville", 1), (2, None, 0)])
+    assert_same_rows(tables[schema.REGIONS], [(0, None), (1, "North"), (2, "South")])
+    assert_same_rows(tables[schema.SUB_CATEGORIES], [(0, None, None), (1, "Writing", 0)])
+    assert_same_rows(tables[schema.CATEGORIES], [(0, None), (1, "Stationery")])
+    set_aside = store.read(merge.SET_ASIDE_SALES).select("order_id", "absent_parents")
+    assert_same_rows(set_aside, [(13, ["dw_geographies"])])
+    assert store.read(merge.AUDIT_AFTER).isEmpty()
