@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 After McMahan et al., "Ad click prediction: a view from the trenches" (2013). Each shard of the
-examples makes online updates in its own task, and the shards' states are averaged after every epoch.
+examples makes online updates in its own task, and the shards' states are averaged after every
+epoch.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from martwright.llm.kernels.arrays import (
     offsets_of,
     run_offsets,
     slice_hashes,
+    word_hashes,
 )
 from martwright.llm.rows import utf8
 from martwright.llm.runtime import in_chunks, map_groups, store, supply_package
@@ -34,6 +36,7 @@ _EXAMPLES_PER_SHARD = 2000
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 19
 
+_DITTO = word_hashes([b"<ditto>"]).values[0]
 _SPACE, _WORD, _SIGN = range(3)
 _KIND_OF_BYTE = bytes(
     _SPACE if byte.isspace() else _WORD if byte.isalnum() or not byte.isascii() else _SIGN
@@ -53,8 +56,9 @@ class SparseRows(NamedTuple):
 class Features:
     """Counts of word n-grams up to ``max_order``, hashed into ``2 ** bits`` columns.
 
-    A run of punctuation counts as a word and case is kept, since both tell junk from prose. The
-    counts are scaled to unit length. One more column, the last, is 1 for every text.
+    A run of punctuation counts as a word and case is kept, since both tell junk from prose. A word
+    that repeats the one before it counts as a ditto mark, so that stuttering is recognised whatever
+    the word. The counts are scaled to unit length. One more column, the last, is 1 for every text.
     """
 
     bits: int = 20
@@ -73,6 +77,7 @@ class Features:
         """One row per text."""
         words = _word_and_sign_hashes(texts)
         owners, row_bits = words.owners, self.bits + 1
+        words.values[1:][(np.diff(words.values) == 0) & (np.diff(owners) == 0)] = _DITTO
         entries = [np.arange(len(texts)) << row_bits | self.width - 1]
         for order in range(1, self.max_order + 1):
             columns = (gram_hashes(words.values, order) >> np.uint64(64 - self.bits)).view(np.int64)
@@ -168,8 +173,8 @@ def train_quality_model(
 
     At most ``max_examples`` labels are used, drawn by a hash of the id; that bounds what is
     broadcast to find their texts. Labels that are null, not 0 or 1, or without a document are
-    ignored, and a repeated row counts once. A null text is an empty one. The model doesn't depend on
-    how the rows are partitioned.
+    ignored, and a repeated row counts once. A null text is an empty one. The model doesn't depend
+    on how the rows are partitioned.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     drawn = usable.select("doc_id", F.col("quality").cast("int")).distinct()

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -82,6 +83,13 @@ def test_updates_equal_the_rule_applied_to_one_coordinate_at_a_time():
     assert ftrl.weights(*state.T) == pytest.approx([weight(i) for i in range(features.width)])
 
 
+def test_texts_that_stutter_different_words_look_alike():
+    offsets, columns, values = FEATURES.of([b"ba " * 50, b"ce " * 50, b"ce"])
+    first, second, third = (dict(zip(columns[a:b], values[a:b])) for a, b in pairwise(offsets))
+    assert sum(first[column] * second.get(column, 0) for column in first) > 1.99
+    assert set(first) & set(third) == {FEATURES.width - 1}
+
+
 def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded = QualityModel.load(spark, str(tmp_path / "model"))
