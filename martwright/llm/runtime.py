@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from itertools import islice
 from pathlib import Path
@@ -19,16 +21,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import martwright
-from martwright.storage.files import TemporaryFolder
+from martwright.storage.files import TemporaryFolder, literal_path
 from martwright.storage.scratch import scratch_scope, shared_folder, temporary_folder
 
 Item = TypeVar("Item")
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap several times over, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _ROWS_AT_ONCE = 512
 
 _supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_lock = Lock()
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -38,13 +46,9 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or temporary_folder(spark, "intermediate").path
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _step_settings(spark):
         rows.write.mode("append").parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -61,7 +65,7 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def supply_package(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed there."""
-    with _supplying:
+    with _lock:
         if spark.sparkContext in _supplied:
             return
         root = Path(martwright.__file__).parent
@@ -135,6 +139,29 @@ def in_chunks(
         yield chunk
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_STEP_SETTINGS`` for as long as any thread is within a step of this session."""
+    with _lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+            _apply(spark, _STEP_SETTINGS)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _apply(spark, _own_settings.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
