@@ -1,10 +1,10 @@
 """Exact set membership as a column expression, by a cascade of Bloom filters.
 
 After Larisch et al., "CRLite" (2017). The first filter holds the listed keys. The second holds the
-other keys of a known universe that the first lets through, the third the listed keys that the second
-lets through, and so on until nothing is let through. A key of the universe is listed if and only if
-it passes an odd number of filters. The cascade's size grows with the list, but only with the
-logarithm of the universe.
+other keys of a known universe that the first lets through, the third the listed keys that the
+second lets through, and so on until nothing is let through. A key of the universe is listed if and
+only if it passes an odd number of filters. The cascade's size grows with the list, but only with
+the logarithm of the universe.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ def build_cascade(
     """The cascade that tells each ``key`` of ``listed`` from every other ``key`` of ``universe``.
 
     Both may hold nulls and repeats, or be empty. The universe is scanned once, and only the keys
-    that pass the first filter are shuffled. ``universe_size`` saves counting it; a wrong guess costs
-    space but not exactness. A list that needs more than ``max_bytes`` is refused.
+    that pass the first filter are shuffled. ``universe_size`` saves counting it; a wrong guess
+    costs space but not exactness. A list that needs more than ``max_bytes`` is refused.
     """
     inside = store(listed.select("key").dropna().distinct())
     outside = universe.select("key").dropna()
@@ -108,8 +108,11 @@ def build_cascade(
 
 def _except(keys: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The distinct keys that are not unwanted. A hot key shrinks before the shuffle."""
-    marked = keys.withColumn("wanted", F.lit(True)).union(unwanted.withColumn("wanted", F.lit(False)))
-    return marked.groupBy("key").agg(F.bool_and("wanted").alias("wanted")).where("wanted").drop("wanted")
+    marked = keys.withColumn("wanted", F.lit(True)).union(
+        unwanted.withColumn("wanted", F.lit(False))
+    )
+    distinct = marked.groupBy("key").agg(F.bool_and("wanted").alias("wanted"))
+    return distinct.where("wanted").drop("wanted")
 
 
 def _bit(key: Column, seed: int, probe: Column, size: int) -> Column:

@@ -53,7 +53,9 @@ class Matching:
 
 
 @stored
-def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row per place where a document's ``text`` holds the ``text`` of a benchmark item.
 
     The columns are ``doc_id``, the document's key, ``item_id``, the ``first_word`` of the place,
@@ -80,9 +82,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Every row of ``documents``, with what :func:`find_leaks` finds in it.
 
-    These columns are added, or replace any of their name: ``contaminated``; the sorted ``item_ids``;
-    and ``reparameterised``, which says that some leak has other values in its slots. An empty
-    benchmark flags nothing, and an empty table gives an empty table.
+    These columns are added, or replace any of their name: ``contaminated``; the sorted
+    ``item_ids``; and ``reparameterised``, which says that some leak has other values in its slots.
+    An empty benchmark flags nothing, and an empty table gives an empty table.
     """
     leaks = find_leaks(documents, benchmark, matching)
     flagged = leaks.groupBy(*DOCUMENT_KEY).agg(
@@ -120,8 +122,8 @@ def canonical_word(word: Column) -> Column:
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """A row for each window of ``text``, with its template's ``hash``.
 
-    The row holds the ``words`` and ``template`` of a short stretch around the window, never those of
-    the whole text: the stretch begins at word ``base``, and the window at ``offset`` within it.
+    The row holds the ``words`` and ``template`` of a short stretch around the window, never those
+    of the whole text: the stretch begins at word ``base``, and the window at ``offset`` within it.
     """
 
     def stretches(words: Column) -> Column:
@@ -158,7 +160,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _alignments(pairs: DataFrame) -> DataFrame:
     """Per alignment, its distinct ``cells`` and ``quoted`` places; at most one of each per word."""
-    lowered = {name: F.transform(name, lambda word: F.lower(word)) for name in ("words", "expected")}
+    lowered = {
+        name: F.transform(name, lambda word: F.lower(word)) for name in ("words", "expected")
+    }
     pairs = pairs.withColumns(lowered)
     is_quoted = F.col("words") == F.col("expected")
     slots = F.size(F.filter("template", lambda entry: entry.isin(*PLACEHOLDERS)))
@@ -187,7 +191,9 @@ def _judge(alignments: DataFrame, matching: Matching) -> DataFrame:
     """Keep the alignments that are long and consistent enough, once for both forms of an item."""
 
     def distinct(cells: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(cells, lambda c: F.array(*(c[f] for f in fields)))))
+        return F.size(
+            F.array_distinct(F.transform(cells, lambda c: F.array(*(c[f] for f in fields))))
+        )
 
     slots = F.filter("cells", lambda cell: cell["entry"].isin(*PLACEHOLDERS))
     names = F.filter("cells", lambda cell: cell["entry"] == NAME)
@@ -195,7 +201,8 @@ def _judge(alignments: DataFrame, matching: Matching) -> DataFrame:
     names_merged = distinct(names, "expected", "found") - distinct(names, "found")
     consistent = values_split + names_merged <= matching.max_conflicts
     needed = F.least(F.lit(matching.min_words), "item_words")
-    leaks = alignments.where((F.size("quoted") >= needed) | (F.size("cells") >= needed) & consistent)
+    is_variant = (F.size("cells") >= needed) & consistent
+    leaks = alignments.where((F.size("quoted") >= needed) | is_variant)
 
     changed = F.size(F.filter(slots, lambda cell: cell["expected"] != cell["found"]))
     places = leaks.groupBy("doc_id", *DOCUMENT_KEY, "item_id", "shift").agg(

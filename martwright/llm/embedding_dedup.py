@@ -48,7 +48,8 @@ def link_embeddings(
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing; nor do vectors of different lengths link. Equal vectors, as in repeated rows, are
-    linked. A null id names a component only if it has no other. An empty table gives an empty table.
+    linked. A null id names a component only if it has no other. An empty table gives an empty
+    table.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: holds(F.abs(x.cast("double")) < float("inf")))
@@ -153,7 +154,9 @@ def _compare_tile(threshold: float, tile: pa.Table) -> tuple[np.ndarray, ...]:
     low, high = tile_sides(tile)
     sides = [low] if low is high else [low, high]
     blocks = [block_of(side) for side in sides]
-    nodes, copies = (np.concatenate([side[c].to_numpy() for side in sides]) for c in ("node", "copies"))
+    nodes, copies = (
+        np.concatenate([side[c].to_numpy() for side in sides]) for c in ("node", "copies")
+    )
     forest, links = Forest(nodes), np.zeros(len(nodes), np.int64)
     for left, right in blocks[0].possible_pairs(blocks[-1], threshold):
         linked = blocks[0].cosines(left, blocks[-1], right) >= threshold

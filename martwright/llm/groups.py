@@ -58,4 +58,6 @@ def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = store(rooted)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("name"), F.count("*").alias("nodes"))
     named = lookup(rooted, store(names.where(F.col("nodes") > 1).drop("nodes")), ["root"])
-    return named.select(*nodes.columns, "root", F.coalesce("name", "first_id").alias("component_id"))
+    return named.select(
+        *nodes.columns, "root", F.coalesce("name", "first_id").alias("component_id")
+    )

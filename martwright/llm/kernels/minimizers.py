@@ -31,7 +31,9 @@ def cut_pieces(texts: Ragged, window: int, anchor_length: int) -> Iterator[Piece
     """Pieces that hold every window of the texts exactly once. Each is under two windows long."""
     grams_per_window = window - anchor_length + 1
     for base in range(0, len(texts.values) - window + 1, _WINDOWS_AT_ONCE):
-        grams = gram_hashes(texts.values[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_length)
+        grams = gram_hashes(
+            texts.values[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_length
+        )
         anchors = sliding_min(grams, grams_per_window)
         count, offsets = len(anchors), texts.offsets - base
         goes_on = anchors[1:] == anchors[:-1]

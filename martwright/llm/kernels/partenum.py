@@ -1,15 +1,17 @@
-"""PartEnum signatures, after Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins" (2006).
+"""PartEnum signatures, of which any two similar sets share one.
 
-Within a band of sizes, a least Jaccard similarity means a greatest number of differing elements. The
-domain is hashed into partitions and each partition into cells. A signature is a set's content in a
-subset of one partition's cells, and all subsets that leave out ``spared`` cells are enumerated. It
-takes more than ``spared`` differences to spoil all signatures of a partition, and there are so many
-partitions that similar sets must agree on one.
+After Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins" (2006).
+
+Within a band of sizes, a least Jaccard similarity means a greatest number of differing elements.
+The domain is hashed into partitions and each partition into cells. A signature is a set's content
+in a subset of one partition's cells, and all subsets that leave out ``spared`` cells are
+enumerated. It takes more than ``spared`` differences to spoil all signatures of a partition, and
+there are so many partitions that similar sets must agree on one.
 
 Here there are twice as many partitions as that needs. A set then gives out only its rarest
 signatures, just enough that no similar set can differ in all of them. So signatures of boilerplate
-and of empty cells, which unrelated sets share, are mostly held back. No pair is lost: all sets order
-signatures alike, so the first one that two sets have in common is given out by both.
+and of empty cells, which unrelated sets share, are mostly held back. No pair is lost: all sets
+order signatures alike, so the first one that two sets have in common is given out by both.
 """
 
 from __future__ import annotations

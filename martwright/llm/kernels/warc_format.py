@@ -1,7 +1,8 @@
 """WARC 1.1 records, and archives of them compressed with a Zstandard dictionary.
 
-The layout is that of the IIPC's "Zstandard Compression for WARC Files": a skippable frame that holds
-the dictionary, then one frame per record, so that any record can be read from its offset alone.
+The layout is that of the IIPC's "Zstandard Compression for WARC Files": a skippable frame that
+holds the dictionary, then one frame per record, so that any record can be read from its offset
+alone.
 """
 
 from __future__ import annotations
@@ -95,7 +96,9 @@ def read_frames(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
             if magic == _DICTIONARY_MAGIC:
                 dictionary = bytes(view[offset : offset + size])
                 if dictionary.startswith(zstandard.FRAME_HEADER):
-                    _, dictionary = _read_frame(zstandard.ZstdDecompressor(), memoryview(dictionary))
+                    _, dictionary = _read_frame(
+                        zstandard.ZstdDecompressor(), memoryview(dictionary)
+                    )
                 decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         offset += size
 

@@ -1,4 +1,4 @@
-"""The sentences by which licences are known, and the sequences of them that make up each licence."""
+"""The sentences by which licences are known, and the sequences of them that make up each."""
 
 from __future__ import annotations
 
@@ -30,6 +30,7 @@ LEGAL_TERMS = (
 
 # The patterns below match normalised sentences: lower-case words and numbers, one space apart.
 _UNDER = (
+    "(?<!not )(?<!no longer )"
     "(?:(?:licensed|released|distributed|published|available|provided|shared|modify it) under"
     "|subject to|governed by|license identifier|^license)"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)?"
@@ -107,18 +108,24 @@ def _notices() -> list[tuple[str, str, str]]:
 
 
 SENTENCES = (
-    *(Sentence(f"under_{name}", f"(?<!not )(?<!no longer ){_UNDER} {p}") for name, _, p in _notices()),
+    *(Sentence(f"under_{name}", f"{_UNDER} {pattern}") for name, _, pattern in _notices()),
     # The telling words of the sentences in the texts of the common short licences.
     Sentence("mit_grant", "permission is hereby granted free of charge to any person obtaining"),
     Sentence("mit_notice", "copyright notice and this permission notice shall be included in all"),
-    Sentence("isc_grant", "permission to use copy modify and(?: or)? distribute this software for any"),
+    Sentence(
+        "isc_grant", "permission to use copy modify and(?: or)? distribute this software for any"
+    ),
     Sentence("bsd_grant", "redistribution and use in source and binary forms with or without"),
     Sentence("bsd_source", "redistributions of source code must retain"),
     Sentence("bsd_binary", "redistributions in binary form must reproduce"),
     Sentence("bsd_advertising", "all advertising materials mentioning features or use"),
-    Sentence("bsd_endorsement", "be used to endorse or promote products derived from this software"),
+    Sentence(
+        "bsd_endorsement", "be used to endorse or promote products derived from this software"
+    ),
     Sentence("zlib_grant", "permission is granted to anyone to use this software for any purpose"),
-    Sentence("boost_grant", "permission is hereby granted free of charge to any person or organization"),
+    Sentence(
+        "boost_grant", "permission is hereby granted free of charge to any person or organization"
+    ),
     Sentence("unlicense_grant", "free and unencumbered software released into the public domain"),
     Sentence("dedication", "(?:dedicated to|placed in(?:to)?|work is in) the public domain"),
     Sentence("as_is", "software is provided(?: by [a-z ]{1,80})? as is"),
@@ -134,7 +141,9 @@ RULES = (
         "permissive",
         ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_endorsement"),
     ),
-    Rule("BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement")),
+    Rule(
+        "BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement")
+    ),
     Rule("BSD-2-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "as_is")),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice", "as_is?", "no_liability?")),
     Rule("MIT-0", "permissive", ("mit_grant", "as_is", "no_liability?")),

@@ -87,7 +87,9 @@ def _names_in(sentence: Column, known: Sequence[Sentence]) -> Column:
     def in_order(places: Column) -> Column:
         found = F.array_sort(F.array_distinct(F.array_remove(places, 0)))
         names = text_array(each.name for each in known)
-        named = F.transform(found, lambda p: F.element_at(names, F.array_position(places, p).cast("int")))
+        named = F.transform(
+            found, lambda p: F.element_at(names, F.array_position(places, p).cast("int"))
+        )
         return F.when(F.size(found) > 0, named).otherwise(text_array([UNKNOWN]))
 
     places = (F.regexp_instr(sentence, F.lit(rf"\b(?:{each.pattern})\b")) for each in known)
@@ -111,5 +113,7 @@ def _fitting_rules(names: Column, rules: Sequence[Rule]) -> Column:
         F.concat(F.lit("<"), F.array_join(names, "><"), F.lit(">")),
         lambda text, step: F.regexp_replace(text, step["pattern"], step["mark"]),
     )
-    marks = F.regexp_extract_all(F.when(F.size(names) > 0, rewritten).otherwise(""), F.lit(r"#(\d+)"))
+    marks = F.regexp_extract_all(
+        F.when(F.size(names) > 0, rewritten).otherwise(""), F.lit(r"#(\d+)")
+    )
     return marks.cast("array<int>")

@@ -1,8 +1,8 @@
 """Packing pieces of documents into training sequences by vector best-fit.
 
 A sequence has three capacities: tokens, documents, and attention cost. After Panigrahy et al.,
-"Heuristics for vector bin packing" (2011), the pieces are placed longest first, each in the sequence
-that it fits best among those that have room for it in every respect.
+"Heuristics for vector bin packing" (2011), the pieces are placed longest first, each in the
+sequence that it fits best among those that have room for it in every respect.
 """
 
 from __future__ import annotations
@@ -90,7 +90,9 @@ def pack_pieces(
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``length``, its ``token_ids``, and where its ``pieces`` lie."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "token_ids")))
+    parts = F.array_sort(
+        F.collect_list(F.struct("offset", "length", "doc_id", "piece", "token_ids"))
+    )
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
     return sequences.agg(F.sum("length").alias("length"), parts.alias("parts")).select(
         "sequence_id",

@@ -74,14 +74,17 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``. A URL that no rule lists is allowed."""
     listed = constant(URL_RULES, "array<struct<verdict: string, host: string, path: string>>")
     rules = spark.range(1, numPartitions=1).select(F.inline(listed))
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, whether that passes, and whether its label was held out."""
     scored = quality_model(spark, data_dir).score(_texts(spark, data_dir))
     passes = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", passes.alias("predicted"))
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", passes.alias("predicted")
+    )
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of each document lie in a repeated string of 200, and a digest of the others."""
+    """How many bytes of each document lie in a repeated string of 200, and the rest's digest."""
     cleaned = remove_repeated_bytes(_texts(spark, data_dir), min_bytes=200, whole_characters=False)
     return cleaned.select(
         "doc_id",

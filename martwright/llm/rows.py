@@ -29,7 +29,9 @@ def wrap(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The wrapped rows with the results. A result takes the place of a column of its name."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in wrapped.schema[ROW].dataType.names}
+    columns = {
+        name.lower(): F.col(ROW)[name].alias(name) for name in wrapped.schema[ROW].dataType.names
+    }
     columns.update({name: result.alias(name) for name, result in results.items()})
     return wrapped.select(*columns.values())
 

@@ -3,7 +3,8 @@ WITH split AS (
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    SELECT
+        doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
     FROM split
 ),
 windows AS (

@@ -1,9 +1,9 @@
 """Judging URLs by allow and block rules, through Bloom filter cascades instead of joins.
 
 A rule's key is its host followed by its path. A URL has one key for each shape that rules have: so
-many characters from the end of its host, and so many from the start of its path. The keys of all URLs
-are the universe of a cascade that knows the rules; the rules are the universe of a second that knows
-the blocking ones.
+many characters from the end of its host, and so many from the start of its path. The keys of all
+URLs are the universe of a cascade that knows the rules; the rules are the universe of a second that
+knows the blocking ones.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     rule wins; among equally long ones, that with the longer host; and of two that differ only in
-    their verdict, the one that blocks. A rule without a host, with an unknown verdict, or whose path
-    doesn't start with a slash is ignored; one with a null or empty path fits every path.
+    their verdict, the one that blocks. A rule without a host, with an unknown verdict, or whose
+    path doesn't start with a slash is ignored; one with a null or empty path fits every path.
 
     Every row is returned, with its other columns and with these, which replace any of their name:
 
@@ -72,7 +72,9 @@ def _shapes(listed: DataFrame) -> list[dict[str, int]]:
     """The distinct lengths of the rules' hosts and paths, in the order in which rules win."""
     shapes = listed.select("host_length", "path_length").distinct().take(MAX_RULE_SHAPES + 1)
     if len(shapes) > MAX_RULE_SHAPES:
-        raise InputError(f"The rules have more than {MAX_RULE_SHAPES} pairs of host and path lengths.")
+        raise InputError(
+            f"The rules have more than {MAX_RULE_SHAPES} pairs of host and path lengths."
+        )
     return [row.asDict() for row in sorted(shapes, key=lambda row: (-sum(row), -row.host_length))]
 
 
@@ -81,8 +83,8 @@ def _url_keys(host: Column, path: Column, shapes: list[dict[str, int]]) -> Colum
 
     def key(shape: Column) -> Column:
         dotted = F.right(F.concat(F.lit("."), host), shape["host_length"] + 1)
-        long_enough = (F.length(host) >= shape["host_length"]) & (F.length(path) >= shape["path_length"])
         cut = F.concat(F.right(host, shape["host_length"]), F.left(path, shape["path_length"]))
+        long_enough = F.length(cut) == shape["host_length"] + shape["path_length"]
         return F.when(long_enough & dotted.startswith("."), cut)
 
     return F.transform(constant(shapes, "array<struct<host_length: int, path_length: int>>"), key)

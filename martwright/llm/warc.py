@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import for_each
 from martwright.llm.kernels import warc_format
 from martwright.llm.rows import utf8
-from martwright.llm.runtime import in_chunks, map_rows, map_to_columns, store
+from martwright.llm.runtime import in_chunks, map_to_columns, store
 from martwright.operators.joins import lookup
 from martwright.storage.files import Folder, literal_path
 from martwright.storage.scratch import scratch_scope
@@ -30,6 +30,7 @@ _TRAINING_RECORDS = 1000
 _TRAINING_BYTES_PER_RECORD = 16 << 10
 _PAYLOAD_BYTES_AT_ONCE = 4 << 20
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_SCHEMA = """page_id long, url string, record_type string, payload_bytes long,
     payload_digest string, refers_to long, archive string, record_offset long, record_length long,
@@ -54,15 +55,17 @@ def write_archives(
 
     A null ``html`` is an empty payload. A null ``url`` is written as ``about:blank``, and control
     characters in one are percent-encoded. Rows that share the least id, like repeated rows, are all
-    responses; a null id is the least only where there is no other. Other columns are ignored, and an
-    empty table gives a folder without archives.
+    responses; a null id is the least only where there is no other. Other columns are ignored, and
+    an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     record = partial(_record, moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
     url = F.make_valid_utf8(F.coalesce("url", F.lit("about:blank")))
     captures = pages.select("page_id", url.alias("url"), utf8("html").alias("payload"))
-    dictionary = spark.sparkContext.broadcast(_dictionary(captures, record, dictionary_bytes, level))
+    dictionary = spark.sparkContext.broadcast(
+        _dictionary(captures, record, dictionary_bytes, level)
+    )
 
     def archives(rows: Iterator[tuple]) -> Iterator[list]:
         compressor = warc_format.compressor_for(dictionary.value, level)
@@ -72,7 +75,9 @@ def write_archives(
         for some in in_chunks(frames, len, archive_bytes):
             yield [[b"".join([start, *some, warc_format.padding_header(1)])]]
 
-    contents = map_to_columns(_with_originals(captures, min_revisit_bytes), archives, "content binary")
+    contents = map_to_columns(
+        _with_originals(captures, min_revisit_bytes), archives, "content binary"
+    )
     options = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
     writer = contents.select(F.col("content").cast("string")).write.options(**options)
     writer.text(folder, compression="none", lineSep="\n")
@@ -82,10 +87,10 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per response or revisit in the archives of a folder.
 
-    ``payload_bytes`` and ``payload_digest`` describe the full payload, which a revisit leaves to the
-    page that it ``refers_to``. ``payload`` is null for revisits, and throughout without ``payloads``.
-    ``archive``, ``record_offset`` and ``record_length`` locate the record's frame. Checksums and
-    digests are verified, and a damaged archive fails the read.
+    ``payload_bytes`` and ``payload_digest`` describe the full payload, which a revisit leaves to
+    the page that it ``refers_to``. ``payload`` is null for revisits, and throughout without
+    ``payloads``. ``archive``, ``record_offset`` and ``record_length`` locate the record's frame.
+    Checksums and digests are verified, and a damaged archive fails the read.
     """
 
     def records(files: Iterator[tuple]) -> Iterator[zip]:
@@ -100,7 +105,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the id and URL of the page that each revisits, and a number that sets its record apart."""
+    """Add the id and URL of the page that each revisits, and a number for its record's id."""
     large = F.length("payload") >= min_bytes
     keyed = captures.withColumn("digest", F.when(large, F.unhex(F.sha2("payload", 256))))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
@@ -142,20 +147,20 @@ def _record(
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    head = _HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
     if original_id is None:
-        return warc_format.format_record(fields, head % len(payload) + payload)
+        return warc_format.format_record(fields, head + payload)
     reference = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To-Target-URI": original_url,
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original_id,
     }
-    return warc_format.format_record(fields | reference, head % len(payload))
+    return warc_format.format_record(fields | reference, head)
 
 
 def _name_archives(spark: SparkSession, folder: Folder) -> None:
-    """Give the written files their suffix. A task without rows leaves an empty file, and no archive."""
+    """Give the written files their suffix. The empty file of a task without rows is no archive."""
     names = [name for name, size, _ in folder.walk() if size and name.endswith(".txt")]
     target = {name: folder.path_of(name.removesuffix(".txt") + SUFFIX) for name in names}
     for_each(spark, names, lambda name: folder.move(name, target[name]))
@@ -165,7 +170,8 @@ def _name_archives(spark: SparkSession, folder: Folder) -> None:
 def _rows_of(name: str, archive: bytes, payloads: bool) -> Iterator[tuple]:
     for offset, length, content in warc_format.read_frames(archive):
         fields, http_headers, payload = warc_format.parse_record(content)
-        kind, digest = fields["WARC-Type"], fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
+        kind = fields["WARC-Type"]
+        digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
         if kind == RESPONSE:
             stated, digest, size = digest, warc_format.payload_digest(payload), len(payload)
             if stated not in ("", digest):

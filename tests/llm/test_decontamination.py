@@ -22,7 +22,15 @@ QUESTION = (
 ORIGINAL = QUESTION("Alice", 12, "miles", "Bob", 7, "miles", "Alice")
 VARIANT = QUESTION("Émile", "1,250.5", "km", "Zoe", "nine", "km", "Émile")
 PASSAGE, SHORT = prose(50, "item"), prose(9, "short item")
-ITEMS = [(1, ORIGINAL), (2, PASSAGE), (2, PASSAGE), (3, SHORT), (4, "too short"), (5, None), (6, "")]
+ITEMS = [
+    (1, ORIGINAL),
+    (2, PASSAGE),
+    (2, PASSAGE),
+    (3, SHORT),
+    (4, "too short"),
+    (5, None),
+    (6, ""),
+]
 
 # Each text, with the items it leaks and whether they have other values.
 CASES = [
@@ -88,4 +96,6 @@ def test_an_item_without_an_id_still_contaminates(spark):
 
 def test_empty_tables(spark, items):
     assert flag_contaminated(documents_of(spark, []), items).collect() == []
-    assert not flag_contaminated(documents_of(spark, [ORIGINAL]), items.limit(0)).first().contaminated
+    assert (
+        not flag_contaminated(documents_of(spark, [ORIGINAL]), items.limit(0)).first().contaminated
+    )

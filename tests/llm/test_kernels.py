@@ -114,7 +114,9 @@ def test_the_quantisation_bound_holds_and_loses_no_pair(width):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     rounded, exact = block.codes * block.scale[:, None], units @ units.T
     assert block.codes.dtype == np.int8
-    assert (abs(exact - rounded @ rounded.T) <= error_bound(block.error[:, None], block.error)).all()
+    assert (
+        (abs(exact - rounded @ rounded.T) <= error_bound(block.error[:, None], block.error)).all()
+    )
     possible = {pair for found in block.possible_pairs(block, 0.9) for pair in zip(*found)}
     assert set(zip(*np.nonzero(np.triu(exact >= 0.9, 1)))) <= possible
 
@@ -125,7 +127,9 @@ def test_the_quantisation_bound_rules_out_unrelated_vectors():
 
 
 @examples
-@given(st.lists(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=9), max_size=3))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=9), max_size=3)
+)
 def test_a_forest_connects_what_its_links_connect(batches):
     nodes = np.arange(20)[::-1] * 3
     forest = Forest(nodes)

@@ -13,10 +13,13 @@ from tests.llm.corpus import (
 )
 
 PREAMBLE = "Copyright (c) 2020 Made Up. All rights reserved."
-GRANT = "Redistribution and use in source and binary\n * forms, with or without changes, are permitted:"
+GRANT = "Redistribution and use in source and binary\n * forms, with or without changes, are free:"
 SOURCE = "1. Redistributions of source code must retain the notice."
 BINARY = "2. Redistributions in binary form must reproduce the notice."
-ENDORSE = "3. No name may be used to endorse or promote products derived from this software without permission."
+ENDORSE = (
+    "3. No name may be used to endorse or promote products derived from this software "
+    "without permission."
+)
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy."
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
@@ -27,7 +30,11 @@ CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
     ("LICENCED  UNDER THE\n# APACHE LICENCE, VERSION 2.0", ["Apache-2.0"], "permissive"),
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
-    (f"{GPL}; either version 2 of the License, or any later one.", ["GPL-2.0-or-later"], "copyleft"),
+    (
+        f"{GPL}; either version 2 of the License, or any later one.",
+        ["GPL-2.0-or-later"],
+        "copyleft",
+    ),
     (f"{GPL}.", ["GPL"], "copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "copyleft"),
     ("Released under AGPLv3", ["AGPL-3.0-only"], "copyleft"),
@@ -62,7 +69,11 @@ def test_licences_and_category(scanned, case):
 
 def test_sentences_are_named_in_order_and_other_columns_stay(scanned):
     by_text = {row.text: row.sentence_ids for row in scanned}
-    assert by_text[f"{MIT} A licence fee is due. {NOTICE}"] == ["mit_grant", "unknown", "mit_notice"]
+    assert by_text[f"{MIT} A licence fee is due. {NOTICE}"] == [
+        "mit_grant",
+        "unknown",
+        "mit_notice",
+    ]
     assert_carried_along(scanned)
 
 

@@ -39,7 +39,9 @@ TEXTS = [
 IDS = [900, 900, 900, None, *random.Random(1).sample(range(800), len(TEXTS) - 5), None]
 
 
-@pytest.mark.parametrize("settings, block_sets, sampled", [({}, 512, 0.004), (AS_IF_LARGE, 16, 0.5)])
+@pytest.mark.parametrize(
+    "settings, block_sets, sampled", [({}, 512, 0.004), (AS_IF_LARGE, 16, 0.5)]
+)
 def test_text_groups_are_those_of_all_pairs(spark, monkeypatch, settings, block_sets, sampled):
     monkeypatch.setattr(shingles, "_SAMPLE_SHARE", sampled)
     monkeypatch.setattr(shingles, "_TEXT_BYTES_PER_BUCKET", 100_000)
@@ -72,15 +74,22 @@ def test_vector_links_are_those_of_all_pairs(spark, settings, block_rows):
     draw = random.Random(3)
     centres = [[draw.gauss(0, 1) for _ in range(12)] for _ in range(6)]
     vectors = [[x + draw.gauss(0, 0.35) for x in draw.choice(centres)] for _ in range(150)]
-    vectors += [vectors[0]] * 40 + [[1e300 * x for x in vectors[1]], [1e-300 * x for x in vectors[2]]]
-    vectors += [[1.0, 0.0], *([c, s * math.sqrt(1 - c * c)] for c, s in [(0.9 + 1e-9, 1), (0.9 - 1e-9, -1)])]
+    vectors += [vectors[0]] * 40 + [
+        [1e300 * x for x in vectors[1]],
+        [1e-300 * x for x in vectors[2]],
+    ]
+    vectors += [
+        [1.0, 0.0],
+        *([c, s * math.sqrt(1 - c * c)] for c, s in [(0.9 + 1e-9, 1), (0.9 - 1e-9, -1)]),
+    ]
     vectors += [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     ids = [None, 500, *draw.sample(range(400), len(vectors) - 4), 500, None]
     embeddings = spark.createDataFrame(list(zip(ids, vectors, range(len(ids)))), VECTOR_SCHEMA)
     with configured(spark, settings):
         rows = in_place_order(link_embeddings(with_clashing_columns(embeddings), 0.9, block_rows))
 
-    pairs = [p for p in combinations(range(len(ids)), 2) if (cosine(*(vectors[n] for n in p)) or 0) >= 0.9]
+    all_pairs = combinations(range(len(ids)), 2)
+    pairs = [(a, b) for a, b in all_pairs if (cosine(vectors[a], vectors[b]) or 0) >= 0.9]
     links, components = Counter(n for pair in pairs for n in pair), least_reachable(ids, pairs)
     assert [row.n_links for row in rows] == [links[n] for n in range(len(ids))]
     assert [row.component_id for row in rows] == components

@@ -43,14 +43,18 @@ def assert_within(capacity, placed):
     return len(sequences)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     ids = [None, None, 1, 1, *range(4, len(TEXTS))]
     documents = with_clashing_columns(documents_of(spark, TEXTS, ids))
     pieces = tokenize_documents(documents, tokenizer_file(name), 1, max_tokens=64, by_word=by_word)
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for doc_id, text in zip(ids, TEXTS):
-        tokens = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN_TYPE)
+        tokens = np.array(
+            [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN_TYPE
+        )
         for start in range(0, len(tokens), 64):
             part = tokens[start : start + 64]
             expected[doc_id, start // 64, start, len(part), part.tobytes()] += 1
@@ -59,7 +63,9 @@ def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
 
 def test_a_tokenizer_that_reads_white_space_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
-        tokenize_documents(documents_of(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64, True)
+        tokenize_documents(
+            documents_of(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64, True
+        )
 
 
 @pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
@@ -87,7 +93,9 @@ def test_shards_pack_tightly_and_misfits_are_placed_nowhere(spark):
     draw, capacity = random.Random(2), Capacity(tokens=256)
     lengths = [None, 0, 257, *(min(256, int(draw.expovariate(1 / 60)) + 1) for _ in range(3000))]
     pieces = spark.createDataFrame(list(zip(lengths, range(len(lengths)))), "length int, place int")
-    rows = in_place_order(pack_pieces(with_clashing_columns(pieces), capacity, pieces_per_shard=1000))
+    rows = in_place_order(
+        pack_pieces(with_clashing_columns(pieces), capacity, pieces_per_shard=1000)
+    )
     assert {(row.sequence_id, row.offset) for row in rows[:3]} == {(None, None)}
     used = assert_within(capacity, [(row.sequence_id, row.offset, row.length) for row in rows[3:]])
     assert used <= math.ceil(sum(lengths[3:]) / 256) + 3

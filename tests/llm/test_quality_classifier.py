@@ -97,6 +97,8 @@ def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
 
 
 def test_without_labels_every_score_is_a_half_and_without_rows_there_is_none(spark, documents):
-    blank = train_quality_model(documents, spark.createDataFrame([], LABEL_SCHEMA), features=FEATURES)
+    blank = train_quality_model(
+        documents, spark.createDataFrame([], LABEL_SCHEMA), features=FEATURES
+    )
     assert {row.score for row in blank.score(documents).collect()} == {0.5}
     assert blank.score(documents_of(spark, [])).collect() == []

@@ -56,7 +56,11 @@ def test_bytes_go_exactly_where_a_string_of_200_repeats(spark, documents, settin
 
 @pytest.mark.parametrize(
     "settings, options",
-    [({}, {}), ({}, {"broadcast_bytes": 0}), (AS_IF_LARGE, {"broadcast_bytes": 3000, **SMALL_SHARDS})],
+    [
+        ({}, {}),
+        ({}, {"broadcast_bytes": 0}),
+        (AS_IF_LARGE, {"broadcast_bytes": 3000, **SMALL_SHARDS}),
+    ],
 )
 def test_words_go_exactly_where_a_run_of_35_repeats(spark, documents, settings, options):
     with configured(spark, settings):
@@ -72,12 +76,19 @@ def test_words_go_exactly_where_a_run_of_35_repeats(spark, documents, settings,
 def test_what_is_left_of_a_cut_character_goes_too(spark):
     texts = ["<ä shared é>", "[Ĥ shared è]", None, ""]
     rows = in_place_order(remove_repeated_bytes(documents_of(spark, texts), min_bytes=6))
-    assert [(row.text, row.n_removed) for row in rows] == [("<>", 10), ("[]", 10), (None, 0), ("", 0)]
+    assert [(row.text, row.n_removed) for row in rows] == [
+        ("<>", 10),
+        ("[]", 10),
+        (None, 0),
+        ("", 0),
+    ]
 
 
 def test_no_anchor_keeps_more_pieces_than_allowed(spark):
     texts = [f"{prose(40, n)} {LINE} {prose(40, -n - 1)}" for n in range(60)] + [PASSAGE] * 60
-    pieces = passages.shared_pieces(documents_of(spark, texts), passages.WORDS, 35, max_per_anchor=5)
+    pieces = passages.shared_pieces(
+        documents_of(spark, texts), passages.WORDS, 35, max_per_anchor=5
+    )
     assert pieces.distinct.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 5
     assert pieces.distinct.agg({"copies": "max"}).first()[0] == 60
 

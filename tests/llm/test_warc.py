@@ -56,7 +56,9 @@ def test_pages_come_back_and_later_copies_are_revisits(spark, archives):
 
 def test_small_payloads_can_all_be_responses(spark, tmp_path):
     with configured(spark, AS_IF_LARGE):
-        write_archives(spark.createDataFrame(PAGES, SCHEMA), str(tmp_path / "a"), min_revisit_bytes=1)
+        write_archives(
+            spark.createDataFrame(PAGES, SCHEMA), str(tmp_path / "a"), min_revisit_bytes=1
+        )
     assert records_in(spark, tmp_path / "a") == Counter(expected_records(1))
 
 
@@ -73,7 +75,8 @@ def test_each_record_is_one_frame_that_needs_only_the_leading_dictionary(spark,
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
         identities.add(record.split(b"\r\n")[2])
         if row.payload_bytes < 10_000:
-            with_dictionary, without = with_dictionary + len(frame), without + len(zstandard.compress(record))
+            with_dictionary += len(frame)
+            without += len(zstandard.compress(record))
     assert len(identities) == len(PAGES) and with_dictionary < without / 2
 
 
