@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-holds ``documents``, ``labels`` and ``benchmark``. All but the last return the documents' columns,
-extra ones included. Nulls, repeated rows and empty tables are treated as the operators describe.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which holds ``documents``, ``labels`` and ``benchmark``. All but the last return the documents'
+columns, extra ones included. Nulls, repeated rows and empty tables are treated as the operators
+describe.
 """
 
 from __future__ import annotations
