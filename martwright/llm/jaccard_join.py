@@ -2,8 +2,8 @@
 
 Equal texts are folded first. Sets that share a signature are candidates, but their pairs are never
 listed, since a group of near copies may be huge. Each set is compared with the most typical sets
-that it shares signatures with, which links nearly all of such a group in linear time. Candidates that
-are still in different groups after that are then all compared, block against block.
+that it shares signatures with, which links nearly all of such a group in linear time. Candidates
+that are still in different groups after that are then all compared, block against block.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ _SHINGLES_PER_PRODUCT = 2048
 
 
 def group_near_duplicates(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_sets: int = BLOCK_SETS
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -64,7 +67,9 @@ def drop_near_duplicates(
     Texts without words are in no group and stay, though a repeated row stays only once.
     """
     groups = _group_texts(documents, PartEnum(threshold), shingle_words, BLOCK_SETS)
-    keyed = lookup(store(documents.select("doc_id", *document_key(), _digest())), groups, ["digest"])
+    keyed = lookup(
+        store(documents.select("doc_id", *document_key(), _digest())), groups, ["digest"]
+    )
     group = [F.col("root"), *(F.when(F.col("root").isNull(), F.col(c)) for c in DOCUMENT_KEY)]
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *DOCUMENT_KEY)).alias("first")
     winners = store(keyed.groupBy(*group).agg(first).select(*(f"first.{c}" for c in DOCUMENT_KEY)))
@@ -78,34 +83,24 @@ def _digest() -> Column:
 
 @stored
 def _group_texts(documents: DataFrame, scheme: PartEnum, words: int, block_sets: int) -> DataFrame:
-    """For each distinct text with words: ``digest``, set ``size``, ``root`` and ``component_id``."""
+    """Per distinct text with words: ``digest``, set ``size``, ``root`` and ``component_id``."""
     texts = store(
         documents.groupBy(_digest())
         .agg(F.min("doc_id").alias("first_id"), F.first(utf8("text")).alias("content"))
         .withColumns({"node": F.monotonically_increasing_id(), "n_bytes": F.length("content")})
     )
-    parts = store(shared_shingles(texts, words))
-    shared = F.sum(F.length("frequencies")) / FREQUENCY_TYPE.itemsize
-    sizes = store(parts.groupBy("node", "size").agg(shared.cast("long").alias("shared")))
-    sets = store(_viable_sets(parts, sizes, scheme))
+    # Only a set that would be similar to its own shared part can be similar to anything.
+    counted = shared_shingles(texts, words, lambda size, n: scheme.are_similar(n, size, n))
+    sets = store(counted.where(F.length("shingles") > 0))
 
     neighbours = _neighbourhoods(sets, scheme)
     roots = connected_components(_link_to_pivots(neighbours, sets, scheme))
     if not (unsettled := _unsettled(neighbours, roots)).isEmpty():
         roots = connected_components(roots.union(_link_rest(unsettled, sets, scheme, block_sets)))
-    nodes = texts.select("node", "digest", "first_id").join(sizes.drop("shared"), "node")
+    nodes = texts.select("node", "digest", "first_id").join(counted.select("node", "size"), "node")
     return name_components(nodes, roots).select("digest", "size", "root", "component_id")
 
 
-def _viable_sets(parts: DataFrame, sizes: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The sets that share enough to be similar to anything, each put together from its parts."""
-    viable = sizes.where(scheme.are_similar(F.col("shared"), F.col("size"), F.col("shared")))
-    wanted = parts.drop("size").where(F.length("frequencies") > 0).join(viable, "node")
-    packed = ("shingles", "frequencies")
-    whole = wanted.groupBy("node", "size", "shared").agg(F.collect_list(F.struct(*packed)).alias("parts"))
-    return whole.select("node", "size", "shared", *(f"parts.{name}" for name in packed))
-
-
 @stored
 def _neighbourhoods(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Rows of ``pivot``, ``node`` and ``votes``. Any two similar sets have a pivot in common.
@@ -158,11 +153,14 @@ def _unsettled(neighbours: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max_by("root", "count").alias("lead"), F.count("*").alias("roots"))
         .where(F.col("roots") > 1)
     )
-    return lookup(rooted, store(leads), ["pivot"], "inner").select("lead", "node", "root").distinct()
+    led = lookup(rooted, store(leads), ["pivot"], "inner")
+    return led.select("lead", "node", "root").distinct()
 
 
 @stored
-def _link_rest(unsettled: DataFrame, sets: DataFrame, scheme: PartEnum, block_sets: int) -> DataFrame:
+def _link_rest(
+    unsettled: DataFrame, sets: DataFrame, scheme: PartEnum, block_sets: int
+) -> DataFrame:
     """Links between roots. Under each lead, the sets of other roots meet all sets, tile by tile."""
     members = store(lookup(unsettled, sets.drop("frequencies"), ["node"], "inner"))
     inside = F.col("root") == F.col("lead")
@@ -177,15 +175,17 @@ def _link_rest(unsettled: DataFrame, sets: DataFrame, scheme: PartEnum, block_se
         block=F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)),
         partner_blocks=F.when(inside, outer).otherwise(outer + inner),
     )
-    return map_groups(tiles, ["lead", *TILE], partial(_compare_tile, scheme), "node long, root long")
+    return map_groups(
+        tiles, ["lead", *TILE], partial(_compare_tile, scheme), "node long, root long"
+    )
 
 
-def _unpack(parts: list[bytes], kind: np.dtype = SHINGLE_TYPE) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), kind)
+def _unpack(packed: bytes, kind: np.dtype = SHINGLE_TYPE) -> np.ndarray:
+    return np.frombuffer(packed, kind)
 
 
 def _sign(scheme: PartEnum, sets: Iterator[tuple]) -> Iterator[tuple]:
-    def sign(node: int, size: int, shingles: list[bytes], frequencies: list[bytes]) -> tuple:
+    def sign(node: int, size: int, shingles: bytes, frequencies: bytes) -> tuple:
         shared, counts = _unpack(shingles), _unpack(frequencies, FREQUENCY_TYPE)
         # The fraction from the node makes equally typical sets agree on one pivot.
         typicality = np.log(counts, dtype=float).sum() / size + node % 1_000_003 * 1e-12
@@ -210,18 +210,20 @@ def _compare_tile(scheme: PartEnum, tile: pa.Table) -> tuple[np.ndarray, np.ndar
 
 
 def _ragged(side: pa.Table) -> Ragged:
-    parts = side["shingles"].combine_chunks().flatten().to_pylist()
-    return Ragged(_unpack(parts), offsets_of(side["shared"].to_numpy()))
+    packed = b"".join(side["shingles"].to_pylist())
+    return Ragged(_unpack(packed), offsets_of(side["shared"].to_numpy()))
 
 
 def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """The size of each intersection of a left and a right set, by products of incidence matrices."""
+    """The overlap of each left set with each right one, by products of incidence matrices."""
     common = np.intersect1d(left.values, right.values)
 
     def incidences(sets: Ragged) -> Iterator[np.ndarray]:
         held = np.isin(sets.values, common)
         rows = sets.owners[held]
-        product, columns = np.divmod(np.searchsorted(common, sets.values[held]), _SHINGLES_PER_PRODUCT)
+        product, columns = np.divmod(
+            np.searchsorted(common, sets.values[held]), _SHINGLES_PER_PRODUCT
+        )
         for number in range(-(-len(common) // _SHINGLES_PER_PRODUCT)):
             matrix = np.zeros((len(sets.lengths), _SHINGLES_PER_PRODUCT), np.float32)
             matrix[rows[product == number], columns[product == number]] = 1

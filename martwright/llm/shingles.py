@@ -7,7 +7,7 @@ for each would take several times the space of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -17,15 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.kernels.arrays import (
-    Ragged,
-    gram_hashes,
-    mix,
-    offsets_of,
-    run_offsets,
-    word_hashes,
-)
-from martwright.llm.runtime import in_chunks, map_groups, map_to_columns
+from martwright.llm.kernels.arrays import gram_hashes, mix, offsets_of, run_offsets, word_hashes
+from martwright.llm.runtime import in_chunks, map_groups, map_to_columns, store, stored
 
 SHINGLE_TYPE = np.dtype("<u8")
 FREQUENCY_TYPE = np.dtype("<u2")
@@ -40,7 +33,9 @@ _SAMPLE_SHARE = 1 / 256
 _MIN_SAMPLED_TEXTS = 4
 _MAX_COMMON_SHINGLES = 1 << 20
 
-_BLOCK_SCHEMA = "bucket long, nodes binary, sizes binary, counts binary, shingles binary"
+# A block packs these facts of its entries. A set's size stands in one of its entries, else 0.
+_ENTRY = {"node": "<i8", "size": "<u4", "shingle": SHINGLE_TYPE}
+_COUNTED_ENTRY = {**_ENTRY, "frequency": FREQUENCY_TYPE}
 
 
 def shingle_sets(texts: Sequence[bytes], words: int) -> list[np.ndarray]:
@@ -57,28 +52,35 @@ def shingle_sets(texts: Sequence[bytes], words: int) -> list[np.ndarray]:
     return [shingles(start, end) for start, end in pairwise(hashed.offsets.tolist())]
 
 
-def shared_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """The shingles that each text shares with others, in any number of parts per text.
+@stored
+def shared_shingles(
+    texts: DataFrame, words: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """For each ``node`` with words: the ``size`` of its set, and how many shingles are ``shared``.
 
-    ``texts`` has ``node``, ``content`` and ``n_bytes``. A part has the ``node``, the ``size`` of its
-    whole set, packed ``shingles`` and their ``frequencies``. Every text with words has a part.
+    ``texts`` has ``node``, ``content`` and ``n_bytes``. Where ``wanted(size, shared)`` holds, the
+    row also has those ``shingles`` and their ``frequencies``, packed; elsewhere both are empty.
 
-    Whether a shingle is shared is decided over all texts. Its frequency is the same in every part
+    Whether a shingle is shared is decided over all texts. Its frequency is the same in every set
     and serves only to tell rare from common; for the commonest it is an estimate.
     """
     buckets = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
     contents = texts.select("node", "content")
     common = _common_shingles(contents, words)
-    blocks = map_to_columns(contents, partial(_deal, words, buckets, common), _BLOCK_SCHEMA)
-    schema = "node long, size long, shingles binary, frequencies binary"
-    return map_groups(blocks, ["bucket"], partial(_count_bucket, common), schema)
+    by_shingle = map_to_columns(contents, partial(_deal, words, buckets, common), _schema(_ENTRY))
+    count = partial(_count_bucket, buckets, common)
+    by_node = store(map_groups(by_shingle, ["bucket"], count, _schema(_COUNTED_ENTRY)))
+    schema = "node long, size long, shared long, shingles binary, frequencies binary"
+    return map_groups(by_node, ["bucket"], partial(_gather_sets, wanted), schema)
 
 
 def _common_shingles(contents: DataFrame, words: int) -> Broadcast:
     """The sorted shingles that a great many texts hold, and their estimated frequencies."""
 
     def each_shingle(texts: Iterator[tuple]) -> Iterator[list]:
-        for chunk in in_chunks(_sets_of(words, texts), lambda row: len(row[1]), _SHINGLES_PER_FLUSH):
+        for chunk in in_chunks(
+            _sets_of(words, texts), lambda row: len(row[1]), _SHINGLES_PER_FLUSH
+        ):
             yield [np.concatenate([shingles for _, shingles in chunk]).view(np.int64)]
 
     sampled = map_to_columns(contents.sample(_SAMPLE_SHARE, seed=1), each_shingle, "shingle long")
@@ -109,43 +111,61 @@ def _deal(words: int, buckets: int, common: Broadcast, texts: Iterator[tuple]) -
     """Pack shingles by bucket. Common ones are known to be shared, so they are spread by text."""
     for chunk in in_chunks(_sets_of(words, texts), lambda row: len(row[1]), _SHINGLES_PER_FLUSH):
         nodes, sets = zip(*chunk)
-        nodes = np.array(nodes, SHINGLE_TYPE)
-        sets = Ragged(np.concatenate(sets), offsets_of([len(each) for each in sets]))
-        owners = sets.owners
-        keys = np.where(_estimates(common, sets.values) > 0, mix(nodes)[owners], sets.values)
-        bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, owners = bucket[order].astype(np.int64), owners[order]
-
-        runs = run_offsets(bucket * len(nodes) + owners)
-        run_owners = owners[runs[:-1]]
-        blocks = run_offsets(bucket[runs[:-1]])
-        yield (
-            bucket[runs[blocks[:-1]]],
-            _packed(nodes[run_owners], blocks),
-            _packed(sets.lengths[run_owners].astype("<u4"), blocks),
-            _packed(np.diff(runs).astype("<u4"), blocks),
-            _packed(sets.values[order], runs[blocks]),
-        )
-
-
-def _count_bucket(common: Broadcast, blocks: pa.Table) -> tuple:
-    nodes, sizes, counts, shingles = (
-        np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
-        for name, kind in dict(nodes="<i8", sizes="<u4", counts="<u4", shingles=SHINGLE_TYPE).items()
-    )
+        lengths, shingles = np.array([len(each) for each in sets]), np.concatenate(sets)
+        nodes, sizes = np.repeat(nodes, lengths), np.zeros(len(shingles), _ENTRY["size"])
+        sizes[offsets_of(lengths)[:-1][lengths > 0]] = lengths[lengths > 0]
+        keys = np.where(_estimates(common, shingles) > 0, mix(nodes.view(np.uint64)), shingles)
+        yield _to_blocks(keys, buckets, nodes, sizes, shingles)
+
+
+def _count_bucket(buckets: int, common: Broadcast, blocks: pa.Table) -> tuple:
+    """Count a bucket's shingles, and pack the shared ones and the sizes by text."""
+    nodes, sizes, shingles = _from_blocks(blocks, _ENTRY)
     order = np.argsort(shingles)
     repeats = np.diff(run_offsets(shingles[order]))
     frequencies = _estimates(common, shingles)
     frequencies[order] += np.repeat(repeats, repeats) * (frequencies[order] == 0)
+    frequencies = frequencies.clip(max=np.iinfo(FREQUENCY_TYPE).max).astype(FREQUENCY_TYPE)
+
+    kept = np.flatnonzero((frequencies > 1) | (sizes > 0))
+    entries = (column[kept] for column in (nodes, sizes, shingles, frequencies))
+    return _to_blocks(mix(nodes[kept].view(np.uint64)), buckets, *entries)
+
+
+def _gather_sets(wanted: Callable, blocks: pa.Table) -> tuple:
+    entries = _from_blocks(blocks, _COUNTED_ENTRY)
+    order = np.argsort(entries[0])
+    nodes, sizes, shingles, frequencies = (column[order] for column in entries)
+    runs, is_shared = run_offsets(nodes), frequencies > 1
+    sizes, shared = (np.add.reduceat(x, runs[:-1], dtype=np.int64) for x in (sizes, is_shared))
+    chosen = wanted(sizes, shared)
+    kept, offsets = is_shared & np.repeat(chosen, np.diff(runs)), offsets_of(shared * chosen)
+    return nodes[runs[:-1]], sizes, shared, *(
+        _packed(x[kept], offsets) for x in (shingles, frequencies)
+    )
+
+
+def _schema(entry: dict) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in entry)])
+
+
+def _to_blocks(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple:
+    """One block for each bucket that the entries' keys fall in."""
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    runs = run_offsets(bucket[order])
+    return bucket[order[runs[:-1]]], *(_packed(column[order], runs) for column in columns)
+
 
-    shared = np.flatnonzero(frequencies > 1)
-    parts = np.searchsorted(shared, offsets_of(counts))
-    frequencies = frequencies[shared].clip(max=np.iinfo(FREQUENCY_TYPE).max).astype(FREQUENCY_TYPE)
-    return nodes, sizes, _packed(shingles[shared], parts), _packed(frequencies, parts)
+def _from_blocks(blocks: pa.Table, entry: dict) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in entry.items()]
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each stretch of ``values`` between two offsets."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    buffers = [
+        None,
+        pa.py_buffer((offsets * values.itemsize).astype(np.int32)),
+        pa.py_buffer(values),
+    ]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
