@@ -9,6 +9,7 @@ smaller and follows a larger one.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from martwright.llm.kernels.arrays import run_offsets
 
@@ -65,89 +66,98 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
         return order
 
     smaller = _classify(symbols)
-    is_leftmost = smaller & ~np.roll(smaller, 1)
-    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
-    buckets = _Buckets(symbols, smaller, counts)
-
-    by_substring = buckets.induce(leftmost[np.argsort(symbols[leftmost], kind="stable")])
-    names = _name_substrings(symbols, leftmost, by_substring[is_leftmost[by_substring]])
-    return buckets.induce(leftmost[_sort_suffixes(names)])
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    in_order = leftmost[_sort_suffixes(_name_substrings(symbols, leftmost, len(counts)))]
+    return _induce(symbols, smaller, counts, in_order)
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller. The first different symbol decides for a whole run."""
-    runs = run_offsets(symbols)
-    heads = symbols[runs[:-1]]
-    return np.repeat(np.append(heads[:-1] < heads[1:], True), np.diff(runs))
+    smaller = np.append(symbols[:-1] < symbols[1:], True)
+    undecided = np.flatnonzero(symbols[:-1] == symbols[1:])
+    runs = run_offsets(undecided - np.arange(len(undecided)))
+    smaller[undecided] = np.repeat(smaller[undecided[runs[1:] - 1] + 1], np.diff(runs))
+    return smaller
 
 
-def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """In text order, the rank of each stretch from one leftmost-smaller position to the next."""
-    by_position = np.zeros(len(symbols), np.int32)
-    by_position[leftmost[:-1]] = np.diff(leftmost)
-    spans = by_position[ordered]
+def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, alphabet: int) -> np.ndarray:
+    """The rank of each stretch from one leftmost-smaller position to the next, both included.
 
-    equals_next = spans[:-1] == spans[1:]
-    open_pairs, depth = np.flatnonzero(equals_next), 0
-    while len(open_pairs):
-        same = symbols[ordered[open_pairs] + depth] == symbols[ordered[open_pairs + 1] + depth]
-        equals_next[open_pairs] = same
-        open_pairs = open_pairs[same & (spans[open_pairs] > depth)]
-        depth += 1
-
-    ranks = np.concatenate([[0], np.cumsum(~equals_next)])
-    by_position[ordered] = ranks
-    return by_position[leftmost].astype(np.min_scalar_type(ranks[-1]))
-
-
-class _Buckets:
-    """The suffix array's slots: one bucket per first symbol, its larger suffixes in front."""
-
-    def __init__(self, symbols: np.ndarray, smaller: np.ndarray, counts: np.ndarray) -> None:
-        self.symbols = symbols
-        self.ends = np.cumsum(counts)
-        self.starts = self.ends - counts
-        self.follows_smaller = np.concatenate([[False], smaller[:-1]])
-        self.follows_larger = np.concatenate([[False], ~smaller[:-1]])
-        smaller_counts = np.bincount(symbols[smaller], minlength=len(counts))
-        halves = np.column_stack([counts - smaller_counts, smaller_counts]).ravel()
-        self.holds_larger = np.repeat(np.tile([True, False], len(counts)), halves)
-
-    def induce(self, seeds: np.ndarray) -> np.ndarray:
-        """Order all suffixes from the leftmost-smaller ones: first the larger, then the smaller."""
-        # Position 0 follows nothing, so it fills the slots that the first scan has to pass over.
-        slots = np.where(self.holds_larger, np.int32(_EMPTY), np.int32(0))
-        first = self.symbols[seeds]
-        seeds_so_far = np.cumsum(np.bincount(first, minlength=len(self.ends)))
-        slots[(self.ends - seeds_so_far)[first] + np.arange(len(seeds))] = seeds
-        self._scan(slots, self.starts.copy(), self.follows_larger)
-
-        slots = np.where(self.holds_larger, slots, np.int32(_EMPTY))[::-1].copy()
-        slots[-1] = len(slots) - 1
-        self._scan(slots, len(slots) - self.ends, self.follows_smaller)
-        return slots[::-1]
-
-    def _scan(self, slots: np.ndarray, heads: np.ndarray, wanted: np.ndarray) -> None:
-        """Pass over the slots once, appending each suffix's wanted predecessor to its bucket.
-
-        The slots up to the next empty one are final, so each step handles all of them at once.
-        """
-        cursor, lookahead, counting = 0, 64, np.arange(len(slots))
-        while cursor < len(slots):
-            ready = slots[cursor : cursor + lookahead]
-            gap = ready.argmin()
-            if ready[gap] == _EMPTY:
-                ready = ready[:gap]
-            cursor += len(ready)
-            lookahead = max(4 * len(ready), lookahead // 2, 64)
-
-            found = ready.compress(wanted.take(ready)) - 1
-            first = self.symbols.take(found)
-            order = first.argsort(kind="stable")
-            first = first.take(order)
-            runs = run_offsets(first)
-            run_starts, sizes = runs[:-1], runs[1:] - runs[:-1]
-            buckets = first.take(run_starts)
-            free = heads.take(buckets)
-            slots[(free - run_starts).repeat(sizes) + counting[: len(found)]] = found.take(order)
-            heads[buckets] = free + sizes
+    This is a radix sort whose digits are as many symbols as fit in an integer. A stretch sorts
+    after the longer ones that begin like it, so a digit is filled up with a symbol above all
+    others.
+    """
+    bits = alphabet.bit_length()
+    per_digit = 63 // bits
+    lengths = np.diff(leftmost, append=leftmost[-1]) + 1
+    reaching = [np.arange(len(leftmost))]
+    while len(longer := reaching[-1][lengths[reaching[-1]] > len(reaching) * per_digit]):
+        reaching.append(longer)
+
+    names = np.zeros(len(leftmost), np.int64)
+    for number, chosen in reversed(list(enumerate(reaching))):
+        starts, digits = leftmost[chosen] + number * per_digit, np.zeros(len(chosen), np.int64)
+        for place in range(per_digit):
+            digits = digits << bits | symbols.take(starts + place, mode="clip")
+        digits |= (1 << bits * np.maximum((number + 1) * per_digit - lengths[chosen], 0)) - 1
+        names[chosen] = _ranks(_ranks(digits) * len(leftmost) + names[chosen])
+    return names.astype(np.min_scalar_type(names.max()))
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Dense ranks from 0. Only the distinct values are sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    ranks = np.empty(len(encoded.dictionary), np.int64)
+    ranks[encoded.dictionary.to_numpy().argsort()] = np.arange(len(ranks))
+    return ranks.take(encoded.indices.to_numpy())
+
+
+def _induce(
+    symbols: np.ndarray, smaller: np.ndarray, counts: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
+    """Order all suffixes from the sorted leftmost-smaller ones: first the larger, then the smaller.
+
+    The slots form one bucket per first symbol, with its larger suffixes in front.
+    """
+    ends = np.cumsum(counts)
+    smaller_counts = np.bincount(symbols.compress(smaller), minlength=len(counts))
+    halves = np.column_stack([counts - smaller_counts, smaller_counts]).ravel()
+    holds_larger = np.repeat(np.tile([True, False], len(counts)), halves)
+
+    # Position 0 follows nothing, so it fills the slots that the first scan has to pass over.
+    slots = np.where(holds_larger, np.int32(_EMPTY), np.int32(0))
+    first = symbols.take(seeds)
+    seeds_so_far = np.cumsum(np.bincount(first, minlength=len(counts)))
+    slots[(ends - seeds_so_far).take(first) + np.arange(len(seeds))] = seeds
+    _scan(symbols, slots, ends - counts, wanted=np.append(False, ~smaller[:-1]))
+
+    slots = np.where(holds_larger, slots, np.int32(_EMPTY))[::-1].copy()
+    slots[-1] = len(slots) - 1
+    _scan(symbols, slots, len(slots) - ends, wanted=np.append(False, smaller[:-1]))
+    return slots[::-1].copy()
+
+
+def _scan(symbols: np.ndarray, slots: np.ndarray, heads: np.ndarray, wanted: np.ndarray) -> None:
+    """Pass over the slots once, appending each suffix's wanted predecessor to its bucket.
+
+    The slots up to the next empty one are final, so each step handles all of them at once.
+    """
+    cursor, lookahead, counting = 0, 64, np.arange(len(slots))
+    while cursor < len(slots):
+        ready = slots[cursor : cursor + lookahead]
+        gap = ready.argmin()
+        if ready[gap] == _EMPTY:
+            ready = ready[:gap]
+        cursor += len(ready)
+        lookahead = max(4 * len(ready), lookahead // 2, 64)
+
+        found = ready.compress(wanted.take(ready)) - 1
+        first = symbols.take(found)
+        order = first.argsort(kind="stable")
+        first = first.take(order)
+        runs = run_offsets(first)
+        run_starts, sizes = runs[:-1], runs[1:] - runs[:-1]
+        buckets = first.take(run_starts)
+        free = heads.take(buckets)
+        slots[(free - run_starts).repeat(sizes) + counting[: len(found)]] = found.take(order)
+        heads[buckets] = free + sizes

@@ -17,7 +17,7 @@ from martwright.llm.rows import ROW, unwrap
 from martwright.llm.runtime import stored
 
 # Indexing takes about 70 bytes of memory per byte of the shard.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1_500_000
 
 
 def remove_repeated_bytes(
@@ -29,9 +29,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte of ``text`` covered by a ``min_bytes`` string that also starts elsewhere.
 
-    Every occurrence goes, the first too. Strings are judged on the input. They may overlap or lie in
-    one document, but never cross documents. The last two parameters bound a task's memory and don't
-    change the result.
+    Every occurrence goes, the first too. Strings are judged on the input. They may overlap or lie
+    in one document, but never cross documents. The last two parameters bound a task's memory and
+    don't change the result.
 
     Every row is returned, with its other columns and with these, which replace any of their name:
 
