@@ -35,6 +35,8 @@ MAX_EXAMPLES = 20_000
 _EXAMPLES_PER_SHARD = 2000
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 19
+# Changes to the state travel as whole multiples of this, which add up alike in any order.
+_STATE_STEP = 2.0**-32
 
 _DITTO = word_hashes([b"<ditto>"]).values[0]
 _SPACE, _WORD, _SIGN = range(3)
@@ -110,7 +112,9 @@ class Ftrl:
         shrunk = z - z.clip(-self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, columns: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, columns: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Learn from one example. ``state`` holds ``z`` and ``n`` for every column."""
         z, n = state[columns].T
         weights = self.weights(z, n)
@@ -135,7 +139,8 @@ class QualityModel:
         repeated rows get equal ones. An empty table gives an empty table. Nothing is shuffled.
         """
         supply_package(documents.sparkSession)
-        features, weights = self.features, documents.sparkSession.sparkContext.broadcast(self.weights)
+        features = self.features
+        weights = documents.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
@@ -169,7 +174,7 @@ def train_quality_model(
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
-    """Learn ``labels.quality``, 0 or 1, from the ``text`` of the documents with the same ``doc_id``.
+    """Learn ``labels.quality``, 0 or 1, from the ``text`` with the same ``doc_id``.
 
     At most ``max_examples`` labels are used, drawn by a hash of the id; that bounds what is
     broadcast to find their texts. Labels that are null, not 0 or 1, or without a document are
@@ -190,17 +195,15 @@ def train_quality_model(
     for _ in range(ftrl.epochs if count else 0):
         start = documents.sparkSession.sparkContext.broadcast(state)
         learn = partial(_learn_shard, features, ftrl, start)
-        changes = map_groups(sharded, ["shard"], learn, "feature int, z double, n double")
-        # Decimals add up to the same sum in any order.
-        sums = (F.sum(F.col(c).cast("decimal(18,10)")).cast("double").alias(c) for c in "zn")
-        summed = changes.groupBy("feature").agg(*sums).toArrow()
-        state[summed["feature"].to_numpy()] += np.column_stack([summed["z"], summed["n"]]) / shards
+        changes = map_groups(sharded, ["shard"], learn, "feature int, z long, n long")
+        feature, *sums = changes.groupBy("feature").sum("z", "n").toArrow().columns
+        state[feature.to_numpy()] += np.column_stack(sums) * _STATE_STEP / shards
         start.destroy()
     return QualityModel(features, ftrl.weights(*state.T), count)
 
 
 def _learn_shard(features: Features, ftrl: Ftrl, start: Broadcast, shard: pa.Table) -> tuple:
-    """The columns whose state the shard's examples change, and by how much."""
+    """The columns whose state the shard's examples change, and by how many steps."""
     shard = shard.sort_by("turn")
     rows = []
     for chunk in in_chunks(shard["content"].to_pylist(), len, _TEXT_BYTES_AT_ONCE):
@@ -212,7 +215,7 @@ def _learn_shard(features: Features, ftrl: Ftrl, start: Broadcast, shard: pa.Tab
             ftrl.update(state, columns, values, label)
     state -= start.value
     changed = np.flatnonzero(state.any(axis=1))
-    return changed, state[changed, 0], state[changed, 1]
+    return changed, *np.rint(state[changed] / _STATE_STEP).astype(np.int64).T
 
 
 def _word_and_sign_hashes(texts: Sequence[bytes]) -> Ragged:
