@@ -1,9 +1,9 @@
 """Dealing a corpus into shards for exact substring search, and cutting out what the search finds.
 
 An index of a shard finds only the repeats within it, and searching every shard for every document
-takes quadratic time. So texts are cut into overlapping pieces, such that all occurrences of a window
-lie in pieces with one *anchor*, and a shard is a set of anchors. No repeat is lost, and no index is
-large:
+takes quadratic time. So texts are cut into overlapping pieces, such that all occurrences of a
+window lie in pieces with one *anchor*, and a shard is a set of anchors. No repeat is lost, and no
+index is large:
 
 - A piece whose anchor occurs nowhere else holds no repeat, and is never moved.
 - Equal pieces are folded into one with a number of ``copies``, before they are shuffled.
@@ -39,11 +39,13 @@ from martwright.operators.joins import lookup, union_all
 
 MAX_PIECES_PER_ANCHOR = 2000
 
-SPAN_SCHEMA = "id_hash long, text_hash long, start int, end int"
+_KEY_SCHEMA = "id_hash long, text_hash long"
+
+SPAN_SCHEMA = f"{_KEY_SCHEMA}, start int, end int"
 FINDING_SCHEMA = "anchor long, digest long, start int, end int"
 
-_PIECE_SCHEMA = "id_hash long, text_hash long, position int, anchor long, content binary"
-_MARK_SCHEMA = "id_hash long, text_hash long, position int, length int, anchor long, periodic boolean"
+_PIECE_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor long, content binary"
+_MARK_SCHEMA = f"{_KEY_SCHEMA}, position int, length int, anchor long, periodic boolean"
 _CUT_SCHEMA = "kept binary, spans array<struct<start: long, end: long>>, n_removed long"
 _TEXT_BYTES_AT_ONCE = 1 << 19
 
@@ -78,7 +80,7 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class SharedPieces:
-    """The pieces that may hold a repeat: each ``distinct`` one, and the ``places`` where they lie."""
+    """The pieces that may hold a repeat: each ``distinct`` one, and all their ``places``."""
 
     distinct: DataFrame
     places: DataFrame
@@ -151,7 +153,7 @@ def cut_spans(
         def cut_one(text: pa.Scalar, starts: pa.Scalar, ends: pa.Scalar) -> tuple:
             if not starts.is_valid:
                 return None, [], 0
-            merged = _merge(starts.values.to_numpy(), ends.values.to_numpy())
+            merged = merge_spans(starts.values.to_numpy(), ends.values.to_numpy())
             return remove(text.as_py(), merged), merged, sum(end - start for start, end in merged)
 
         return pa.array(map(cut_one, texts, starts, ends), result_type, size=len(texts))
@@ -171,15 +173,18 @@ def between(spans: Iterable[tuple[int, int]], length: int) -> Spans:
     return list(zip(edges[::2], edges[1::2]))
 
 
-def _merge(starts: np.ndarray, ends: np.ndarray) -> Spans:
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> Spans:
     """Join spans, given in order of their starts, that overlap or touch."""
     reach = np.maximum.accumulate(ends)
     apart = starts[1:] > reach[:-1]
-    return list(zip(starts[np.append(True, apart)].tolist(), reach[np.append(apart, True)].tolist()))
+    firsts, lasts = np.append(True, apart), np.append(apart, True)
+    return list(zip(starts[firsts].tolist(), reach[lasts].tolist()))
 
 
 @stored
-def _candidate_pieces(documents: DataFrame, unit: Unit, window: int, anchor_length: int) -> DataFrame:
+def _candidate_pieces(
+    documents: DataFrame, unit: Unit, window: int, anchor_length: int
+) -> DataFrame:
     """The pieces whose anchor comes again. Anchors are counted before any text is moved."""
     texts = documents.select(*document_key(), utf8("text").alias("content"))
     marks = store(map_to_columns(texts, partial(_mark, unit, window, anchor_length), _MARK_SCHEMA))
@@ -199,7 +204,9 @@ def _with_digest(pieces: DataFrame) -> DataFrame:
 
 
 def _fold(places: DataFrame) -> DataFrame:
-    return store(_with_digest(places.groupBy("anchor", "content").agg(F.count("*").alias("copies"))))
+    return store(
+        _with_digest(places.groupBy("anchor", "content").agg(F.count("*").alias("copies")))
+    )
 
 
 def _mark(unit: Unit, window: int, anchor_length: int, texts: Iterator[tuple]) -> Iterator[tuple]:
@@ -224,4 +231,5 @@ def _recut(unit: Unit, window: int, anchor_length: int, pieces: Iterator[tuple])
         for finer in cut_pieces(unit.symbols(contents), window, anchor_length):
             for piece, start, length, anchor, _ in zip(*(column.tolist() for column in finer)):
                 *key, position, _ = chunk[piece]
-                yield *key, position + start, anchor, unit.join(units[piece][start : start + length])
+                content = unit.join(units[piece][start : start + length])
+                yield *key, position + start, anchor, content

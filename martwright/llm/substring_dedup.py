@@ -1,10 +1,10 @@
 """Removing repeated runs of words by streaming text through suffix automata of reference shards.
 
-The reference is the corpus itself, reduced to the distinct pieces that may hold a repeat. The shards
-of its most copied pieces are broadcast, up to a fixed size, and the documents' text is streamed
-through them where it lies: boilerplate, the hottest key of a corpus, needs no join. A reference that
-grows with the corpus cannot all be broadcast, so each further automaton stays in the task that built
-it, and the text that can match it is streamed there.
+The reference is the corpus itself, reduced to the distinct pieces that may hold a repeat. The
+shards of its most copied pieces are broadcast, up to a fixed size, and the documents' text is
+streamed through them where it lies: boilerplate, the hottest key of a corpus, needs no join. A
+reference that grows with the corpus cannot all be broadcast, so each further automaton stays in the
+task that built it, and the text that can match it is streamed there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -54,7 +54,9 @@ def remove_repeated_words(
     A null, empty or shorter text stays as it is. Repeated rows are copies of each other. ``doc_id``
     may be null or repeat. An empty table gives an empty table.
     """
-    spans = _repeated_spans(documents, min_words, broadcast_bytes, shard_bytes, max_pieces_per_anchor)
+    spans = _repeated_spans(
+        documents, min_words, broadcast_bytes, shard_bytes, max_pieces_per_anchor
+    )
     cuts = passages.cut_spans(documents, spans, _remove)
     text = F.when(F.col(ROW)["text"].isNotNull(), F.col("kept").cast("string"))
     return unwrap(cuts, text=text, removed_spans=F.col("spans"), n_removed=F.col("n_removed"))
@@ -62,7 +64,11 @@ def remove_repeated_words(
 
 @stored
 def _repeated_spans(
-    documents: DataFrame, min_words: int, broadcast_bytes: int, shard_bytes: int, max_per_anchor: int
+    documents: DataFrame,
+    min_words: int,
+    broadcast_bytes: int,
+    shard_bytes: int,
+    max_per_anchor: int,
 ) -> DataFrame:
     pieces = passages.shared_pieces(documents, passages.WORDS, min_words, max_per_anchor)
     anchors = _most_copied_anchors(pieces.distinct, broadcast_bytes)
@@ -105,7 +111,15 @@ def _match_broadcast(pieces: SharedPieces, min_words: int, shard_bytes: int) ->
                 yield *key, position + start, position + end
 
     places = pieces.places.select(*DOCUMENT_KEY, "position", "anchor", "content")
-    return map_rows(places, stream, passages.SPAN_SCHEMA)
+    return map_rows(places, lambda rows: _merge_neighbours(stream(rows)), passages.SPAN_SCHEMA)
+
+
+def _merge_neighbours(spans: Iterator[tuple]) -> Iterator[tuple]:
+    """Merge the spans of a document's pieces, which are stored together, before the shuffle."""
+    for key, same_document in groupby(spans, lambda span: span[:2]):
+        starts, ends = np.array(sorted({span[2:] for span in same_document})).T
+        for span in passages.merge_spans(starts, ends):
+            yield *key, *span
 
 
 def _automaton_of(shard: list[Piece]) -> SuffixAutomaton:
