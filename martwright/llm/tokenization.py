@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import os
+import re
+import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import chain, islice
+from functools import lru_cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,16 @@ from martwright.storage.files import Folder
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_CHARACTERS_AT_ONCE = 2 << 20
-_ENCODED_AT_ONCE = 2048
-# About 100 MB in each Python worker.
+_CHARACTERS_AT_ONCE = 3 << 20
+# About 100 MB in each task.
 _WORDS_REMEMBERED = 650_000
 _PROBE = " It's 12 o'clock,\tAnn.\r\n\nCafés  open\x0bsoon! "
 
+# A plain word is a run of Latin-1 letters, perhaps followed by some of these signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SIGNS = '.,:;!?")*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_SIGNS}]*)")
+
 
 def tokenize_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False
@@ -33,25 +40,27 @@ def tokenize_documents(
     """Encode each whole ``text``, append ``end_id``, and cut what is longer than ``max_tokens``.
 
     ``tokenizer_path`` names a JSON file of the ``tokenizers`` library: a local path, or a URI that
-    Spark can read. It need not exist on the executors. ``by_word`` is for tokenizers that drop white
-    space and never look across it; each worker then encodes a word once and remembers its ids.
+    Spark can read. It need not exist on the executors. ``by_word`` is for tokenizers that drop
+    white space and never look across it; each task then encodes a word once and remembers its
+    ids.
 
     The result has one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
-    before it), ``length`` and ``token_ids`` (little-endian unsigned 32-bit integers). A null or empty
-    text is one piece that holds ``end_id``. Rows with null or repeated ids are encoded like others.
-    Other columns are ignored, and an empty table gives an empty table.
+    before it), ``length`` and ``token_ids`` (little-endian unsigned 32-bit integers). A null or
+    empty text is one piece that holds ``end_id``. Rows with null or repeated ids are encoded like
+    others. Other columns are ignored, and an empty table gives an empty table.
     """
     spark = documents.sparkSession
-    location = tokenizer_path if ":/" in tokenizer_path else f"file:{os.path.abspath(tokenizer_path)}"
-    folder, _, name = location.rpartition("/")
+    if ":/" not in tokenizer_path:
+        tokenizer_path = f"file:{os.path.abspath(tokenizer_path)}"
+    folder, _, name = tokenizer_path.rpartition("/")
     definition = Folder(spark, folder).read_text(name)
     if by_word:
-        _require_separate_words(_Encoder(definition))
+        _require_separate_words(_encoder_of(definition))
     shared = spark.sparkContext.broadcast(definition)
-    end, width = np.array(end_id, TOKEN_TYPE).tobytes(), TOKEN_TYPE.itemsize
+    end, width = _packed([end_id]), TOKEN_TYPE.itemsize
 
     def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _encoder_of(shared.value)
+        encoder = _encoder_of(shared.value).with_own_memory()
         encode = encoder.encode_by_word if by_word else encoder.encode
         for chunk in in_chunks(rows, lambda row: len(row[1]), _CHARACTERS_AT_ONCE):
             ids, texts = zip(*chunk)
@@ -61,7 +70,9 @@ def tokenize_documents(
                     part = tokens[start * width : (start + max_tokens) * width]
                     yield doc_id, piece, start, len(part) // width, part
 
-    texts = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    texts = documents.select(
+        "doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    )
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, token_ids binary"
     return map_rows(texts, pieces, schema)
 
@@ -75,37 +86,70 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._known: dict[str, bytes] = {}
+        self._spelling = self._letter_spelling()
+
+    def with_own_memory(self) -> _Encoder:
+        """A copy that remembers words only for as long as it lives."""
+        encoder = copy.copy(self)
+        encoder._known = {}
+        return encoder
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, straight from the tokenizer."""
-        packed = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = list(texts[start : start + _ENCODED_AT_ONCE])
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            content = np.fromiter(chain.from_iterable(ids), TOKEN_TYPE).tobytes()
-            packed += _split(content, offsets_of(list(map(len, ids))) * TOKEN_TYPE.itemsize)
-        return packed
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [_packed(encode([text])[0].ids) for text in texts]
 
     def encode_by_word(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, put together from those of its words."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        encoded = dict(zip(new, self.encode([word.decode() for word in new])))
-        ids = pa.array(list(map(self._known.get, distinct, map(encoded.get, distinct))), pa.binary())
-        # Frequent words come early, so a full memory is left as it is.
-        self._known.update(islice(encoded.items(), _WORDS_REMEMBERED - len(self._known)))
+        words = split.flatten().dictionary_encode()
+        distinct, known = words.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known.get
+        ids = pa.array([known(word) or self._learn(word) for word in distinct], pa.binary())
 
         in_order = ids.take(words.indices)
         word_offsets = offsets_of(pc.binary_length(in_order).to_numpy())
         return _split(in_order.buffers()[2].to_pybytes(), word_offsets[split.offsets.to_numpy()])
 
+    def _learn(self, word: str) -> bytes:
+        """Encode a new word. Frequent words come early, so a full memory is left as it is."""
+        if self._spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+            letters, signs = plain.groups()
+            ids = self._model_ids(letters.translate(self._spelling))
+            if signs:
+                ids += self._known.get(signs) or self._learn(signs)
+        else:
+            (ids,) = self.encode([word])
+        if len(self._known) < _WORDS_REMEMBERED:
+            self._known[word] = ids
+        return ids
+
+    def _model_ids(self, spelled: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(spelled)])
+
+    def _letter_spelling(self) -> dict[int, str] | None:
+        """How the tokenizer hands each letter to its model, if plain words can go there directly.
+
+        Normalising and splitting take three quarters of a word's time. They are skipped only if a
+        trial of all letters and signs shows that they merely respell letters and cut off the signs.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not normalizer or not splitter or any(set(a) <= set(_LETTERS + _SIGNS) for a in added):
+            return None
+        spelling = {
+            ord(letter): "".join(dict(splitter.pre_tokenize_str(normalizer.normalize_str(letter))))
+            for letter in _LETTERS
+        }
+        trials = list(product([_LETTERS, _LETTERS[::-1], *_LETTERS], ["", _SIGNS, *_SIGNS]))
+        direct = [self._model_ids(a.translate(spelling)) + self.encode([b])[0] for a, b in trials]
+        return spelling if direct == self.encode([a + b for a, b in trials]) else None
+
 
 @lru_cache(maxsize=1)
 def _encoder_of(definition: str) -> _Encoder:
-    """One encoder per worker, so that what it remembers serves the worker's later tasks."""
+    """A worker loads and tries out a tokenizer once, for all its tasks."""
     return _Encoder(definition)
 
 
@@ -114,6 +158,10 @@ def _require_separate_words(encoder: _Encoder) -> None:
         raise ValueError("This tokenizer's ids depend on white space, so it cannot encode by word")
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _split(content: bytes, offsets: np.ndarray) -> list[bytes]:
     edges = offsets.tolist()
     return [content[start:end] for start, end in zip(edges, edges[1:])]
