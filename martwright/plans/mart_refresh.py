@@ -17,8 +17,8 @@ from martwright.concurrency import run_together
 from martwright.functions.text import fingerprint
 from martwright.layout import DATA_COLUMNS, LINE_COLUMNS, SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
-from martwright.marts.model import DIMENSIONS, NEEDED_COLUMNS, SALES
-from martwright.operators.joins import lookup, union_all, without
+from martwright.marts.model import DIMENSIONS, SALES, line_columns
+from martwright.operators.joins import Lookup, lookup, sieve, union_all, without
 from martwright.operators.ordering import first_rows
 from martwright.sources.folder import MANIFEST
 from martwright.sources.records import LOADED
@@ -35,6 +35,7 @@ LAST_RUN = "last_run"
 _BY_MONTH = months("order_date")
 _LINE_KEY = ("order_date", *SOURCE_ORDER, "load_run")
 _FACT_COLUMNS = (*SOURCE_ORDER, "load_run", *SALES.columns)
+_SHORT_PRINT = "_short_print"
 
 
 @scratch_scope()
@@ -86,12 +87,11 @@ def _load(
     marked = lookup(lines, files.select("file_name"), ["file_name"], "left_semi").select(
         *LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT)
     )
-    fit = materialize(
-        screen(marked, date_formats).select(*SOURCE_ORDER, *NEEDED_COLUMNS, FINGERPRINT)
-    )
+    screened = screen(marked, date_formats)
+    fit = materialize(screened.select(*SOURCE_ORDER, *line_columns(DIMENSIONS)))
     stored = {mart: store.read(mart.name) for mart in DIMENSIONS if mart.name in store}
     used = dimensions(fit, stored=stored)
-    keyed = full_key_fact(fit, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
+    keyed = full_key_fact(screened, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
 
     days = fit.groupBy("file_name").agg(F.collect_set(F.struct("order_date")).alias("days"))
     processed = files.join(days, "file_name", "left").withColumn("load_run", load_run)
@@ -102,7 +102,7 @@ def _load(
     with store.transaction() as changes:
         run_together(
             store.spark,
-            lambda: _update_fact(changes, materialize(keyed), pin(withdrawn), precedence),
+            lambda: _update_fact(store, changes, keyed, pin(withdrawn), precedence),
             lambda: changes.replace(PROCESSED_FILES, processed),
             lambda: changes.replace(
                 LAST_RUN, store.spark.range(1).select(load_run.alias("load_run"))
@@ -115,30 +115,56 @@ def _load(
 
 
 def _update_fact(
-    changes: Transaction, new: DataFrame, withdrawn: DataFrame, precedence: Sequence[str]
+    earlier: Snapshot,
+    changes: Transaction,
+    new: DataFrame,
+    withdrawn: DataFrame,
+    precedence: Sequence[str],
 ) -> None:
     """Exchange the lines of the ``withdrawn`` files and days for ``new`` ones.
 
-    Each set of duplicates that gains or loses a line elects its first one anew, and the fact
-    changes where the outcome does.
+    The new lines are shuffled once, into their months, and those without a copy go from there
+    straight into the fact. Each set of duplicates that gains or loses a line elects its first one
+    anew, and the fact changes where the outcome does.
     """
+    if LOADED_LINES in earlier:
+        changes.upsert(LOADED_LINES, new.limit(0), withdrawn, null_safe=True)
+    new = changes.append(LOADED_LINES, new, _BY_MONTH)
     near = union_all(rows.select("order_date") for rows in (new, withdrawn))
-    held = changes.read(LOADED_LINES, near) if LOADED_LINES in changes else new.limit(0)
-    files = withdrawn.select("file_name")
+    held = earlier.read(LOADED_LINES, near) if LOADED_LINES in earlier else new.limit(0)
+    new, held = (rows.withColumn(_SHORT_PRINT, F.xxhash64(FINGERPRINT)) for rows in (new, held))
+
+    files = withdrawn.select("file_name").distinct()
     leaving = lookup(held, files, ["file_name"], "left_semi")
-    affected = union_all(rows.select(FINGERPRINT) for rows in (new, leaving)).distinct()
-    before = materialize(lookup(held, materialize(affected), [FINGERPRINT], "left_semi"))
-    after = lookup(before, files, ["file_name"], "left_anti").unionByName(new)
+    leaving = materialize(leaving.select(*_LINE_KEY, _SHORT_PRINT))
+    contested = _contested(held, leaving, new)
+    new_rivals, sole = sieve(new, Lookup(contested, [_SHORT_PRINT]))
+    held_rivals, _ = sieve(held, Lookup(contested, [_SHORT_PRINT]))
+    before = materialize(lookup(held_rivals, contested, [_SHORT_PRINT], "left_semi"))
+    after = lookup(before, files, ["file_name"], "left_anti").unionByName(new_rivals)
 
     others = [column for column in _FACT_COLUMNS if column not in precedence]
     old_facts, new_facts = (
         materialize(first_rows(rows, [FINGERPRINT], precedence, others).select(*_FACT_COLUMNS))
         for rows in (before, after)
     )
-    dropped = materialize(without(old_facts, new_facts, _LINE_KEY).select(*_LINE_KEY))
+    outvoted = without(old_facts, new_facts, _LINE_KEY)
+    gone = lookup(leaving, contested, [_SHORT_PRINT], "left_anti")
+    dropped = materialize(union_all(rows.select(*_LINE_KEY) for rows in (outvoted, gone)))
     added = without(new_facts, old_facts, _LINE_KEY)
-    run_together(
-        changes.spark,
-        lambda: changes.upsert(SALES.name, added, dropped, _BY_MONTH, null_safe=True),
-        lambda: changes.upsert(LOADED_LINES, new, withdrawn, _BY_MONTH, null_safe=True),
+    changes.upsert(SALES.name, added, dropped, _BY_MONTH, null_safe=True)
+    changes.append(SALES.name, sole.select(*_FACT_COLUMNS), laid_out=True)
+
+
+def _contested(held: DataFrame, leaving: DataFrame, new: DataFrame) -> DataFrame:
+    """The short prints that several lines share, of which at least one is new or leaving.
+
+    Lines that share one by chance merely take part in the election, which compares fingerprints.
+    """
+    mentions = union_all(
+        rows.select(_SHORT_PRINT, F.lit(lines).alias("lines"), F.lit(moves).alias("moves"))
+        for rows, lines, moves in ((held, 1, False), (leaving, 0, True), (new, 1, True))
     )
+    is_contested = (F.sum("lines") > 1) & F.bool_or("moves")
+    judged = mentions.groupBy(_SHORT_PRINT).agg(is_contested.alias("is_contested"))
+    return materialize(judged.where("is_contested").select(_SHORT_PRINT))

@@ -12,13 +12,23 @@ from martwright.sources.dialects import QUOTED, Dialect
 from martwright.sources.folder import MANIFEST, read_new_files
 from martwright.sources.tables import LINES, REGISTER
 from martwright.storage.scratch import scratch_scope
-from martwright.storage.store import TableStore, hash_buckets
+from martwright.storage.store import OPEN_FILES, TableStore, bucket_count, hash_buckets
 
 
 def start_staging(store: TableStore, lines: DataFrame, register: DataFrame) -> TableStore:
-    """Fill a store with lines that were staged elsewhere, laid out for merges by file."""
-    tables = {LINES: lines, REGISTER: register}
-    return store.publish(tables, dict.fromkeys(tables, hash_buckets(store.spark, "file_name")))
+    """Fill a store with lines that were staged elsewhere, laid out for merges by file.
+
+    While they fill few enough partitions for a task to write side by side, they are not shuffled.
+    """
+    buckets = bucket_count(store.spark, lines.count())
+    by_file = hash_buckets(store.spark, "file_name", buckets)
+    with store.transaction() as changes:
+        run_together(
+            store.spark,
+            lambda: changes.replace(LINES, lines, by_file, laid_out=buckets <= OPEN_FILES),
+            lambda: changes.replace(REGISTER, register, by_file),
+        )
+    return store
 
 
 @scratch_scope()
