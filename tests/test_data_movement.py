@@ -4,18 +4,22 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.marts.model import SALES
-from martwright.operators.joins import Lookup, sieve
+from martwright.operators.joins import Lookup, join_on, lookup_all, sieve
 from martwright.plans.mart_refresh import follow_staging
 from martwright.plans.staging_job import start_staging
+from martwright.quality.inspection import Inspection
 from martwright.storage.scratch import materialize
 from martwright.storage.store import TableStore
-from tests.helpers import GOOD_LINE, configured, register_of
+from tests.helpers import GOOD_LINE, assert_same_rows, configured, register_of
 
 LINE_COUNT = 40_000
 LOW_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+# The first three lines of each file share a name, and no two lines share a customer id.
+FEW_CONFLICTS = {"customer_id": "id", "customer_name": "if(id % 100 < 3, 'Ann Example', null)"}
 
 
 @contextmanager
@@ -77,3 +81,21 @@ def test_lines_without_a_copy_are_shuffled_once_on_their_way_into_the_fact(spark
     totals = marts.read(SALES.name).agg(F.count("*"), F.max("row_pos")).first()
     assert tuple(totals) == (LINE_COUNT - 100, LINE_COUNT - 101)
     assert moved.shuffled_bytes < LINE_COUNT * 80
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_sparse_lookup_equals_a_plain_join(spark, how, null_safe):
+    rows = spark.range(2000).select(F.nullif(F.col("id") % 1000, F.lit(0)).alias("key"))
+    table = spark.range(400).select(F.nullif(F.col("id") % 300, F.lit(0)).alias("key"), "id")
+    with configured(spark, LOW_LIMIT):
+        joined = lookup_all(rows, [Lookup(table, ["key"], how, null_safe, sparse=True)])
+        assert_same_rows(joined, join_on(rows, table, ["key"], how, null_safe))
+
+
+def test_validation_shuffles_only_the_lines_that_may_have_a_conflict(spark, tmp_path):
+    lines = many_lines(spark, **FEW_CONFLICTS)
+    with measured(spark) as moved:
+        valid, quarantine = Inspection(lines, register_of(spark, {})).split(str(tmp_path))
+    assert (valid.count(), quarantine.count()) == (LINE_COUNT - 1200, 1200)
+    assert moved.shuffled_rows < LINE_COUNT / 4
