@@ -12,6 +12,7 @@ from martwright.operators.joins import Lookup, join_on, lookup_all, sieve
 from martwright.plans.mart_refresh import follow_staging
 from martwright.plans.staging_job import start_staging
 from martwright.quality.inspection import Inspection
+from martwright.quality.reports import examples
 from martwright.storage.scratch import materialize
 from martwright.storage.store import TableStore
 from tests.helpers import GOOD_LINE, assert_same_rows, configured, register_of
@@ -99,3 +100,11 @@ def test_validation_shuffles_only_the_lines_that_may_have_a_conflict(spark, tmp_
         valid, quarantine = Inspection(lines, register_of(spark, {})).split(str(tmp_path))
     assert (valid.count(), quarantine.count()) == (LINE_COUNT - 1200, 1200)
     assert moved.shuffled_rows < LINE_COUNT / 4
+
+
+def test_examples_are_found_without_shuffling_the_faultless_lines(spark):
+    lines = many_lines(spark, **FEW_CONFLICTS)
+    with measured(spark) as moved:
+        found = examples(Inspection(lines, register_of(spark, {}))).collect()
+    assert sorted(row.row_pos for row in found) == [n for n in range(LINE_COUNT) if n % 100 < 2]
+    assert moved.shuffled_rows < LINE_COUNT / 4
