@@ -111,7 +111,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store, lines = TableStore(spark, args.output), TableStore(spark, args.staging).read(LINES)
     if args.start_from and not store.version:
         start_warehouse(store, read_tables(spark, args.start_from))
-    merge_warehouse(store, clean_strict(lines, args.date_format))
+    merge_warehouse(store, clean_strict(lines, args.date_format, reread=True))
     return store.read(SET_ASIDE_SALES).groupBy("absent_parents").count()
 
 

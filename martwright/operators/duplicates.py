@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import fingerprint
-from martwright.operators.joins import lookup
+from martwright.operators.joins import Lookup, lookup, sieve
 from martwright.operators.ordering import KEY_HASH, group_by_hash
 from martwright.storage.scratch import materialize
 
@@ -31,6 +31,20 @@ def keep_first(rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ())
     )
 
 
+def drop_copies(rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The rows that :func:`keep_first` keeps, for stored ``rows``, which are read three times.
+
+    A row whose hash no other row has is no duplicate, and only that hash is shuffled. The others
+    are compared by value.
+    """
+    compared = [column for column in rows.columns if column not in (*order, *carry)]
+    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*compared))
+    repeated = hashed.groupBy(KEY_HASH).count().where(F.col("count") > 1).select(KEY_HASH)
+    suspects, sole = sieve(hashed, Lookup(materialize(repeated), [KEY_HASH]))
+    firsts = keep_first(suspects.drop(KEY_HASH), order, carry).drop("copies")
+    return firsts.unionByName(sole.drop(KEY_HASH))
+
+
 def later_copies(rows: DataFrame, firsts: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows that :func:`keep_first` drops, given its stored result for the repeated ones.
 

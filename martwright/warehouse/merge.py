@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.concurrency import run_together
+from martwright.concurrency import for_each, run_together
 from martwright.functions.logic import holds
 from martwright.layout import SOURCE_ORDER
 from martwright.marts.model import DATE_KEY, GEOGRAPHY_KEY, NEEDED_COLUMNS
@@ -94,7 +94,7 @@ def merge_warehouse(store: TableStore, clean: DataFrame) -> None:
         )
         keyed = attach_keys(lines, {DATE_KEY: date_keys, GEOGRAPHY_KEY: place_keys})
         offers.append(_Offer(materialize(keyed.select(*SOURCE_ORDER, *SALES.columns)), SALES))
-        sales = materialize(_with_absent_parents(changes, offers[-1].fitting))
+        sales = _with_absent_parents(changes, offers[-1].fitting)
         sound = F.size("absent_parents") == 0
         run_together(
             store.spark,
@@ -224,15 +224,20 @@ def _add_places(changes: Transaction, lines: DataFrame, fitting: DataFrame) -> D
 
 
 def _with_absent_parents(changes: Snapshot, sales: DataFrame) -> DataFrame:
-    """Add ``absent_parents``: the names of the tables that lack a row which the sale refers to."""
+    """Add ``absent_parents``: the names of the tables that lack a row which the sale refers to.
+
+    The few absent keys are found first, so the sales are not shuffled to meet whole tables.
+    """
     parents = (CUSTOMERS, PRODUCTS, GEOGRAPHIES)
 
-    def presence(table: Table) -> Lookup:
-        keys = changes.read(table.name).select(table.primary_key).distinct()
-        return Lookup(keys.withColumn(table.name, F.lit(True)), [table.primary_key])
+    def absence(table: Table) -> Lookup:
+        key = table.primary_key
+        keys = sales.select(key).distinct().join(changes.read(table.name), key, "left_anti")
+        return Lookup(pin(keys).withColumn(table.name, F.lit(True)), [key], sparse=True)
 
-    absent = F.array_compact(F.array(*(F.when(F.isnull(t.name), t.name) for t in parents)))
-    return lookup_all(sales, map(presence, parents)).select(
+    names = (F.when(F.isnull(t.primary_key) | F.col(t.name), t.name) for t in parents)
+    absent = F.array_compact(F.array(*names))
+    return lookup_all(sales, for_each(changes.spark, parents, absence).values()).select(
         *sales.columns, absent.alias("absent_parents")
     )
 

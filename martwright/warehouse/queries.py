@@ -110,7 +110,7 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat sales after merging the staged lines into all nine tables."""
     store = _working_copy(spark, data_dir)
-    merge.merge_warehouse(store, clean_strict(order_lines(spark, data_dir)))
+    merge.merge_warehouse(store, clean_strict(order_lines(spark, data_dir), reread=True))
     return analysis.flat_sales(merge.stored_tables(store))
 
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.cleansing.steps import clean_strict
 from martwright.marts.model import SALES
 from martwright.operators.joins import Lookup, join_on, lookup_all, sieve
 from martwright.plans.mart_refresh import follow_staging
@@ -15,6 +16,7 @@ from martwright.quality.inspection import Inspection
 from martwright.quality.reports import examples
 from martwright.storage.scratch import materialize
 from martwright.storage.store import TableStore
+from martwright.warehouse import merge, schema
 from tests.helpers import GOOD_LINE, assert_same_rows, configured, register_of
 
 LINE_COUNT = 40_000
@@ -108,3 +110,25 @@ def test_examples_are_found_without_shuffling_the_faultless_lines(spark):
         found = examples(Inspection(lines, register_of(spark, {}))).collect()
     assert sorted(row.row_pos for row in found) == [n for n in range(LINE_COUNT) if n % 100 < 2]
     assert moved.shuffled_rows < LINE_COUNT / 4
+
+
+def test_rereading_gives_the_same_lines_and_shuffles_only_likely_copies(spark):
+    content = f"string(id % {LINE_COUNT - 100})"
+    lines = many_lines(spark, row_id=content, product_name=f"sha2({content}, 256)")
+    with measured(spark) as moved:
+        clean = materialize(clean_strict(lines, reread=True))
+    assert_same_rows(clean, clean_strict(lines))
+    assert moved.shuffled_bytes < LINE_COUNT * 32
+
+
+def test_a_merge_does_not_shuffle_the_sales_to_find_their_parents(spark, empty_data, tmp_path):
+    ids = {"customer_id": "id div 100", "product_id": "id div 100"}
+    lines = many_lines(spark, **ids, product_name="repeat('x', if(id < 100, 999, 1))")
+    clean, store = materialize(clean_strict(lines)), TableStore(spark, str(tmp_path))
+    merge.start_warehouse(store, schema.read_tables(spark, empty_data))
+    with measured(spark) as moved:
+        merge.merge_warehouse(store, clean)
+    set_aside = store.read(merge.SET_ASIDE_SALES).groupBy("absent_parents").count()
+    assert_same_rows(set_aside, [([schema.PRODUCTS.name], 100)])
+    assert store.read(schema.SALES.name).count() == LINE_COUNT - 100
+    assert moved.shuffled_rows < LINE_COUNT * 2
