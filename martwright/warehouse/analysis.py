@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each
-from martwright.operators.joins import Lookup, lookup_all
+from martwright.operators.joins import Lookup, lookup_all, union_all
 from martwright.operators.ordering import first_n_per_group
-from martwright.storage.scratch import pin
+from martwright.storage.scratch import materialize, pin
 from martwright.warehouse.integrity import one_row_per_key
 from martwright.warehouse.schema import SALES, Table, Tables
 
@@ -54,22 +54,36 @@ def flat_sales(tables: Tables, columns: Sequence[str] = FLAT_COLUMNS) -> DataFra
 def sales_cube(tables: Tables) -> DataFrame:
     """Lines, exact distinct orders and sums for every subset of year, region and category.
 
-    Spark's ``cube`` with a distinct count would shuffle each order eight times. Here lines are
-    first reduced to one row per order and cell, which also bounds the size of any order. These rows
-    are placed by order, and the eight subtotals of an order are then formed without moving them.
+    Spark's ``cube`` with a distinct count would hold and shuffle each order eight times. Here an
+    order is reduced to the set of its cells, which the cube's size bounds, and counts once in each
+    subtotal that they fall into. No task keeps a table of orders, only one of subtotals.
     """
     measures = ("sales", "quantity", "profit")
     flat = flat_sales(tables, ["order_id", "order_date", "region_name", "category_name", *measures])
-    lines = flat.withColumns({"order_year": F.year("order_date"), "line_count": F.lit(1)})
-    sums = [F.sum(column).alias(column) for column in ("line_count", *measures)]
-    cells = lines.groupBy("order_id", *CUBE_LEVELS).agg(*sums).repartition("order_id")
-
-    level = F.col("total_level")
-    every_level = F.sequence(F.lit(0), F.lit(sum(CUBE_LEVELS.values())))
-    kept = {c: F.when(level.bitwiseAND(bit) == 0, F.col(c)) for c, bit in CUBE_LEVELS.items()}
-    subtotals = cells.withColumn("total_level", F.explode(every_level)).withColumns(kept)
-    per_order = subtotals.groupBy("order_id", "total_level", *CUBE_LEVELS).agg(*sums)
-    return per_order.groupBy("total_level", *CUBE_LEVELS).agg(
+    dated = flat.withColumn("order_year", F.year("order_date"))
+    lines = materialize(dated.select("order_id", *CUBE_LEVELS, *measures))
+    cell, level = F.struct(*CUBE_LEVELS), F.col("total_level")
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_LEVELS.values()))))
+
+    def subtotal_of(cell: Column) -> Column:
+        kept = {c: F.when(level.bitwiseAND(bit) == 0, cell[c]) for c, bit in CUBE_LEVELS.items()}
+        return F.struct(*(value.alias(column) for column, value in kept.items()))
+
+    sums = (
+        lines.groupBy(*CUBE_LEVELS)
+        .agg(F.count("*").alias("line_count"), *(F.sum(c).alias(c) for c in measures))
+        .withColumn("total_level", every_level)
+        .select(level, F.inline(F.array(subtotal_of(cell))), "line_count", *measures)
+    )
+    orders = (
+        lines.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(F.collect_set(cell).alias("cells"))
+        .withColumn("total_level", every_level)
+        .select(level, F.inline(F.array_distinct(F.transform("cells", subtotal_of))), "order_id")
+    )
+    subtotals = union_all([sums, orders]).groupBy("total_level", *CUBE_LEVELS)
+    return subtotals.agg(
         F.sum("line_count").alias("line_count"),
         F.count("order_id").alias("order_count"),
         F.sum("sales").cast(_TOTAL).alias("sales"),

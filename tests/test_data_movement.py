@@ -1,5 +1,6 @@
 """How much data the jobs move once their tables are too large to broadcast."""
 
+import re
 from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
@@ -16,7 +17,8 @@ from martwright.quality.inspection import Inspection
 from martwright.quality.reports import examples
 from martwright.storage.scratch import materialize
 from martwright.storage.store import TableStore
-from martwright.warehouse import merge, schema
+from martwright.warehouse import analysis, merge, schema
+from tests.executed_plans import executed
 from tests.helpers import GOOD_LINE, assert_same_rows, configured, register_of
 
 LINE_COUNT = 40_000
@@ -132,3 +134,10 @@ def test_a_merge_does_not_shuffle_the_sales_to_find_their_parents(spark, empty_d
     assert_same_rows(set_aside, [([schema.PRODUCTS.name], 100)])
     assert store.read(schema.SALES.name).count() == LINE_COUNT - 100
     assert moved.shuffled_rows < LINE_COUNT * 2
+
+
+def test_the_cube_keeps_no_hash_table_of_orders(spark, awkward_data):
+    with executed(spark) as plans:
+        analysis.sales_cube(schema.read_tables(spark, awkward_data)).collect()
+    tables = [node.description for node in plans.nodes if node.name == "HashAggregate"]
+    assert tables and not any(re.search(r"keys=\[[^]]*order_id", text) for text in tables)
