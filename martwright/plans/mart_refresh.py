@@ -18,7 +18,7 @@ from martwright.functions.text import fingerprint
 from martwright.layout import DATA_COLUMNS, LINE_COLUMNS, SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
 from martwright.marts.model import DIMENSIONS, SALES, line_columns
-from martwright.operators.joins import Lookup, lookup, sieve, union_all, without
+from martwright.operators.joins import Lookup, lookup, lookup_all, sieve, union_all, without
 from martwright.operators.ordering import first_rows
 from martwright.sources.folder import MANIFEST
 from martwright.sources.records import LOADED
@@ -84,7 +84,7 @@ def _load(
 ) -> None:
     """Make the marts hold these files' lines, in one commit. ``precedence`` orders duplicates."""
     load_run = F.lit(store.read(LAST_RUN).first().load_run + 1 if LAST_RUN in store else 1)
-    marked = lookup(lines, files.select("file_name"), ["file_name"], "left_semi").select(
+    marked = _lines_of(files, lines).select(
         *LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT)
     )
     screened = screen(marked, date_formats)
@@ -114,6 +114,18 @@ def _load(
         )
 
 
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of these files, picked by their names or by the other files', if those are fewer.
+
+    So the lines of a run whose files are all new are not shuffled, however many files there are.
+    """
+    file = ["file_name"]
+    others = pin(without(lines.select(file).distinct(), files, file))
+    names, how = (others, "left_anti") if others.count() < files.count() else (files, "left_semi")
+    choice = Lookup(names.select(file), file, how, sparse=True)
+    return lookup_all(lines.dropna(subset=file), [choice])
+
+
 def _update_fact(
     earlier: Snapshot,
     changes: Transaction,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.cleansing.steps import clean_strict
 from martwright.marts.model import SALES
 from martwright.operators.joins import Lookup, join_on, lookup_all, sieve
-from martwright.plans.mart_refresh import follow_staging
+from martwright.plans.mart_refresh import follow_staging, refresh_marts
 from martwright.plans.staging_job import start_staging
 from martwright.quality.inspection import Inspection
 from martwright.quality.reports import examples
@@ -141,3 +141,14 @@ def test_the_cube_keeps_no_hash_table_of_orders(spark, awkward_data):
         analysis.sales_cube(schema.read_tables(spark, awkward_data)).collect()
     tables = [node.description for node in plans.nodes if node.name == "HashAggregate"]
     assert tables and not any(re.search(r"keys=\[[^]]*order_id", text) for text in tables)
+
+
+def test_a_refresh_with_many_new_files_does_not_shuffle_lines_to_pick_them(spark, tmp_path):
+    lines = many_lines(spark, ship_mode="sha2(string(id), 512)")
+    marts = TableStore(spark, str(tmp_path))
+    refresh_marts(marts, lines.where(F.col("file_name") == "0.csv"))
+    with measured(spark) as moved:
+        refresh_marts(marts, lines)
+    runs = marts.read(SALES.name).groupBy("load_run").count()
+    assert_same_rows(runs, [(1, 100), (2, LINE_COUNT - 100)])
+    assert moved.shuffled_bytes < LINE_COUNT * 128
