@@ -14,12 +14,12 @@ from martwright.operators.joins import Lookup, join_on, lookup_all, sieve
 from martwright.plans.mart_refresh import follow_staging, refresh_marts
 from martwright.plans.staging_job import start_staging
 from martwright.quality.inspection import Inspection
-from martwright.quality.reports import examples
+from martwright.quality.reports import FileFindings, examples
 from martwright.storage.scratch import materialize
 from martwright.storage.store import TableStore
 from martwright.warehouse import analysis, merge, schema
 from tests.executed_plans import executed
-from tests.helpers import GOOD_LINE, assert_same_rows, configured, register_of
+from tests.helpers import GOOD_LINE, assert_same_rows, configured, lines_of, register_of
 
 LINE_COUNT = 40_000
 LOW_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
@@ -114,6 +114,36 @@ def test_examples_are_found_without_shuffling_the_faultless_lines(spark):
     assert moved.shuffled_rows < LINE_COUNT / 4
 
 
+@pytest.mark.parametrize(
+    "find", [examples, lambda inspection: FileFindings.of(inspection).examples], ids=["only", "all"]
+)
+def test_of_many_conflicting_lines_only_the_examples_are_shuffled_whole(spark, find):
+    text = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)))"
+    lines = many_lines(spark, customer_id="id", product_name=text)
+    with measured(spark) as moved:
+        found = find(Inspection(lines, register_of(spark, {}))).collect()
+    firsts = lines.where("row_pos % 100 < 2")
+    assert_same_rows(found, firsts.select(F.lit("Inconsistent Customer IDs"), "*"))
+    assert moved.shuffled_bytes < LINE_COUNT * 128
+
+
+@pytest.mark.parametrize("limit", ["-1", "64", "1m"])
+def test_examples_of_conflicts_where_positions_repeat_or_are_missing(spark, limit):
+    lines = lines_of(
+        spark,
+        {"row_pos": None, "customer_id": "21"},
+        {"row_pos": None, "customer_name": "Bo Example"},
+        {"row_pos": 2, "customer_name": "Bo Example"},
+        {"row_pos": 2},
+        {},
+        *[{"file_name": "b.csv", "row_pos": 0, "row_id": "6"}] * 3,
+        {"file_name": "b.csv", "customer_id": "21"},
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = examples(Inspection(lines, register_of(spark, {}))).collect()
+    assert sorted(row.row_id for row in found) == ["1", "4", "6", "6"]
+
+
 def test_rereading_gives_the_same_lines_and_shuffles_only_likely_copies(spark):
     content = f"string(id % {LINE_COUNT - 100})"
     lines = many_lines(spark, row_id=content, product_name=f"sha2({content}, 256)")
