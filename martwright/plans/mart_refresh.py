@@ -17,7 +17,7 @@ from martwright.concurrency import run_together
 from martwright.functions.text import fingerprint
 from martwright.layout import DATA_COLUMNS, LINE_COLUMNS, SOURCE_ORDER
 from martwright.marts.build import dimensions, full_key_fact
-from martwright.marts.model import DIMENSIONS, SALES, line_columns
+from martwright.marts.model import DIMENSIONS, MARTS, SALES, line_columns
 from martwright.operators.joins import Lookup, lookup, lookup_all, sieve, union_all, without
 from martwright.operators.ordering import first_rows
 from martwright.sources.folder import MANIFEST
@@ -45,9 +45,11 @@ def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[st
     A run only appends: dimension rows that are new, and a full-key fact row for each line that is
     not a duplicate of a loaded one. Facts and files carry the number of their ``load_run``.
     """
-    names = without(lines.select("file_name").distinct(), store.get(PROCESSED_FILES), ["file_name"])
-    files = pin(names.withColumn("delivery", F.lit(0).cast("bigint")))
+    names = lines.select("file_name").distinct()
+    files = without(names, store.get(PROCESSED_FILES), ["file_name"])
+    files = pin(files.withColumn("delivery", F.lit(0).cast("bigint")))
     if LAST_RUN not in store or not files.isEmpty():
+        lines = _lines_of(files, lines, names)
         _load(store, lines, files, ("load_run", *SOURCE_ORDER), date_formats)
 
 
@@ -59,10 +61,12 @@ def follow_staging(store: TableStore, staging: Snapshot, date_formats: Sequence[
     first copy is withdrawn, and a stored line yields to a new copy that is earlier in source order.
     Dimensions keep the rows that fall out of use, and so no key is ever issued twice.
     """
-    deliveries = _deliveries(staging, with_unregistered=LAST_RUN not in store)
+    is_first_run = LAST_RUN not in store
+    deliveries = _deliveries(staging, with_unregistered=is_first_run)
     files = pin(without(deliveries, store.get(PROCESSED_FILES), deliveries.columns))
-    if LAST_RUN not in store or not files.isEmpty():
-        _load(store, staging.read(LINES, near=files), files, SOURCE_ORDER, date_formats)
+    if is_first_run or not files.isEmpty():
+        lines = _staged_lines(staging, files, are_all=is_first_run)
+        _load(store, lines, files, SOURCE_ORDER, date_formats)
 
 
 def _deliveries(staging: Snapshot, with_unregistered: bool) -> DataFrame:
@@ -75,6 +79,15 @@ def _deliveries(staging: Snapshot, with_unregistered: bool) -> DataFrame:
     return union_all(mentions).groupBy("file_name").agg(F.sum("loads").alias("delivery"))
 
 
+def _staged_lines(staging: Snapshot, files: DataFrame, are_all: bool) -> DataFrame:
+    """The staged lines of these files. Listing the other files pays only if they are the fewer."""
+    if are_all:
+        return staging.read(LINES).dropna(subset="file_name")
+    lines = staging.read(LINES, near=files)
+    are_most = 2 * files.count() > staging.read(REGISTER).count()
+    return _lines_of(files, lines, lines.select("file_name").distinct() if are_most else None)
+
+
 def _load(
     store: TableStore,
     lines: DataFrame,
@@ -82,16 +95,17 @@ def _load(
     precedence: Sequence[str],
     date_formats: Sequence[str],
 ) -> None:
-    """Make the marts hold these files' lines, in one commit. ``precedence`` orders duplicates."""
+    """Make the marts hold the ``lines`` of ``files``, in one commit.
+
+    The lines are read once, for dimensions and fact alike. ``precedence`` orders duplicates.
+    """
     load_run = F.lit(store.read(LAST_RUN).first().load_run + 1 if LAST_RUN in store else 1)
-    marked = _lines_of(files, lines).select(
-        *LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT)
-    )
+    marked = lines.select(*LINE_COLUMNS, fingerprint(DATA_COLUMNS).alias(FINGERPRINT))
     screened = screen(marked, date_formats)
-    fit = materialize(screened.select(*SOURCE_ORDER, *line_columns(DIMENSIONS)))
+    fit = materialize(screened.select(*SOURCE_ORDER, *line_columns(MARTS), FINGERPRINT))
     stored = {mart: store.read(mart.name) for mart in DIMENSIONS if mart.name in store}
     used = dimensions(fit, stored=stored)
-    keyed = full_key_fact(screened, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
+    keyed = full_key_fact(fit, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
 
     days = fit.groupBy("file_name").agg(F.collect_set(F.struct("order_date")).alias("days"))
     processed = files.join(days, "file_name", "left").withColumn("load_run", load_run)
@@ -114,14 +128,17 @@ def _load(
         )
 
 
-def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _lines_of(files: DataFrame, lines: DataFrame, all_names: DataFrame | None) -> DataFrame:
     """The lines of these files, picked by their names or by the other files', if those are fewer.
 
     So the lines of a run whose files are all new are not shuffled, however many files there are.
+    The other files are known only if ``all_names`` lists every file that ``lines`` come from.
     """
-    file = ["file_name"]
-    others = pin(without(lines.select(file).distinct(), files, file))
-    names, how = (others, "left_anti") if others.count() < files.count() else (files, "left_semi")
+    file, names, how = ["file_name"], files, "left_semi"
+    if all_names is not None:
+        others = pin(without(all_names, files, file))
+        if others.count() < files.count():
+            names, how = others, "left_anti"
     choice = Lookup(names.select(file), file, how, sparse=True)
     return lookup_all(lines.dropna(subset=file), [choice])
 
