Search only doubtful lines for misfits and absent parents

Symptom: warehouse_merge went over all cleansed lines 19 times and converted their values anew in most of those passes.
Evidence: The event log shows four full passes for misfits, three for absent parents, one for set-aside sales and two for locations. At sf0.1 the query read 4,004,270 rows, in 25 scans of over 100,000 rows each, and its tasks took 69 s of CPU.
Fix: Each line is marked once as fitting throughout or not. A fitting line brings its own parents and goes straight into the sales, so only the others are searched. Locations are keyed and described from one aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2634 -> 2223 s, shuffle 4.03 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.24 GB, longest task 34 -> 47 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 11335 -> 8880 s, shuffle 44.16 -> 41.90 GB, spill 0.04 -> 0.04 GB, read 36.38 -> 26.55 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2698 -> 1885 s, shuffle 3.92 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.25 GB, longest task 31 -> 44 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -42,6 +42,16 @@ def candidates(marts: Marts) -> Tables:
     return {**distinct, schema.SALES: marts[model.SALES].select(*schema.SALES.columns)}
 
 
+def fits(rows: DataFrame, table: Table) -> Column:
+    """Whether all of a row's values fit."""
+    return ~any_of(_misfits(rows, table).values())
+
+
+def convert(rows: DataFrame, table: Table) -> DataFrame:
+    """Give the table's columns their declared types, in rows that are known to fit."""
+    return rows.withColumns(_conversions(rows, table))
+
+
 def fitting_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows whose values all fit, converted. Amounts go to two decimals, half away from zero."""
     fitting = rows.where(~any_of(_misfits(rows, table).values()))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import for_each, run_together
@@ -21,7 +21,7 @@ from martwright.operators.ordering import first_rows, last_rows
 from martwright.storage.scratch import materialize, pin, scratch_scope
 from martwright.storage.store import Snapshot, TableStore, Transaction, hash_buckets
 from martwright.warehouse import schema
-from martwright.warehouse.conform import fitting_rows, rejected_rows
+from martwright.warehouse.conform import convert, fits, fitting_rows, rejected_rows
 from martwright.warehouse.integrity import foreign_key_violations, one_row_per_key
 from martwright.warehouse.schema import (
     CATEGORIES,
@@ -51,6 +51,7 @@ AUDIT_AFTER = "foreign_key_audit_after"
 _IDS_KEPT_TOGETHER = 4096
 _NAME_COLUMNS = {name: f"{name}_name" for name in ("segment", "sub_category", "category", "region")}
 _SOURCE_TYPES = dict(zip(SOURCE_ORDER, ("string", "bigint")))
+_IS_SURE = "is_sure"
 _SALES_LINE_COLUMNS = (
     *SOURCE_ORDER,
     *(column for column in SALES.columns if column not in (DATE_KEY.name, GEOGRAPHY_KEY.name)),
@@ -78,27 +79,37 @@ def merge_warehouse(store: TableStore, clean: DataFrame) -> None:
     city and region that its lines state. Values that don't fit their columns go to ``misfits``. A
     sale whose customer, product or location is then absent goes to ``set_aside_sales`` and replaces
     nothing.
+
+    A line that fits throughout brings its own parents. So only the other lines are searched for
+    misfits and absent parents.
     """
-    lines = materialize(clean.select(*SOURCE_ORDER, *NEEDED_COLUMNS))
-    offers = [_customers_in(lines), _products_in(lines), _places_in(lines)]
-    customers, products, places = (offer.fitting for offer in offers)
+    lines = clean.select(*SOURCE_ORDER, *NEEDED_COLUMNS).withColumnsRenamed(_NAME_COLUMNS)
+    lines = materialize(lines.withColumn(_IS_SURE, _is_sure(store, lines)))
+    sure, doubtful = lines.where(_IS_SURE), materialize(lines.where(~F.col(_IS_SURE)))
+    sure = convert(sure, _offered_part(lines, SALES))
+    offers = [_customers_in(doubtful), _products_in(doubtful), _places_in(doubtful)]
+    customers, products = _customers_in(lines).fitting, _products_in(lines).fitting
     audit_before = foreign_key_violations(stored_tables(store))
     with store.transaction() as changes:
         date_keys, place_keys, *_ = run_together(
             store.spark,
             lambda: _extend(changes, DATES, DATE_KEY, lines),
-            lambda: _add_places(changes, lines, places),
+            lambda: _add_places(changes, lines),
             lambda: _replace_by_key(changes, CUSTOMERS, _latest_customers(changes, customers)),
             lambda: _replace_by_key(changes, PRODUCTS, _latest_products(changes, products)),
             lambda: changes.replace(AUDIT_BEFORE, audit_before),
         )
-        keyed = attach_keys(lines, {DATE_KEY: date_keys, GEOGRAPHY_KEY: place_keys})
+        keys = {DATE_KEY: pin(date_keys), GEOGRAPHY_KEY: pin(place_keys)}
+        keyed = attach_keys(doubtful, keys)
         offers.append(_Offer(materialize(keyed.select(*SOURCE_ORDER, *SALES.columns)), SALES))
-        sales = _with_absent_parents(changes, offers[-1].fitting)
+        sales = materialize(_with_absent_parents(changes, offers[-1].fitting))
         sound = F.size("absent_parents") == 0
+        cleared = sales.where(sound).select(*SALES.columns)
+        incoming = attach_keys(sure, keys).select(*SALES.columns).unionByName(cleared)
+        orders = union_all(rows.select(SALES.primary_key) for rows in (sure, cleared))
         run_together(
             store.spark,
-            lambda: _replace_by_key(changes, SALES, sales.where(sound)),
+            lambda: _replace_by_key(changes, SALES, incoming, orders),
             lambda: changes.replace(SET_ASIDE_SALES, sales.where(~sound)),
             lambda: changes.replace(MISFITS, union_all(offer.misfits for offer in offers)),
         )
@@ -171,12 +182,28 @@ class _Offer:
 
     def __init__(self, lines: DataFrame, table: Table, *parents: Table) -> None:
         lines = lines.withColumnsRenamed(_NAME_COLUMNS)
-        declared = {c: t for each in (table, *parents) for c, t in each.columns.items()}
-        columns = {column: kind for column, kind in declared.items() if column in lines.columns}
-        offered = replace(table, columns=columns | _SOURCE_TYPES)
+        offered = _offered_part(lines, table, *parents)
         self.fitting, self.misfits = fitting_rows(lines, offered), rejected_rows(lines, offered)
 
 
+def _offered_part(lines: DataFrame, table: Table, *parents: Table) -> Table:
+    """The columns of a table and its parents that the lines have, plus file and position."""
+    declared = {c: t for each in (table, *parents) for c, t in each.columns.items()}
+    columns = {column: kind for column, kind in declared.items() if column in lines.columns}
+    return replace(table, columns=columns | _SOURCE_TYPES)
+
+
+def _is_sure(store: Snapshot, lines: DataFrame) -> Column:
+    """Whether a line has no misfit, and its sale is bound to find its parents after the merge.
+
+    That holds for no line while a stored location lacks its key, since the merge issues it none.
+    """
+    if not store.read(GEOGRAPHIES.name).where(F.isnull(GEOGRAPHIES.primary_key)).isEmpty():
+        return F.lit(False)
+    has_ids = F.isnotnull(CUSTOMERS.primary_key) & F.isnotnull(PRODUCTS.primary_key)
+    return has_ids & fits(lines, _offered_part(lines, *schema.TABLES))
+
+
 def _customers_in(lines: DataFrame) -> _Offer:
     return _Offer(lines, CUSTOMERS, SEGMENTS)
 
@@ -207,12 +234,12 @@ def _latest_products(changes: Transaction, lines: DataFrame) -> DataFrame:
     return _refer_by_name(changes, SUB_CATEGORIES, latest)
 
 
-def _add_places(changes: Transaction, lines: DataFrame, fitting: DataFrame) -> DataFrame:
+def _add_places(changes: Transaction, lines: DataFrame) -> DataFrame:
     """Add the new locations that have a fitting line, and return the keys of all, stored or not."""
     existing, location = changes.read(GEOGRAPHIES.name), GEOGRAPHY_KEY.columns
-    issued = issue_keys(lines, GEOGRAPHY_KEY, SOURCE_ORDER, existing)
-    places = first_rows(fitting, [*location, "city", "region_name"], SOURCE_ORDER)
-    new = pin(join_on(places, issued, location, "inner", null_safe=True))
+    places = pin(first_rows(lines, [*location, "city", "region_name"], SOURCE_ORDER))
+    issued = issue_keys(places, GEOGRAPHY_KEY, SOURCE_ORDER, existing)
+    new = pin(join_on(_places_in(places).fitting, issued, location, "inner", null_safe=True))
     _add_names(changes, REGIONS, new)
     first_stated = [
         F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(*SOURCE_ORDER))).alias(column)
@@ -279,9 +306,11 @@ def _append(changes: Transaction, table: Table, rows: DataFrame) -> None:
     changes.append(table.name, complete.select(*table.columns))
 
 
-def _replace_by_key(changes: Transaction, table: Table, incoming: DataFrame) -> None:
-    """Put ``incoming`` in place of the rows with its keys."""
-    keys = pin(incoming.select(table.primary_key).distinct())
+def _replace_by_key(
+    changes: Transaction, table: Table, incoming: DataFrame, keys: DataFrame | None = None
+) -> None:
+    """Put ``incoming`` in place of the rows with its keys, which ``keys`` may list more cheaply."""
+    keys = pin((incoming if keys is None else keys).select(table.primary_key).distinct())
     changes.upsert(table.name, incoming.select(*table.columns), keys, _layout(changes.spark, table))
 
 

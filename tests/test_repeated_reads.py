@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.cleansing.steps import set_types
 from martwright.marts.model import SALES
 from martwright.plans.mart_refresh import PROCESSED_FILES, follow_staging
 from martwright.plans.staging_job import start_staging
 from martwright.sources.tables import LINES
 from martwright.storage.store import TableStore
+from martwright.warehouse import merge, schema
 from tests.executed_plans import executed
 from tests.helpers import assert_same_rows, configured, lines_of, register_of
 
@@ -17,6 +19,11 @@ def stage(spark, folder, registered, *changes):
     return start_staging(TableStore(spark, str(folder)), lines_of(spark, *changes), register)
 
 
+def rows_read(plans):
+    counts = (scan.metrics["number of output rows"] or "0" for scan in plans.named("Scan"))
+    return sum(int(count.replace(",", "")) for count in counts)
+
+
 @pytest.mark.parametrize(("limit", "passes"), [("1m", 1), ("64", 2)])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_an_upsert_with_null_and_repeated_keys(spark, tmp_path, limit, passes, null_safe):
@@ -50,3 +57,48 @@ def test_following_staging_reads_the_text_of_the_lines_once(spark, tmp_path):
     names_and_text = 2
     assert len(plans.scans(f"first/{LINES}/")) == names_and_text
     assert len(plans.scans(f"second/{LINES}/")) == 1
+
+
+def test_a_merge_searches_only_odd_lines_for_misfits_and_orphans(spark, empty_data, tmp_path):
+    # Made-up lines with missing ids and with values that are too long or not numbers.
+    odd = lines_of(
+        spark,
+        {"order_id": "1", "customer_name": "x" * 101},
+        *[{"order_id": "2", "customer_id": "21", "segment": "x" * 51, "row_pos": 1}] * 2,
+        {"order_id": "3", "customer_id": None, "product_id": None},
+        {"order_id": "4", "postal_code": "99999", "region": "x" * 51},
+        {"order_id": "O-5"},
+        {"order_id": None, "state": None, "ship_date": None},
+    )
+    copies = 5000
+    good = spark.range(copies).crossJoin(lines_of(spark, {"file_name": "b.csv"})).drop("id")
+    store = TableStore(spark, str(tmp_path))
+    merge.start_warehouse(store, schema.read_tables(spark, empty_data))
+    with executed(spark) as plans:
+        merge.merge_warehouse(store, set_types(odd.unionByName(good)))
+
+    sales = store.read(schema.SALES.name).groupBy("order_id", "geography_id").count()
+    assert_same_rows(sales, [(1, 1, 1), (None, 3, 1), (10, 1, copies)])
+    assert_same_rows(
+        store.read(merge.SET_ASIDE_SALES).select("order_id", "absent_parents"),
+        [(2, ["dw_customers"])] * 2
+        + [(3, ["dw_customers", "dw_products"]), (4, ["dw_geographies"])],
+    )
+    assert_same_rows(
+        store.read(merge.MISFITS).groupBy("table_name").count(),
+        [("dw_customers", 3), ("dw_geographies", 1), ("dw_sales", 1)],
+    )
+    assert rows_read(plans) < 12 * copies
+
+
+def test_a_sale_at_a_stored_location_without_a_key_is_set_aside(spark, empty_data, tmp_path):
+    tables = schema.read_tables(spark, empty_data)
+    keyless = [(None, "United States", "Astate", "Aville", "01234", None)]
+    places = spark.createDataFrame(keyless, tables[schema.GEOGRAPHIES].schema)
+    store = TableStore(spark, str(tmp_path))
+    merge.start_warehouse(store, {**tables, schema.GEOGRAPHIES: places})
+    lines = lines_of(spark, {}, {"order_id": "11", "postal_code": "99999"})
+    merge.merge_warehouse(store, set_types(lines))
+    set_aside = store.read(merge.SET_ASIDE_SALES).select("order_id", "absent_parents")
+    assert_same_rows(set_aside, [(10, ["dw_geographies"])])
+    assert_same_rows(store.read(schema.SALES.name).select("order_id", "geography_id"), [(11, 1)])
