Reuse what a mart refresh already knows about its files

Symptom: incremental_mart_refresh scanned its lines for things it had already worked out.
Evidence: The event log shows file names listed twice a run, the new lines reread for their months, the time and geography dimensions rebuilt for each use, and withdrawal steps run with nothing to withdraw. At sf0.1 that made 2,899,740 rows read in 176 scans and 340 stages.
Fix: The file list and those two dimensions are computed once a run, the months come from the recorded days of each file, and lines are withdrawn only when a file is replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1306 s, shuffle 2.31 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.13 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7692 -> 4950 s, shuffle 22.50 -> 22.45 GB, spill 0.00 -> 0.00 GB, read 39.08 -> 32.90 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 1888 -> 1298 s, shuffle 2.40 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.19 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.cleansing.steps import FINGERPRINT, screen
-from martwright.concurrency import run_together
+from martwright.concurrency import for_each, run_together
 from martwright.functions.text import fingerprint
 from martwright.layout import DATA_COLUMNS, LINE_COLUMNS, SOURCE_ORDER
-from martwright.marts.build import dimensions, full_key_fact
+from martwright.marts.build import FACT_DIMENSIONS, dimensions, full_key_fact
 from martwright.marts.model import DIMENSIONS, MARTS, SALES, line_columns
 from martwright.operators.joins import Lookup, lookup, lookup_all, sieve, union_all, without
 from martwright.operators.ordering import first_rows
@@ -45,7 +45,7 @@ def refresh_marts(store: TableStore, lines: DataFrame, date_formats: Sequence[st
     A run only appends: dimension rows that are new, and a full-key fact row for each line that is
     not a duplicate of a loaded one. Facts and files carry the number of their ``load_run``.
     """
-    names = lines.select("file_name").distinct()
+    names = pin(lines.select("file_name").distinct())
     files = without(names, store.get(PROCESSED_FILES), ["file_name"])
     files = pin(files.withColumn("delivery", F.lit(0).cast("bigint")))
     if LAST_RUN not in store or not files.isEmpty():
@@ -104,7 +104,8 @@ def _load(
     screened = screen(marked, date_formats)
     fit = materialize(screened.select(*SOURCE_ORDER, *line_columns(MARTS), FINGERPRINT))
     stored = {mart: store.read(mart.name) for mart in DIMENSIONS if mart.name in store}
-    used = dimensions(fit, stored=stored)
+    built = dimensions(fit, stored=stored)
+    used = {**built, **for_each(store.spark, FACT_DIMENSIONS, lambda mart: pin(built[mart]))}
     keyed = full_key_fact(fit, used, carry=[FINGERPRINT]).withColumn("load_run", load_run)
 
     days = fit.groupBy("file_name").agg(F.collect_set(F.struct("order_date")).alias("days"))
@@ -113,11 +114,15 @@ def _load(
     withdrawn = earlier.join(files, "file_name", "left_semi").select("file_name", F.inline("days"))
     processed = processed.unionByName(without(earlier, files, ["file_name"]))
 
+    def update_files_and_fact(changes: Transaction) -> None:
+        recorded = changes.replace(PROCESSED_FILES, processed)
+        new_days = recorded.where(F.col("load_run") == load_run).select(F.inline("days"))
+        _update_fact(store, changes, keyed, new_days, pin(withdrawn), precedence)
+
     with store.transaction() as changes:
         run_together(
             store.spark,
-            lambda: _update_fact(store, changes, keyed, pin(withdrawn), precedence),
-            lambda: changes.replace(PROCESSED_FILES, processed),
+            lambda: update_files_and_fact(changes),
             lambda: changes.replace(
                 LAST_RUN, store.spark.range(1).select(load_run.alias("load_run"))
             ),
@@ -147,30 +152,39 @@ def _update_fact(
     earlier: Snapshot,
     changes: Transaction,
     new: DataFrame,
+    new_days: DataFrame,
     withdrawn: DataFrame,
     precedence: Sequence[str],
 ) -> None:
-    """Exchange the lines of the ``withdrawn`` files and days for ``new`` ones.
+    """Exchange the lines of the ``withdrawn`` files and days for ``new`` ones, of ``new_days``.
 
     The new lines are shuffled once, into their months, and those without a copy go from there
     straight into the fact. Each set of duplicates that gains or loses a line elects its first one
     anew, and the fact changes where the outcome does.
     """
-    if LOADED_LINES in earlier:
+    withdraws = not withdrawn.isEmpty()
+    if withdraws:
         changes.upsert(LOADED_LINES, new.limit(0), withdrawn, null_safe=True)
     new = changes.append(LOADED_LINES, new, _BY_MONTH)
-    near = union_all(rows.select("order_date") for rows in (new, withdrawn))
+    near = union_all(rows.select("order_date") for rows in (new_days, withdrawn))
     held = earlier.read(LOADED_LINES, near) if LOADED_LINES in earlier else new.limit(0)
     new, held = (rows.withColumn(_SHORT_PRINT, F.xxhash64(FINGERPRINT)) for rows in (new, held))
 
     files = withdrawn.select("file_name").distinct()
-    leaving = lookup(held, files, ["file_name"], "left_semi")
-    leaving = materialize(leaving.select(*_LINE_KEY, _SHORT_PRINT))
+    leaving = before = held.limit(0)
+    if withdraws:
+        leaving = lookup(held, files, ["file_name"], "left_semi")
+        leaving = materialize(leaving.select(*_LINE_KEY, _SHORT_PRINT))
     contested = _contested(held, leaving, new)
     new_rivals, sole = sieve(new, Lookup(contested, [_SHORT_PRINT]))
-    held_rivals, _ = sieve(held, Lookup(contested, [_SHORT_PRINT]))
-    before = materialize(lookup(held_rivals, contested, [_SHORT_PRINT], "left_semi"))
-    after = lookup(before, files, ["file_name"], "left_anti").unionByName(new_rivals)
+    if LOADED_LINES in earlier:
+        held_rivals, _ = sieve(held, Lookup(contested, [_SHORT_PRINT]))
+        before = materialize(lookup(held_rivals, contested, [_SHORT_PRINT], "left_semi"))
+    staying, gone = before, leaving
+    if withdraws:
+        staying = lookup(before, files, ["file_name"], "left_anti")
+        gone = lookup(leaving, contested, [_SHORT_PRINT], "left_anti")
+    after = staying.unionByName(new_rivals)
 
     others = [column for column in _FACT_COLUMNS if column not in precedence]
     old_facts, new_facts = (
@@ -178,7 +192,6 @@ def _update_fact(
         for rows in (before, after)
     )
     outvoted = without(old_facts, new_facts, _LINE_KEY)
-    gone = lookup(leaving, contested, [_SHORT_PRINT], "left_anti")
     dropped = materialize(union_all(rows.select(*_LINE_KEY) for rows in (outvoted, gone)))
     added = without(new_facts, old_facts, _LINE_KEY)
     changes.upsert(SALES.name, added, dropped, _BY_MONTH, null_safe=True)

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from martwright.cleansing.steps import set_types
 from martwright.marts.model import SALES
-from martwright.plans.mart_refresh import PROCESSED_FILES, follow_staging
+from martwright.plans.mart_refresh import (
+    LOADED_LINES,
+    PROCESSED_FILES,
+    follow_staging,
+    refresh_marts,
+)
 from martwright.plans.staging_job import start_staging
 from martwright.sources.tables import LINES
+from martwright.storage.datasets import write_dataset
 from martwright.storage.store import TableStore
 from martwright.warehouse import merge, schema
 from tests.executed_plans import executed
@@ -59,6 +65,26 @@ def test_following_staging_reads_the_text_of_the_lines_once(spark, tmp_path):
     assert len(plans.scans(f"second/{LINES}/")) == 1
 
 
+def test_an_appending_refresh_lists_and_reads_its_lines_once(spark, tmp_path):
+    # Made-up lines: copies across runs, with and without a date, and files that add no fact.
+    dated, undated = {"row_id": "1"}, {"row_id": "2", "order_date": "soon"}
+    early = [{"file_name": "z.csv", **line} for line in (dated, undated)]
+    late = [dated, undated, {}, {"file_name": None}, {"file_name": "b.csv", "order_id": None}]
+    lines = write_dataset(lines_of(spark, *early, *late), str(tmp_path), "delivered")
+    marts = TableStore(spark, str(tmp_path / "marts"))
+    refresh_marts(marts, lines.where(F.col("file_name") == "z.csv"))
+    with executed(spark) as plans:
+        refresh_marts(marts, lines)
+
+    fact = marts.read(SALES.name).select("file_name", "row_pos", "load_run")
+    assert_same_rows(fact, [("z.csv", 0, 1), ("z.csv", 1, 1), ("a.csv", 4, 2)])
+    files = marts.read(PROCESSED_FILES).select("file_name", "load_run")
+    assert_same_rows(files, [("z.csv", 1), ("a.csv", 2), (None, 2), ("b.csv", 2)])
+    names_and_text = 2
+    assert len(plans.scans("/delivered")) == names_and_text
+    assert sum(LOADED_LINES in write.description for write in plans.named("InsertInto")) == 1
+
+
 def test_a_merge_searches_only_odd_lines_for_misfits_and_orphans(spark, empty_data, tmp_path):
     # Made-up lines with missing ids and with values that are too long or not numbers.
     odd = lines_of(
